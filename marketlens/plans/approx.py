@@ -52,7 +52,7 @@ def approx_category_buyers(items: DataFrame, obt: DataFrame, rsd: float = DISTIN
     (category, buyer) pairs, so small counts are exact while the large ones
     stay one sketch each.
     """
-    buyers = obt.select("order_id", "user_id")
+    buyers = obt.select("order_id", "user_id").distinct()
     rows = _line_categories(items).select("order_id", "category").join(buyers, "order_id", "inner")
     lines = _line_categories(items).groupBy("category").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
     sketch = rows.groupBy("category").agg(F.approx_count_distinct("user_id", rsd).alias("_est"))
