@@ -17,6 +17,20 @@ from pyspark.sql import functions as F
 _PID = "_range_id"
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder (eagerly).
+
+    A range partitioning samples its input in a job of its own before the
+    real run; reading a stored input keeps that sample from recomputing the
+    whole upstream plan, and makes every retried task see identical rows.
+    The inputs here are pre-aggregated (distinct keys or values), so they are
+    small next to the tables they come from.
+    """
+    from ..session import shared_dir
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _num_ranges(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
         return int(num_partitions)
@@ -42,6 +56,7 @@ def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "ro
     its sorted partition, so no second shuffle is needed.
     """
     n = _num_ranges(df, num_partitions)
+    df = materialized(df)
     ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
     numbered = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(
         "_local",
@@ -62,6 +77,7 @@ def running_total(df: DataFrame, order_by: Sequence[Column], weights: Sequence[s
     the order ``order_by`` (which should be unique per row, e.g. after
     aggregating to distinct keys)."""
     n = _num_ranges(df, num_partitions)
+    df = materialized(df)
     ranged = df.repartitionByRange(n, *order_by).withColumn(_PID, F.spark_partition_id())
     within = Window.partitionBy(_PID).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", *[F.sum(w).over(within).alias(f"_{w}_local") for w in weights])

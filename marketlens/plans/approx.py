@@ -67,12 +67,12 @@ def approx_category_buyers(items: DataFrame, obt: DataFrame, rsd: float = DISTIN
 
 def run_approx_delay_quantiles(spark, data_dir: str) -> DataFrame:
     """Approximate delay quantiles per delivery status."""
-    return approx_delay_quantiles(models_for(spark, data_dir).obt)
+    return approx_delay_quantiles(models_for(spark, data_dir, stored=False).obt)
 
 
 def run_approx_category_price_quantiles(spark, data_dir: str) -> DataFrame:
     """Approximate price median and p90 per category."""
-    return approx_category_price_quantiles(models_for(spark, data_dir).items)
+    return approx_category_price_quantiles(models_for(spark, data_dir, stored=False).items)
 
 
 def run_approx_category_buyers(spark, data_dir: str) -> DataFrame:

@@ -1,15 +1,21 @@
-"""The six analysis models over one set of raw tables, built lazily.
-
-Every model is a lazy DataFrame derived from the raw scans, so one job that
-needs several models builds one Catalyst plan; Spark reuses identical
-exchanges inside it.  ``ModelStore`` (see ``sources.store``) materialises the
-same models as tables when they are shared across jobs.
+"""The six analysis models over one set of raw tables.
+
+A model is either a lazy DataFrame over the raw scans (``stored=False``: one
+Catalyst plan, best when a job reads the model once) or is written once as
+Parquet below the shared checkpoint folder and scanned from there
+(``stored=True``).  Jobs that read a model in several branches (quality
+reports, ranks, model fits) use stored models: Spark only reuses an exchange
+when two branches are identical, and each branch prunes different columns,
+so without storing, every branch would rebuild the wide table from raw rows.
+``ModelStore`` (``sources.store``) keeps the models as named tables instead.
 """
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.raw import RawTables
@@ -20,9 +26,28 @@ from . import users as users_mod
 class Models:
     """Lazily built models over ``raw``."""
 
-    def __init__(self, raw: RawTables, num_partitions: int | None = None):
+    def __init__(self, raw: RawTables, num_partitions: int | None = None, store_dir: str | None = None):
         self.raw = raw
         self.num_partitions = num_partitions
+        self.store_dir = store_dir
+        self._kept: list[DataFrame] = []
+
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        if self.store_dir is None:
+            return df
+        if self.store_dir == CACHE:
+            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self._kept.append(kept)
+            return kept
+        path = os.path.join(self.store_dir, name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def release(self) -> None:
+        """Drop cached models (cached mode only)."""
+        for df in self._kept:
+            df.unpersist()
+        self._kept.clear()
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "Models":
@@ -35,16 +60,16 @@ class Models:
     @cached_property
     def obt(self) -> DataFrame:
         r = self.raw
-        return orders_mod.orders_obt(r.orders, r.customers, r.lines, r.payments, r.reviews)
+        return self._keep("orders_obt", orders_mod.orders_obt(r.orders, r.customers, r.lines, r.payments, r.reviews))
 
     @cached_property
     def items(self) -> DataFrame:
         r = self.raw
-        return orders_mod.items_atomic(r.lines, self.obt, r.products, r.category_names)
+        return self._keep("items_atomic", orders_mod.items_atomic(r.lines, self.obt, r.products, r.category_names))
 
     @cached_property
     def first_order(self) -> DataFrame:
-        return users_mod.user_first_order(self.obt)
+        return self._keep("user_first_order", users_mod.user_first_order(self.obt))
 
     @cached_property
     def first_categories(self) -> DataFrame:
@@ -52,30 +77,41 @@ class Models:
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return users_mod.user_metrics(self.obt)
+        return self._keep("user_metrics", users_mod.user_metrics(self.obt))
 
     @cached_property
     def rfm(self) -> DataFrame:
-        return users_mod.user_rfm(self.metrics, self.num_partitions)
+        return users_mod.user_rfm(self.metrics, self.num_partitions, checkpoint_input=self.store_dir is None)
+
+
+# ``store_dir`` value that keeps models in Spark's block cache instead of files.
+CACHE = ":cache:"
+
 
+def models_for(spark: SparkSession, data_dir: str, stored: bool = True) -> Models:
+    """Models over the raw tables of ``data_dir``.
 
-def models_for(spark: SparkSession, data_dir: str) -> Models:
-    return Models.from_dir(spark, data_dir)
+    ``stored`` keeps each model that is used computed once, in Spark's cache
+    (memory, spilling to executor disk; a lost block is recomputed from its
+    lineage).  Jobs that must survive without recomputation, or share models
+    across runs, use ``Models(raw, store_dir=folder)`` or ``ModelStore``.
+    """
+    return Models(RawTables(spark, data_dir), store_dir=CACHE if stored else None)
 
 
 def run_build_orders_obt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order wide table of delivered orders."""
-    return models_for(spark, data_dir).obt
+    return models_for(spark, data_dir, stored=False).obt
 
 
 def run_build_items_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line table of delivered orders with category, review and delay."""
-    return models_for(spark, data_dir).items
+    return models_for(spark, data_dir, stored=False).items
 
 
 def run_build_user_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's first delivered order."""
-    return models_for(spark, data_dir).first_order
+    return models_for(spark, data_dir, stored=False).first_order
 
 
 def run_build_first_order_categories(spark: SparkSession, data_dir: str) -> DataFrame:

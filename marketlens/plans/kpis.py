@@ -107,22 +107,22 @@ def payment_method_mix(obt: DataFrame) -> DataFrame:
 
 def run_monthly_order_kpis(spark, data_dir: str) -> DataFrame:
     """Monthly delivered-order indicators."""
-    return monthly_order_kpis(models_for(spark, data_dir).obt)
+    return monthly_order_kpis(models_for(spark, data_dir, stored=False).obt)
 
 
 def run_state_delivery_kpis(spark, data_dir: str) -> DataFrame:
     """Delivery and satisfaction per buyer state."""
-    return state_delivery_kpis(models_for(spark, data_dir).obt)
+    return state_delivery_kpis(models_for(spark, data_dir, stored=False).obt)
 
 
 def run_category_performance(spark, data_dir: str) -> DataFrame:
     """Per category of delivered lines."""
-    return category_performance(models_for(spark, data_dir).items)
+    return category_performance(models_for(spark, data_dir, stored=False).items)
 
 
 def run_seller_review_profile(spark, data_dir: str) -> DataFrame:
     """Per seller of delivered lines."""
-    return seller_review_profile(models_for(spark, data_dir).items)
+    return seller_review_profile(models_for(spark, data_dir, stored=False).items)
 
 
 def run_cohort_repurchase_by_month(spark, data_dir: str) -> DataFrame:
@@ -137,4 +137,4 @@ def run_rfm_segment_matrix(spark, data_dir: str) -> DataFrame:
 
 def run_payment_method_mix(spark, data_dir: str) -> DataFrame:
     """Orders, GMV and bad reviews per payment mix."""
-    return payment_method_mix(models_for(spark, data_dir).obt)
+    return payment_method_mix(models_for(spark, data_dir, stored=False).obt)

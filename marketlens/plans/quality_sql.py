@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the quality reports and raw profiles."""
 
+from ..sources.raw import RAW_COLUMNS
 from .models_sql import ITEMS_CTES, USER_CTES
 
 DQ_OBT_REPORT_SQL = f"""WITH {ITEMS_CTES}
@@ -79,26 +80,6 @@ def _profile_one(table: str, columns: list[str]) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-# Column lists of the raw exports, in stored order.
-RAW_COLUMNS = {
-    "shop_orders": ["order_id", "customer_id", "order_status", "order_purchase_timestamp",
-                    "order_approved_at", "order_delivered_carrier_date",
-                    "order_delivered_customer_date", "order_estimated_delivery_date"],
-    "shop_customers": ["customer_id", "customer_unique_id", "customer_zip_code_prefix",
-                       "customer_city", "customer_state"],
-    "order_lines": ["order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date",
-                    "price", "freight_value"],
-    "order_payments": ["order_id", "payment_sequential", "payment_type", "payment_installments",
-                       "payment_value"],
-    "order_reviews": ["review_id", "order_id", "review_score", "review_comment_title",
-                      "review_comment_message", "review_creation_date", "review_answer_timestamp"],
-    "products": ["product_id", "product_category_name", "product_name_length",
-                 "product_description_length", "product_photos_qty", "product_weight_g",
-                 "product_length_cm", "product_height_cm", "product_width_cm"],
-    "sellers": ["seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"],
-    "category_names": ["product_category_name", "product_category_name_english"],
-}
-
 RAW_TABLE_PROFILE_SQL = "\nUNION ALL\n".join(_profile_one(t, cols) for t, cols in RAW_COLUMNS.items())
 
 

@@ -410,17 +410,17 @@ def bad_review_classification_report(scored: DataFrame) -> DataFrame:
 
 def run_review_coverage(spark, data_dir: str) -> DataFrame:
     """Share of delivered orders with a review."""
-    return review_coverage(models_for(spark, data_dir).obt)
+    return review_coverage(models_for(spark, data_dir, stored=False).obt)
 
 
 def run_review_by_delivery_status(spark, data_dir: str) -> DataFrame:
     """Review count, mean and median per delivery status."""
-    return review_by_delivery_status(models_for(spark, data_dir).obt)
+    return review_by_delivery_status(models_for(spark, data_dir, stored=False).obt)
 
 
 def run_delay_review_pearson(spark, data_dir: str) -> DataFrame:
     """Pearson correlation of floored delay and score."""
-    return delay_review_pearson(models_for(spark, data_dir).obt)
+    return delay_review_pearson(models_for(spark, data_dir, stored=False).obt)
 
 
 def run_delay_review_spearman(spark, data_dir: str) -> DataFrame:
@@ -440,7 +440,7 @@ def run_describe_user_metrics(spark, data_dir: str) -> DataFrame:
 
 def run_bad_review_dataset(spark, data_dir: str) -> DataFrame:
     """Modelling rows for bad-review risk."""
-    return bad_review_dataset(models_for(spark, data_dir).obt)
+    return bad_review_dataset(models_for(spark, data_dir, stored=False).obt)
 
 
 def _design(spark, data_dir: str) -> DataFrame:

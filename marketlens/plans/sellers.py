@@ -136,8 +136,8 @@ def roi_sensitivity(exposure: DataFrame, recovery=RECOVERY_RATES, margins=MARGIN
 class SellerChain:
     """The seller steps over one set of raw tables."""
 
-    def __init__(self, spark, data_dir: str, min_orders: int = 30, gap: float = 0.05):
-        self.models = models_for(spark, data_dir)
+    def __init__(self, spark, data_dir: str, min_orders: int = 30, gap: float = 0.05, stored: bool = True):
+        self.models = models_for(spark, data_dir, stored)
         self.raw: RawTables = self.models.raw
         self.min_orders, self.gap = min_orders, gap
 
@@ -156,12 +156,12 @@ class SellerChain:
 
 def run_sla_breach_items(spark, data_dir: str) -> DataFrame:
     """Shipping-limit breach flag per delivered line."""
-    return SellerChain(spark, data_dir).audit()
+    return SellerChain(spark, data_dir, stored=False).audit()
 
 
 def run_seller_stats(spark, data_dir: str) -> DataFrame:
     """Per-seller orders, price, breach rate and state."""
-    return SellerChain(spark, data_dir).stats()
+    return SellerChain(spark, data_dir, stored=False).stats()
 
 
 def run_seller_performance_gap(spark, data_dir: str) -> DataFrame:

@@ -167,15 +167,18 @@ def value_quintiles(df: DataFrame, value_cols: dict[str, str], tiles: int = 5,
     return df.join(scores, df["user_id"].eqNullSafe(scores["_uid"]), "left").drop("_uid")
 
 
-def user_rfm(metrics: DataFrame, num_partitions: int | None = None) -> DataFrame:
+def user_rfm(metrics: DataFrame, num_partitions: int | None = None, checkpoint_input: bool = True) -> DataFrame:
     """The recency-frequency-monetary table: metrics plus scores.
 
-    The metrics are checkpointed to the shared folder first: the distributed
-    sort samples its input before it runs, and the checkpoint keeps that
-    sample (and any retried task) from recomputing the whole model chain.
+    Unless they are already a stored table, the metrics are checkpointed to
+    the shared folder first: the distributed sort samples its input before it
+    runs, and the checkpoint keeps that sample (and any retried task) from
+    recomputing the whole model chain.
     """
-    shared_dir(metrics.sparkSession)
-    scored = recency_frequency_scores(metrics.checkpoint(eager=True))
+    if checkpoint_input:
+        shared_dir(metrics.sparkSession)
+        metrics = metrics.checkpoint(eager=True)
+    scored = recency_frequency_scores(metrics)
     scored = value_quintiles(
         scored,
         {

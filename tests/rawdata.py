@@ -2,17 +2,9 @@
 
 from __future__ import annotations
 
-from marketlens.plans.incremental import RAW_COLUMNS
-from marketlens.sources.raw import RawTables
-
-COLUMNS = dict(RAW_COLUMNS)
-COLUMNS.update({
-    "products": ("product_id", "product_category_name", "product_name_length", "product_description_length",
-                 "product_photos_qty", "product_weight_g", "product_length_cm", "product_height_cm",
-                 "product_width_cm"),
-    "sellers": ("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"),
-    "category_names": ("product_category_name", "product_category_name_english"),
-})
+from marketlens.sources.raw import RAW_COLUMNS, RawTables
+
+COLUMNS = RAW_COLUMNS
 
 
 def frame(spark, table: str, rows: list[dict]):
