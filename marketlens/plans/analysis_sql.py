@@ -265,3 +265,24 @@ FROM shop_orders GROUP BY 1"""
 REVIEW_ROLLUP_WITH_COUNTS_SQL = """
 SELECT order_id, min(CAST(review_score AS INTEGER)) AS review_score, count(*) AS reviews
 FROM order_reviews GROUP BY order_id"""
+
+ROUTE_DELIVERY_KPIS_SQL = f"""{_W}
+SELECT s.seller_state, o.customer_state, count(*) AS lines, count(DISTINCT l.order_id) AS orders,
+       avg(o.delay_days) AS mean_delay_days,
+       avg(CASE WHEN o.delivery_status = 'Late_Severe' THEN 1.0 ELSE 0.0 END) AS severe_late_share,
+       avg(CASE WHEN o.carrier_ts > CAST(l.shipping_limit_date AS TIMESTAMP) THEN 1.0 ELSE 0.0 END)
+         AS sla_breach_rate
+FROM order_lines l JOIN obt o ON l.order_id = o.order_id
+LEFT JOIN sellers s ON l.seller_id = s.seller_id
+GROUP BY s.seller_state, o.customer_state"""
+
+REVIEW_LAG_PROFILE_SQL = f"""{_W},
+lags AS (
+    SELECT o.delivery_status,
+           CAST(date_diff('microsecond', o.delivered_ts, CAST(r.review_creation_date AS TIMESTAMP)) AS DOUBLE)
+             / 86400000000.0 AS lag_days
+    FROM order_reviews r JOIN obt o ON r.order_id = o.order_id)
+SELECT delivery_status, count(*) AS reviews, avg(lag_days) AS mean_lag_days,
+       quantile_cont(lag_days, 0.5) AS p50_lag_days, quantile_cont(lag_days, 0.9) AS p90_lag_days,
+       count(*) FILTER (WHERE lag_days > 30) AS reviews_after_30_days
+FROM lags GROUP BY delivery_status"""

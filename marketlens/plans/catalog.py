@@ -79,6 +79,13 @@ class Models:
     def metrics(self) -> DataFrame:
         return self._keep("user_metrics", users_mod.user_metrics(self.obt))
 
+    @cached_property
+    def buyer_rows(self) -> DataFrame:
+        """The RFM table without its value quintiles: the same rows (one per
+        buyer) with every metric, recency and the R and F scores.  Jobs that
+        read no quintile use it and skip the four global sorts."""
+        return users_mod.recency_frequency_scores(self.metrics)
+
     @cached_property
     def rfm(self) -> DataFrame:
         return users_mod.user_rfm(self.metrics, self.num_partitions, checkpoint_input=self.store_dir is None)

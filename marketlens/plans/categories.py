@@ -79,7 +79,7 @@ def entry_category_ltv(cats: DataFrame, rfm: DataFrame) -> DataFrame:
 
 def _pool(spark, data_dir: str) -> tuple[DataFrame, DataFrame]:
     m = models_for(spark, data_dir)
-    return first_order_pool(m.first_categories, m.rfm), m.rfm
+    return first_order_pool(m.first_categories, m.buyer_rows), m.buyer_rows
 
 
 def run_first_order_pool(spark, data_dir: str) -> DataFrame:
@@ -106,4 +106,4 @@ def run_hook_category_screen(spark, data_dir: str, min_users: int = 500, k: int
 def run_entry_category_ltv(spark, data_dir: str) -> DataFrame:
     """Value and repurchase by first-order category."""
     m = models_for(spark, data_dir)
-    return entry_category_ltv(m.first_categories, m.rfm)
+    return entry_category_ltv(m.first_categories, m.buyer_rows)

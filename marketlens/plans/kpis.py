@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import LATE_SEVERE, ON_TIME
+from ..functions.columns import LATE_SEVERE, ON_TIME, span_days, to_ts
+from ..operators.quantiles import exact_quantiles
 from .catalog import models_for
 
 
@@ -105,6 +106,41 @@ def payment_method_mix(obt: DataFrame) -> DataFrame:
     )
 
 
+def route_delivery_kpis(lines: DataFrame, obt: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per shipping route (seller state, buyer state) of delivered lines:
+    lines, orders, mean delay, severe-late share and shipping-limit breaches.
+    A missing state on either side forms its own route."""
+    orders = obt.select("order_id", "customer_state", "carrier_ts", "delay_days", "delivery_status")
+    rows = lines.select("order_id", "seller_id", "shipping_limit_date").join(orders, "order_id", "inner").join(
+        sellers.select("seller_id", "seller_state"), "seller_id", "left")
+    breach = F.col("carrier_ts") > to_ts("shipping_limit_date")
+    return rows.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.count_distinct("order_id").cast("bigint").alias("orders"),
+        F.avg("delay_days").alias("mean_delay_days"),
+        _share(F.col("delivery_status") == F.lit(LATE_SEVERE)).alias("severe_late_share"),
+        _share(breach).alias("sla_breach_rate"),
+    )
+
+
+def review_lag_profile(reviews: DataFrame, obt: DataFrame) -> DataFrame:
+    """Days from delivery to review creation per delivery status, over the
+    reviews of delivered orders: count, mean, exact median and 90th
+    percentile, and reviews written more than 30 days after delivery."""
+    orders = obt.select("order_id", "delivered_ts", "delivery_status")
+    lag = span_days(F.col("delivered_ts"), to_ts("review_creation_date"))
+    rows = reviews.select("order_id", "review_creation_date").join(orders, "order_id", "inner").select(
+        "delivery_status", lag.alias("lag_days"))
+    stats = rows.groupBy("delivery_status").agg(
+        F.count(F.lit(1)).cast("bigint").alias("reviews"),
+        F.avg("lag_days").alias("mean_lag_days"),
+        F.count_if(F.col("lag_days") > 30).cast("bigint").alias("reviews_after_30_days"),
+    )
+    quants = exact_quantiles(rows, ["delivery_status"], "lag_days", [0.5, 0.9], ["p50_lag_days", "p90_lag_days"])
+    return stats.join(quants.drop("n"), "delivery_status", "left").select(
+        "delivery_status", "reviews", "mean_lag_days", "p50_lag_days", "p90_lag_days", "reviews_after_30_days")
+
+
 def run_monthly_order_kpis(spark, data_dir: str) -> DataFrame:
     """Monthly delivered-order indicators."""
     return monthly_order_kpis(models_for(spark, data_dir, stored=False).obt)
@@ -127,14 +163,26 @@ def run_seller_review_profile(spark, data_dir: str) -> DataFrame:
 
 def run_cohort_repurchase_by_month(spark, data_dir: str) -> DataFrame:
     """Repurchase and early value per acquisition month."""
-    return cohort_repurchase_by_month(models_for(spark, data_dir).rfm)
+    return cohort_repurchase_by_month(models_for(spark, data_dir).buyer_rows)
 
 
 def run_rfm_segment_matrix(spark, data_dir: str) -> DataFrame:
     """Buyers and spend per R and F score."""
-    return rfm_segment_matrix(models_for(spark, data_dir).rfm)
+    return rfm_segment_matrix(models_for(spark, data_dir).buyer_rows)
 
 
 def run_payment_method_mix(spark, data_dir: str) -> DataFrame:
     """Orders, GMV and bad reviews per payment mix."""
     return payment_method_mix(models_for(spark, data_dir, stored=False).obt)
+
+
+def run_route_delivery_kpis(spark, data_dir: str) -> DataFrame:
+    """Delivery and shipping-limit performance per (seller state, buyer state)."""
+    m = models_for(spark, data_dir, stored=False)
+    return route_delivery_kpis(m.raw.lines, m.obt, m.raw.sellers)
+
+
+def run_review_lag_profile(spark, data_dir: str) -> DataFrame:
+    """Days from delivery to review per delivery status."""
+    m = models_for(spark, data_dir)
+    return review_lag_profile(m.raw.reviews, m.obt)

@@ -180,34 +180,34 @@ def state_delay_bootstrap_ci(rfm: DataFrame, k: int = 3, replicates: int = 1000,
 
 def run_repurchase_rate(spark, data_dir: str) -> DataFrame:
     """90-day repurchase and churn rate over eligible buyers."""
-    return repurchase_rate(models_for(spark, data_dir).rfm)
+    return repurchase_rate(models_for(spark, data_dir).buyer_rows)
 
 
 def run_ltv_comparison(spark, data_dir: str) -> DataFrame:
     """Mean 90-day and lifetime value per buyer."""
-    return ltv_comparison(models_for(spark, data_dir).rfm)
+    return ltv_comparison(models_for(spark, data_dir).buyer_rows)
 
 
 def run_ltv_sample(spark, data_dir: str, n: int = 20000, seed: int = 42) -> DataFrame:
     """Seeded sample of buyers' 90-day and lifetime value."""
-    return ltv_sample(models_for(spark, data_dir).rfm, n, seed)
+    return ltv_sample(models_for(spark, data_dir).buyer_rows, n, seed)
 
 
 def run_welch_delay_test(spark, data_dir: str) -> DataFrame:
     """Welch test of delay, churned versus repurchased."""
-    return welch_delay_test(models_for(spark, data_dir).rfm)
+    return welch_delay_test(models_for(spark, data_dir).buyer_rows)
 
 
 def run_welch_delay_test_by_state(spark, data_dir: str) -> DataFrame:
     """Welch test of delay within each primary state."""
-    return welch_delay_test_by_state(models_for(spark, data_dir).rfm)
+    return welch_delay_test_by_state(models_for(spark, data_dir).buyer_rows)
 
 
 def run_top_states_by_eligible_users(spark, data_dir: str, k: int = 3) -> DataFrame:
     """States with the most eligible buyers."""
-    return top_states(models_for(spark, data_dir).rfm, k)
+    return top_states(models_for(spark, data_dir).buyer_rows, k)
 
 
 def run_state_delay_bootstrap_ci(spark, data_dir: str) -> DataFrame:
     """Bootstrap intervals of mean delay for the top states."""
-    return state_delay_bootstrap_ci(models_for(spark, data_dir).rfm)
+    return state_delay_bootstrap_ci(models_for(spark, data_dir).buyer_rows)

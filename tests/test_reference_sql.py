@@ -58,6 +58,8 @@ CASES = {
     "cohort_repurchase_by_month": (kpis.run_cohort_repurchase_by_month, A.COHORT_REPURCHASE_BY_MONTH_SQL),
     "rfm_segment_matrix": (kpis.run_rfm_segment_matrix, A.RFM_SEGMENT_MATRIX_SQL),
     "payment_method_mix": (kpis.run_payment_method_mix, A.PAYMENT_METHOD_MIX_SQL),
+    "route_delivery_kpis": (kpis.run_route_delivery_kpis, A.ROUTE_DELIVERY_KPIS_SQL),
+    "review_lag_profile": (kpis.run_review_lag_profile, A.REVIEW_LAG_PROFILE_SQL),
 }
 
 
@@ -69,7 +71,8 @@ def test_matches_reference_sql(spark, sf_dir, duck, name):
 
 ODD_CASES = ["orders_obt", "items_atomic", "user_first_order", "first_order_categories", "user_rfm",
              "dq_obt_report", "dq_first_order_report", "raw_table_profile", "seller_segments",
-             "describe_order_metrics", "delay_review_spearman", "entry_category_ltv"]
+             "describe_order_metrics", "delay_review_spearman", "entry_category_ltv", "review_lag_profile",
+             "route_delivery_kpis"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
