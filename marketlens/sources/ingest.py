@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,36 @@ def write_table(df: DataFrame, path: str, if_exists: str = "replace") -> None:
     df.write.mode(WRITE_MODES[if_exists]).parquet(path)
 
 
+_IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+
+
+def checked_identifier(name: str) -> str:
+    """A database or table name, accepted only as a plain identifier (so a name
+    can never carry a second SQL statement)."""
+    if not isinstance(name, str) or not _IDENTIFIER.fullmatch(name):
+        raise ValueError(f"not a plain identifier: {name!r}")
+    return name
+
+
+def write_catalog_table(df: DataFrame, database: str, table: str, if_exists: str = "replace") -> str:
+    """Write ``df`` as ``database.table`` in the session catalog, creating the
+    database when needed; ``if_exists`` is replace, append or fail."""
+    if if_exists not in WRITE_MODES:
+        raise ValueError(f"if_exists must be one of {sorted(WRITE_MODES)}, got {if_exists!r}")
+    db, name = checked_identifier(database), checked_identifier(table)
+    df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+    df.write.mode(WRITE_MODES[if_exists]).saveAsTable(f"`{db}`.`{name}`")
+    return f"{db}.{name}"
+
+
+def read_catalog_table(spark: SparkSession, database: str, table: str, require_rows: bool = False) -> DataFrame:
+    """Scan ``database.table``; optionally reject an empty table."""
+    df = spark.table(f"`{checked_identifier(database)}`.`{checked_identifier(table)}`")
+    if require_rows and df.isEmpty():
+        raise ValueError(f"table {database}.{table} is empty")
+    return df
+
+
 def ingest_dataset(spark: SparkSession, source_dir: str, target_dir: str, tables=RAW_TABLES,
                    if_exists: str = "replace", mode: str = "FAILFAST") -> DataFrame:
     """Load ``<table>.csv`` for every table into ``target_dir/<table>.parquet``.

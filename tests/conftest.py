@@ -27,6 +27,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.checkpoint.dir", checkpoint)
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="marketlens-warehouse-"))
     )
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)

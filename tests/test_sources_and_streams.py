@@ -12,7 +12,8 @@ import pytest
 from marketlens.plans.incremental import ObtStore
 from marketlens.plans.orders import orders_obt
 from marketlens.sources.csv import read_raw_csv
-from marketlens.sources.ingest import MissingRawFiles, ingest_dataset
+from marketlens.sources.ingest import (MissingRawFiles, ingest_dataset, read_catalog_table,
+                                       write_catalog_table)
 from marketlens.sources.raw import RAW_TABLES, RawTables
 from marketlens.sources.store import MODEL_ORDER, ModelStore
 from marketlens.streaming import feeds
@@ -188,3 +189,22 @@ def test_obt_stream_picks_up_children_arriving_late(spark, workdir):
     _stage(spark, "order_reviews", [review("o1", 5)], os.path.join(srcs["order_reviews"], "b"), 1)
     _, store = feeds.stream_obt_refresh(spark, globbed, job, buckets=4)
     assert_rows_equal(spark_rows(store.table())[1], expected)
+
+
+def test_catalog_tables_reject_injected_names_and_honour_modes(spark):
+    df = frame(spark, "sellers", [{"seller_id": "s1", "seller_state": "SP"}])
+    for bad in ("raw; DROP TABLE x", "raw.x", "1raw", "", "a-b"):
+        with pytest.raises(ValueError):
+            write_catalog_table(df, bad, "sellers")
+        with pytest.raises(ValueError):
+            write_catalog_table(df, "rawdb", bad)
+    assert write_catalog_table(df, "rawdb", "sellers") == "rawdb.sellers"
+    write_catalog_table(df, "rawdb", "sellers", "append")
+    assert read_catalog_table(spark, "rawdb", "sellers", require_rows=True).count() == 2
+    write_catalog_table(df, "rawdb", "sellers")
+    assert read_catalog_table(spark, "rawdb", "sellers").count() == 1
+    with pytest.raises(Exception):
+        write_catalog_table(df, "rawdb", "sellers", "fail")
+    write_catalog_table(df.limit(0), "rawdb", "empty_sellers")
+    with pytest.raises(ValueError):
+        read_catalog_table(spark, "rawdb", "empty_sellers", require_rows=True)
