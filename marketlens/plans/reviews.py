@@ -314,7 +314,11 @@ def bad_review_odds_ratios(fit: DataFrame) -> DataFrame:
 
 def score_bad_review(design: DataFrame, fit: DataFrame, threshold: float = 0.5) -> DataFrame:
     """In-sample probability and 0/1 prediction (strictly above the threshold)."""
-    coefs = [r["coef"] for r in fit.select("coef").collect()]
+    # One coefficient per model term, matched to the design's feature order by name.
+    by_term = {r["term"]: r["coef"] for r in fit.select("term", "coef").collect()}
+    first = design.select("feature_names").first()
+    names = list(first[0]) if first is not None else []
+    coefs = [by_term[n] for n in names] if by_term and names else []
     if not coefs:
         return design.sparkSession.createDataFrame(
             [], "order_id string, bad_review int, probability double, predicted int")
