@@ -64,56 +64,69 @@ def delivered_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return base.join(buyers, "customer_id", "left")
 
 
+def fulfillment_durations(base: DataFrame, severe_after_days: int = 3) -> DataFrame:
+    """Signed fractional spans between the milestones (NULL when an end is
+    missing) and the delivery status."""
+    return base.withColumns({
+        "approve_hours": span_hours("purchase_ts", "approved_ts"),
+        "handling_days": span_days("approved_ts", "carrier_ts"),
+        "shipping_days": span_days("carrier_ts", "delivered_ts"),
+        "total_fulfill_days": span_days("purchase_ts", "delivered_ts"),
+        "delay_days": span_days("estimated_ts", "delivered_ts"),
+        "delivery_status": delivery_status("delivered_ts", "estimated_ts", severe_after_days),
+    })
+
+
+def order_value_features(joined: DataFrame) -> DataFrame:
+    """Basket, payment and review fields after the rollup joins.
+
+    Counts, money and the voucher flag are zero-filled; the two ratios use the
+    values *before* zero-filling (no payments: freight ratio 0 and no average
+    price; payments but no lines: both NULL).  A missing payment method is
+    'unknown'; has_review says whether any review exists.
+    """
+    gmv_raw = F.col("gmv")
+    return joined.withColumns({
+        "freight_ratio": F.when(gmv_raw > 0, F.col("freight_value").cast("double") / gmv_raw.cast("double"))
+        .otherwise(F.lit(0.0)),
+        "avg_item_price": F.try_divide(gmv_raw.cast("double"),
+                                       F.nullif(F.col("items_cnt"), F.lit(0)).cast("double")),
+    }).withColumns({
+        "items_cnt": F.coalesce(F.col("items_cnt"), F.lit(0).cast("bigint")),
+        "sellers_cnt": F.coalesce(F.col("sellers_cnt"), F.lit(0).cast("bigint")),
+        "items_value": F.coalesce(F.col("items_value"), F.lit(0).cast("decimal(28,2)")),
+        "freight_value": F.coalesce(F.col("freight_value"), F.lit(0).cast("decimal(28,2)")),
+        "is_voucher_user": F.coalesce(F.col("is_voucher_user"), F.lit(0)).cast("int"),
+        "gmv": F.coalesce(gmv_raw, F.lit(0).cast("decimal(28,2)")),
+        "payment_method": F.coalesce(F.col("payment_method"), F.lit("unknown")),
+        "review_score": F.col("review_score").cast("int"),
+        "has_review": F.when(F.col("review_score").isNull(), F.lit(0)).otherwise(F.lit(1)),
+    })
+
+
+def purchase_calendar(df: DataFrame) -> DataFrame:
+    """Purchase month as 'yyyy-MM' and ISO weekday (Monday = 1)."""
+    return df.withColumns({
+        "purchase_month": year_month("purchase_ts"),
+        "purchase_dow": iso_weekday("purchase_ts"),
+    })
+
+
 def orders_obt(orders: DataFrame, customers: DataFrame, lines: DataFrame,
                payments: DataFrame, reviews: DataFrame, severe_after_days: int = 3) -> DataFrame:
     """The order wide table: one row per delivered order row (see OBT_COLUMNS).
 
     The three child tables are rolled up per order first, then left-joined on
-    order_id; durations are signed fractional spans and ratios use the values
-    before zero-filling (no payments: ratio 0; no lines: ratio NULL).
+    order_id, so no join can fan out.
     """
     base = delivered_orders(orders, customers)
-    items = order_item_rollup(lines)
-    pays = order_payment_rollup(payments)
-    revs = order_review_rollup(reviews)
     joined = (
-        base.join(items, "order_id", "left")
-        .join(pays, "order_id", "left")
-        .join(revs, "order_id", "left")
-    )
-    gmv_raw = F.col("gmv")
-    return joined.select(
-        "user_id",
-        "order_id",
-        "customer_state",
-        "purchase_ts",
-        "approved_ts",
-        "carrier_ts",
-        "delivered_ts",
-        "estimated_ts",
-        span_hours("purchase_ts", "approved_ts").alias("approve_hours"),
-        span_days("approved_ts", "carrier_ts").alias("handling_days"),
-        span_days("carrier_ts", "delivered_ts").alias("shipping_days"),
-        span_days("purchase_ts", "delivered_ts").alias("total_fulfill_days"),
-        span_days("estimated_ts", "delivered_ts").alias("delay_days"),
-        delivery_status("delivered_ts", "estimated_ts", severe_after_days).alias("delivery_status"),
-        F.coalesce(F.col("items_cnt"), F.lit(0).cast("bigint")).alias("items_cnt"),
-        F.coalesce(F.col("sellers_cnt"), F.lit(0).cast("bigint")).alias("sellers_cnt"),
-        F.coalesce(F.col("items_value"), F.lit(0).cast("decimal(28,2)")).alias("items_value"),
-        F.coalesce(F.col("freight_value"), F.lit(0).cast("decimal(28,2)")).alias("freight_value"),
-        F.coalesce(F.col("is_voucher_user"), F.lit(0)).cast("int").alias("is_voucher_user"),
-        F.coalesce(gmv_raw, F.lit(0).cast("decimal(28,2)")).alias("gmv"),
-        F.when(gmv_raw > 0, F.col("freight_value").cast("double") / gmv_raw.cast("double"))
-        .otherwise(F.lit(0.0))
-        .alias("freight_ratio"),
-        F.try_divide(gmv_raw.cast("double"), F.nullif(F.col("items_cnt"), F.lit(0)).cast("double"))
-        .alias("avg_item_price"),
-        F.coalesce(F.col("payment_method"), F.lit("unknown")).alias("payment_method"),
-        F.col("review_score").cast("int").alias("review_score"),
-        F.when(F.col("review_score").isNull(), F.lit(0)).otherwise(F.lit(1)).alias("has_review"),
-        year_month("purchase_ts").alias("purchase_month"),
-        iso_weekday("purchase_ts").alias("purchase_dow"),
+        base.join(order_item_rollup(lines), "order_id", "left")
+        .join(order_payment_rollup(payments), "order_id", "left")
+        .join(order_review_rollup(reviews), "order_id", "left")
     )
+    wide = purchase_calendar(order_value_features(fulfillment_durations(joined, severe_after_days)))
+    return wide.select(*OBT_COLUMNS)
 
 
 def english_categories(products: DataFrame, category_names: DataFrame) -> DataFrame:

@@ -143,29 +143,44 @@ def bad_review_dataset(obt: DataFrame, max_bad: int = BAD_REVIEW_MAX_SCORE) -> D
     )
 
 
-def indicator_name(level: str) -> str:
-    return "payment_method_" + level.replace(" ", "_").replace("-", "_")
+def standardize(df: DataFrame, cols) -> DataFrame:
+    """Replace each column by its z-score, (value - mean) / sample std over all
+    rows.  The means and deviations are one aggregate row, broadcast."""
+    cols = list(cols)
+    moments = df.agg(*[
+        e for c in cols for e in (F.avg(c).alias(f"_{c}_mean"), F.stddev_samp(c).alias(f"_{c}_std"))
+    ])
+    z = {c: ((F.col(c) - F.col(f"_{c}_mean")) / F.col(f"_{c}_std")).cast("double") for c in cols}
+    return df.crossJoin(F.broadcast(moments)).withColumns(z).drop(
+        *[f"_{c}_{k}" for c in cols for k in ("mean", "std")])
+
+
+def category_levels(df: DataFrame, col: str) -> list[str]:
+    """Distinct non-NULL values of a low-cardinality column, in code-point order
+    (collected: a handful of payment-type combinations)."""
+    return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
+
+
+def one_hot(df: DataFrame, col: str, levels: list[str] | None = None, prefix: str | None = None):
+    """0/1 indicator columns for every level except the smallest (the
+    baseline); spaces and hyphens in level names become underscores.
+    Returns the frame and the new column names."""
+    levels = category_levels(df, col) if levels is None else levels
+    prefix = prefix or f"{col}_"
+    names = [prefix + level.replace(" ", "_").replace("-", "_") for level in levels[1:]]
+    cols = {n: F.when(F.col(col) == F.lit(level), 1.0).otherwise(0.0) for n, level in zip(names, levels[1:])}
+    return df.withColumns(cols), names
 
 
 def bad_review_design_matrix(dataset: DataFrame) -> DataFrame:
     """Intercept, z-scored numeric features (sample std), and one 0/1 column per
-    payment level except the smallest.  Levels are a short list of payment-type
-    combinations; they are collected to name the columns."""
-    levels = sorted(
-        r[0] for r in dataset.select("payment_method").distinct().collect()
-    )
-    kept = levels[1:]
-    moments = dataset.agg(*[
-        e for c in NUMERIC_FEATURES
-        for e in (F.avg(c).alias(f"_{c}_mean"), F.stddev_samp(c).alias(f"_{c}_std"))
-    ])
-    z = [((F.col(c) - F.col(f"_{c}_mean")) / F.col(f"_{c}_std")).cast("double") for c in NUMERIC_FEATURES]
-    ind = [F.when(F.col("payment_method") == F.lit(level), 1.0).otherwise(0.0) for level in kept]
-    names = ["const", *NUMERIC_FEATURES, *[indicator_name(level) for level in kept]]
-    return dataset.crossJoin(F.broadcast(moments)).select(
+    payment level except the smallest, as one feature array per row."""
+    encoded, indicators = one_hot(standardize(dataset, NUMERIC_FEATURES), "payment_method")
+    names = ["const", *NUMERIC_FEATURES, *indicators]
+    return encoded.select(
         "order_id",
         "bad_review",
-        F.array(F.lit(1.0), *z, *ind).alias("features"),
+        F.array(F.lit(1.0), *[F.col(c).cast("double") for c in (*NUMERIC_FEATURES, *indicators)]).alias("features"),
         F.array(*[F.lit(n) for n in names]).alias("feature_names"),
     )
 

@@ -74,6 +74,10 @@ def user_metrics(obt: DataFrame, window_days: int = 90, horizons: tuple[int, int
     """Per buyer: dates, frequency, spend, delay, severe-late share, primary
     state, censored 90-day repurchase and 90-day, 365-day and lifetime value.
 
+    Order summary, primary state, repurchase and windowed value all come from
+    one pass: the buyer-by-day rollup, one shuffle on user_id, a window for
+    the first date inside it, and one aggregate.
+
     A buyer is eligible when the dataset end is at least first date + 90 days;
     a repurchase is a later *date* within (first, first + 90]; ineligible
     buyers get NULL.  The NULL buyer never matches anything, so it gets no
