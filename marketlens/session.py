@@ -8,17 +8,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs rely on: ANSI casts (bad text fails loudly), adaptive
-# execution (runtime join choice, partition coalescing, skew-join splitting),
-# UTC session time and wall-clock timestamps without zone.
+# Settings the jobs are written for: ANSI casts (bad text fails loudly) and
+# adaptive execution (runtime join choice, partition coalescing, skew-join
+# splitting).  Timestamps are zone-less, so the session time zone only fixes
+# how logs print them.
 RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
