@@ -286,3 +286,11 @@ SELECT delivery_status, count(*) AS reviews, avg(lag_days) AS mean_lag_days,
        quantile_cont(lag_days, 0.5) AS p50_lag_days, quantile_cont(lag_days, 0.9) AS p90_lag_days,
        count(*) FILTER (WHERE lag_days > 30) AS reviews_after_30_days
 FROM lags GROUP BY delivery_status"""
+
+SELLER_BREACH_TREND_SQL = f"""{_S}
+SELECT m.purchase_month, coalesce(g.segment, 'Unsegmented') AS segment, count(*) AS lines,
+       count(DISTINCT a.seller_id) AS sellers, avg(a.is_sla_breach) AS sla_breach_rate
+FROM audit a
+JOIN (SELECT DISTINCT order_id, purchase_month FROM obt) m ON a.order_id = m.order_id
+LEFT JOIN segments g ON a.seller_id = g.seller_id
+GROUP BY 1, 2"""

@@ -133,6 +133,22 @@ def roi_sensitivity(exposure: DataFrame, recovery=RECOVERY_RATES, margins=MARGIN
     )
 
 
+def seller_breach_trend(audit: DataFrame, obt: DataFrame, segments: DataFrame) -> DataFrame:
+    """Monthly shipping-limit breach rate of delivered lines per seller
+    segment, to see whether governed sellers improve after review.  Lines of
+    sellers outside the segmented set (too few orders) form the segment
+    'Unsegmented'."""
+    months = obt.select("order_id", "purchase_month").distinct()
+    seg = segments.select("seller_id", "segment")
+    rows = audit.select("order_id", "seller_id", "is_sla_breach").join(months, "order_id", "inner").join(
+        seg, "seller_id", "left")
+    return rows.groupBy("purchase_month", F.coalesce(F.col("segment"), F.lit("Unsegmented")).alias("segment")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.count_distinct("seller_id").cast("bigint").alias("sellers"),
+        F.avg("is_sla_breach").cast("double").alias("sla_breach_rate"),
+    )
+
+
 class SellerChain:
     """The seller steps over one set of raw tables."""
 
@@ -192,3 +208,9 @@ def run_risk_exposure(spark, data_dir: str) -> DataFrame:
 def run_roi_sensitivity(spark, data_dir: str) -> DataFrame:
     """Recoverable profit over recovery and margin rates."""
     return roi_sensitivity(risk_exposure(SellerChain(spark, data_dir).segments()))
+
+
+def run_seller_breach_trend(spark, data_dir: str) -> DataFrame:
+    """Monthly breach rate per seller segment."""
+    chain = SellerChain(spark, data_dir)
+    return seller_breach_trend(chain.audit(), chain.models.obt, chain.segments())

@@ -51,6 +51,7 @@ CASES = {
     "segment_summary": (sellers.run_segment_summary, A.SEGMENT_SUMMARY_SQL),
     "risk_exposure": (sellers.run_risk_exposure, A.RISK_EXPOSURE_SQL),
     "roi_sensitivity": (sellers.run_roi_sensitivity, A.ROI_SENSITIVITY_SQL),
+    "seller_breach_trend": (sellers.run_seller_breach_trend, A.SELLER_BREACH_TREND_SQL),
     "monthly_order_kpis": (kpis.run_monthly_order_kpis, A.MONTHLY_ORDER_KPIS_SQL),
     "state_delivery_kpis": (kpis.run_state_delivery_kpis, A.STATE_DELIVERY_KPIS_SQL),
     "category_performance": (kpis.run_category_performance, A.CATEGORY_PERFORMANCE_SQL),
