@@ -36,7 +36,7 @@ class Models:
         if self.store_dir is None:
             return df
         if self.store_dir == CACHE:
-            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+            kept = df.persist(StorageLevel.MEMORY_AND_DISK_DESER)
             self._kept.append(kept)
             return kept
         path = os.path.join(self.store_dir, name)

@@ -71,53 +71,50 @@ def dq_obt_report(obt: DataFrame, orders: DataFrame, payments: DataFrame) -> Dat
 def dq_first_order_report(obt: DataFrame, first: DataFrame, cats: DataFrame) -> DataFrame:
     """Coverage, uniqueness, required fields, references and the first-order
     definition of the first-order models, checked against the wide table
-    independently of how the first-order model is built."""
-    obt_users = obt.agg(F.count_distinct("user_id").cast("bigint").alias("obt_users"))
-    f_side = first.agg(
+    independently of how the first-order model is built.
+
+    The wide table is read once, rolled up to distinct (order, buyer,
+    purchase time) with their row counts; every definition check uses that
+    rollup.  The first-order and category tables are each aggregated once.
+    """
+    orders = obt.groupBy("order_id", "user_id", "purchase_ts").agg(F.count(F.lit(1)).alias("_rows"))
+    earliest = orders.groupBy("user_id").agg(F.min("purchase_ts").alias("min_ts"))
+    # Smallest order id among each buyer's earliest rows, found by joining the
+    # rollup back on (buyer, time) so a buyer's orders spread over many keys.
+    at_earliest = orders.join(earliest.withColumnRenamed("min_ts", "purchase_ts"),
+                              ["user_id", "purchase_ts"], "left_semi")
+    expected = at_earliest.groupBy("user_id").agg(F.min("order_id").alias("expected_order_id"))
+    per_user = earliest.filter(F.col("user_id").isNotNull()).join(expected, "user_id", "left")
+    obt_users = per_user.agg(F.count(F.lit(1)).cast("bigint").alias("obt_users"))
+
+    c_users = cats.select("user_id").filter(F.col("user_id").isNotNull()).distinct().withColumn("_in_c", F.lit(True))
+    f_rows = first.join(per_user, "user_id", "left").join(c_users, "user_id", "left")
+    f_side = f_rows.agg(
         F.count(F.lit(1)).cast("bigint").alias("first_order_rows"),
         F.count_distinct("user_id").cast("bigint").alias("first_order_users"),
         (F.count("user_id") - F.count_distinct("user_id")).cast("bigint").alias("first_order_duplicate_users"),
         _count_if(F.col("user_id").isNull() | F.col("first_order_id").isNull()
                   | F.col("first_purchase_ts").isNull()).alias("first_order_null_required"),
+        _count_if(F.col("first_purchase_ts") != F.col("min_ts")).alias("first_order_not_min_purchase_ts"),
+        _count_if(F.col("first_order_id") != F.col("expected_order_id")).alias("first_order_tie_break_mismatch"),
+        _count_if(F.col("_in_c").isNull()).alias("users_missing_first_order_categories"),
     )
-    c_side = cats.agg(
+    o_keys = orders.select(F.col("order_id").alias("first_order_id"), F.col("user_id").alias("o_user"),
+                           F.col("purchase_ts").alias("o_ts"), "_rows")
+    mismatch = (F.col("user_id") != F.col("o_user")) | (F.col("first_purchase_ts") != F.col("o_ts"))
+    f_refs = first.join(o_keys, "first_order_id", "left").agg(
+        _count_if(F.col("_rows").isNull()).alias("first_order_missing_in_obt"),
+        F.coalesce(F.sum(F.when(mismatch, F.col("_rows"))), F.lit(0)).cast("bigint").alias("first_order_fk_mismatch"),
+    )
+    f_users = first.select("user_id").filter(F.col("user_id").isNotNull()).distinct().withColumn("_in_f", F.lit(True))
+    c_side = cats.join(f_users, "user_id", "left").agg(
         (F.count(F.lit(1)) - F.count_distinct(F.struct("user_id", "category")))
         .cast("bigint").alias("first_order_categories_duplicate_pairs"),
         _count_if(F.col("user_id").isNull() | F.col("category").isNull())
         .alias("first_order_categories_null_required"),
+        _count_if(F.col("_in_f").isNull()).alias("first_order_categories_orphan_users"),
     )
-    obt_orders = obt.select(F.col("order_id").alias("first_order_id")).distinct()
-    missing_in_obt = _rows(first.join(obt_orders, "first_order_id", "left_anti"), "first_order_missing_in_obt")
-    f_users = first.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
-    orphans = _rows(cats.join(f_users, "user_id", "left_anti"), "first_order_categories_orphan_users")
-    c_users = cats.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
-    uncovered = _rows(first.join(c_users, "user_id", "left_anti"), "users_missing_first_order_categories")
-
-    earliest = obt.groupBy("user_id").agg(F.min("purchase_ts").alias("min_ts"))
-    not_min = _rows(
-        first.join(earliest, "user_id", "inner").filter(F.col("first_purchase_ts") != F.col("min_ts")),
-        "first_order_not_min_purchase_ts",
-    )
-    o_keys = obt.select(F.col("order_id").alias("first_order_id"), F.col("user_id").alias("o_user"),
-                        F.col("purchase_ts").alias("o_ts"))
-    fk = _rows(
-        first.join(o_keys, "first_order_id", "inner").filter(
-            (F.col("user_id") != F.col("o_user")) | (F.col("first_purchase_ts") != F.col("o_ts"))),
-        "first_order_fk_mismatch",
-    )
-    # Smallest order id among each buyer's earliest rows, found by joining the
-    # rows back on (user, time) so a buyer's orders spread over many keys.
-    at_earliest = obt.select("user_id", F.col("purchase_ts").alias("min_ts"), "order_id").join(
-        earliest, ["user_id", "min_ts"], "left_semi")
-    expected = at_earliest.groupBy("user_id").agg(F.min("order_id").alias("expected_order_id"))
-    tie = _rows(
-        first.join(expected, "user_id", "inner").filter(F.col("first_order_id") != F.col("expected_order_id")),
-        "first_order_tie_break_mismatch",
-    )
-    out = obt_users
-    for part in (f_side, c_side, missing_in_obt, orphans, not_min, fk, tie, uncovered):
-        out = out.crossJoin(part)
-    return out.select(*DQ_FIRST_ORDER_COLUMNS)
+    return obt_users.crossJoin(f_side).crossJoin(f_refs).crossJoin(c_side).select(*DQ_FIRST_ORDER_COLUMNS)
 
 
 def dq_user_metrics_rows(obt: DataFrame, metrics: DataFrame) -> DataFrame:
