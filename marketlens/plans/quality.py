@@ -172,24 +172,28 @@ def raw_table_profile(raw: RawTables, tables=RAW_TABLES) -> DataFrame:
     for name in tables:
         df = raw.table(name)
         cols = df.columns
-        rows = df.agg(F.count(F.lit(1)).alias("rows"))
         dup = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k")).agg(
             F.coalesce(F.sum(F.col("_k") - F.lit(1)), F.lit(0)).alias("duplicate_rows"))
         stacked = df.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
         ])).alias("_kv")).select("_kv.*")
         per_value = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_k"))
+        # Every row lands in exactly one value group of each column, so the
+        # group sizes of a column add up to the table's row count.
         per_col = per_value.groupBy("column_name").agg(
+            F.sum("_k").alias("rows"),
             F.count("value").alias("distinct_values"),
             F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_k"))), F.lit(0)).alias("nulls"),
         )
+        # Driven by the column list, so an empty table still lists its columns.
+        names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _pos int")
         parts.append(
-            per_col.crossJoin(rows).crossJoin(dup).select(
+            F.broadcast(names).join(per_col, "column_name", "left").crossJoin(dup).select(
                 F.lit(name).alias("table_name"),
                 "column_name",
-                F.col("rows").cast("bigint").alias("rows"),
-                F.col("nulls").cast("bigint").alias("nulls"),
-                F.col("distinct_values").cast("bigint").alias("distinct_values"),
+                F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+                F.coalesce(F.col("nulls"), F.lit(0)).cast("bigint").alias("nulls"),
+                F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
                 F.col("duplicate_rows").cast("bigint").alias("duplicate_rows"),
             )
         )

@@ -269,3 +269,14 @@ def test_quality_counters_fire_on_faults(spark):
     gate = {g["check"]: g["passed"] for g in dq.dq_gate(dq.dq_obt_report(obt, r.orders, r.payments),
                                                       dq.dq_first_order_report(obt, first, cats)).collect()}
     assert len(gate) == 22 and gate["obt_rows"] and not gate["obt_gmv"] and not gate["duplicate_orders"]
+
+
+def test_raw_profile_lists_columns_of_empty_tables(spark):
+    r = raw(spark, shop_orders=[order("o1", "c1", "2022-01-01 10:00:00"), order("o1", "c1", "2022-01-01 10:00:00")])
+    rows = {(x["table_name"], x["column_name"]): x for x in dq.raw_table_profile(r).collect()}
+    assert rows[("shop_orders", "order_id")]["rows"] == 2
+    assert rows[("shop_orders", "order_id")]["distinct_values"] == 1
+    assert rows[("shop_orders", "order_approved_at")]["nulls"] == 2
+    assert rows[("shop_orders", "order_id")]["duplicate_rows"] == 1
+    empty = rows[("sellers", "seller_state")]
+    assert (empty["rows"], empty["nulls"], empty["distinct_values"], empty["duplicate_rows"]) == (0, 0, 0, 0)
