@@ -47,16 +47,24 @@ def _range_offsets(per_range: DataFrame, totals: Sequence[str]) -> DataFrame:
 
 
 def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "row_number",
-                      num_partitions: int | None = None) -> DataFrame:
+                      num_partitions: int | None = None, materialize: bool = True) -> DataFrame:
     """Add the 1-based position of each row in the order ``order_by``.
 
     ``order_by`` must be a total order (end it with a unique key) so that the
     numbering is reproducible.  Rows are range-partitioned and sorted on the
     key; the position inside a range comes from the row's sequence number in
     its sorted partition, so no second shuffle is needed.
+
+    The input is checkpointed first (``materialize``).  Besides sparing the
+    sampling pass a recomputation, this pins the rows: a plan read in several
+    branches is evaluated per branch, and each evaluation samples its own
+    range boundaries, so positions are only consistent across branches when
+    the sorted input is a fixed table.  Pass ``False`` only for input that is
+    itself a checkpoint or stored table read once.
     """
     n = _num_ranges(df, num_partitions)
-    df = materialized(df)
+    if materialize:
+        df = materialized(df)
     ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
     numbered = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(
         "_local",

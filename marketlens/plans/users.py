@@ -142,7 +142,7 @@ def recency_frequency_scores(metrics: DataFrame) -> DataFrame:
 
 
 def value_quintiles(df: DataFrame, value_cols: dict[str, str], tiles: int = 5,
-                    num_partitions: int | None = None) -> DataFrame:
+                    num_partitions: int | None = None, materialize: bool = True) -> DataFrame:
     """Equal-count tiles of each value column (ascending, ties by user_id with
     the NULL user last), as NTILE would assign them.
 
@@ -161,7 +161,7 @@ def value_quintiles(df: DataFrame, value_cols: dict[str, str], tiles: int = 5,
         ])).alias("_kv"),
     ).select("user_id", "_kv._m", "_kv._v")
     order = [F.col("_m").asc(), F.col("_v").asc_nulls_first(), F.col("user_id").asc_nulls_last()]
-    numbered = global_row_number(stacked, order, "_pos", num_partitions)
+    numbered = global_row_number(stacked, order, "_pos", num_partitions, materialize)
     total = df.agg(F.count(F.lit(1)).alias("_n"))
     tiled = numbered.crossJoin(F.broadcast(total)).withColumn(
         "_tile", tile_of_position(F.col("_pos") - F.col("_m") * F.col("_n"), F.col("_n"), tiles))
@@ -174,10 +174,10 @@ def value_quintiles(df: DataFrame, value_cols: dict[str, str], tiles: int = 5,
 def user_rfm(metrics: DataFrame, num_partitions: int | None = None, checkpoint_input: bool = True) -> DataFrame:
     """The recency-frequency-monetary table: metrics plus scores.
 
-    Unless they are already a stored table, the metrics are checkpointed to
-    the shared folder first: the distributed sort samples its input before it
-    runs, and the checkpoint keeps that sample (and any retried task) from
-    recomputing the whole model chain.
+    Unless they are already a stored or cached table (``checkpoint_input``
+    False), the metrics are checkpointed to the shared folder first: the
+    distributed sort samples its input before it runs, and the checkpoint
+    keeps that sample (and any retried task) from recomputing the model chain.
     """
     if checkpoint_input:
         shared_dir(metrics.sparkSession)
