@@ -38,6 +38,7 @@ class Models:
         if self.store_dir == CACHE:
             kept = df.persist(StorageLevel.MEMORY_AND_DISK_DESER)
             self._kept.append(kept)
+            _CACHED.append(kept)
             return kept
         path = os.path.join(self.store_dir, name)
         df.write.mode("overwrite").parquet(path)
@@ -94,6 +95,18 @@ class Models:
 # ``store_dir`` value that keeps models in Spark's block cache instead of files.
 CACHE = ":cache:"
 
+# Models cached by the latest cached job.  Spark checks every plan against
+# every cached entry while planning, so cached models are released when the
+# next cached job starts instead of piling up for the session's lifetime.
+_CACHED: list[DataFrame] = []
+
+
+def release_cached_models() -> None:
+    """Unpersist the models cached by earlier jobs (their DataFrames stay
+    valid and recompute when used again)."""
+    while _CACHED:
+        _CACHED.pop().unpersist(blocking=False)
+
 
 def models_for(spark: SparkSession, data_dir: str, stored: bool = True) -> Models:
     """Models over the raw tables of ``data_dir``.
@@ -103,6 +116,8 @@ def models_for(spark: SparkSession, data_dir: str, stored: bool = True) -> Model
     lineage).  Jobs that must survive without recomputation, or share models
     across runs, use ``Models(raw, store_dir=folder)`` or ``ModelStore``.
     """
+    if stored:
+        release_cached_models()
     return Models(RawTables(spark, data_dir), store_dir=CACHE if stored else None)
 
 
