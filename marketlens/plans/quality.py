@@ -167,40 +167,54 @@ def dq_gate(obt_report: DataFrame, first_report: DataFrame, near_zero: float = 0
 
 def raw_table_profile(raw: RawTables, tables=RAW_TABLES) -> DataFrame:
     """Per raw table column: rows, NULLs, distinct non-NULL values, and the
-    table's surplus repeated rows (the same on each of its columns)."""
-    parts = []
+    table's surplus repeated rows (the same on each of its columns).
+
+    Each table is stacked to (column, value) and counted per distinct value
+    (combined map-side, so a value held by most rows costs one partial row per
+    task); repeated rows come from one grouping on all columns.  The result is
+    driven by the list of columns, so an empty table still lists them.
+    """
+    spark = raw.spark
+    per_cols, dups, names = [], [], []
     for name in tables:
         df = raw.table(name)
         cols = df.columns
-        dup = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k")).agg(
-            F.coalesce(F.sum(F.col("_k") - F.lit(1)), F.lit(0)).alias("duplicate_rows"))
+        names += [(name, c) for c in cols]
+        dups.append(df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_k")).agg(
+            F.coalesce(F.sum(F.col("_k") - F.lit(1)), F.lit(0)).alias("duplicate_rows")
+        ).select(F.lit(name).alias("table_name"), "duplicate_rows"))
         stacked = df.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols
         ])).alias("_kv")).select("_kv.*")
         per_value = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_k"))
         # Every row lands in exactly one value group of each column, so the
         # group sizes of a column add up to the table's row count.
-        per_col = per_value.groupBy("column_name").agg(
+        per_cols.append(per_value.groupBy("column_name").agg(
             F.sum("_k").alias("rows"),
             F.count("value").alias("distinct_values"),
             F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_k"))), F.lit(0)).alias("nulls"),
+        ).select(F.lit(name).alias("table_name"), "*"))
+
+    def union(parts):
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    listed = spark.createDataFrame(names, "table_name string, column_name string")
+    return (
+        F.broadcast(listed)
+        .join(union(per_cols), ["table_name", "column_name"], "left")
+        .join(F.broadcast(union(dups)), "table_name", "left")
+        .select(
+            "table_name",
+            "column_name",
+            F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+            F.coalesce(F.col("nulls"), F.lit(0)).cast("bigint").alias("nulls"),
+            F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
+            F.coalesce(F.col("duplicate_rows"), F.lit(0)).cast("bigint").alias("duplicate_rows"),
         )
-        # Driven by the column list, so an empty table still lists its columns.
-        names = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _pos int")
-        parts.append(
-            F.broadcast(names).join(per_col, "column_name", "left").crossJoin(dup).select(
-                F.lit(name).alias("table_name"),
-                "column_name",
-                F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-                F.coalesce(F.col("nulls"), F.lit(0)).cast("bigint").alias("nulls"),
-                F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
-                F.col("duplicate_rows").cast("bigint").alias("duplicate_rows"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )
 
 
 def order_status_funnel(orders: DataFrame) -> DataFrame:
