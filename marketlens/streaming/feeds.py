@@ -22,6 +22,14 @@ from ..functions.columns import to_int, to_ts
 from ..plans.incremental import OBT_SOURCES, RAW_COLUMNS, ObtStore
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to local disk, scales
+    to one entry per order) unless the session already chose a provider."""
+    if not spark.conf.get(STATE_STORE_KEY, ""):
+        spark.conf.set(STATE_STORE_KEY, STATE_STORE)
 
 
 def text_schema(columns) -> StructType:
@@ -82,7 +90,7 @@ def stream_daily_orders(spark: SparkSession, source_dir: str, work_dir: str,
     """Maintain daily counts as order files arrive.  Per-date counts live in
     the streaming state store (one entry per calendar day) and every batch
     appends the dates it changed to a change log."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    use_rocksdb_state(spark)
     counts = daily_order_counts(raw_stream(spark, source_dir, ORDER_COLUMNS, files_per_batch))
     log = os.path.join(work_dir, "changes")
     builder = counts.writeStream.outputMode("update").foreachBatch(_write_changes(log))
@@ -110,7 +118,7 @@ def stream_review_rollup(spark: SparkSession, source_dir: str, work_dir: str,
                          files_per_batch: int | None = None, available_now: bool = True):
     """Maintain each order's lowest score and review count as reviews arrive;
     state is one entry per order in the RocksDB state store."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    use_rocksdb_state(spark)
     rolled = review_rollup(raw_stream(spark, source_dir, REVIEW_COLUMNS, files_per_batch))
     log = os.path.join(work_dir, "changes")
     builder = rolled.writeStream.outputMode("update").foreachBatch(_write_changes(log))
