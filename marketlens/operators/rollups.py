@@ -15,10 +15,16 @@ from ..functions.columns import flag, to_int, to_money
 
 
 def order_item_rollup(lines: DataFrame) -> DataFrame:
-    """Per order of the line table: lines, distinct sellers, summed price and freight."""
+    """Per order of the line table: lines, distinct sellers, summed price and freight.
+
+    An order's distinct sellers are bounded by its lines and by the number of
+    sellers (even a hot order holds a small set), so they are
+    counted from a per-order set: one map-side combined shuffle of the line
+    table instead of the two a distinct count needs.
+    """
     return lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("items_cnt"),
-        F.count_distinct("seller_id").alias("sellers_cnt"),
+        F.size(F.collect_set("seller_id")).cast("bigint").alias("sellers_cnt"),
         F.sum(to_money("price")).alias("items_value"),
         F.sum(to_money("freight_value")).alias("freight_value"),
     )
