@@ -41,13 +41,19 @@ def user_first_order(obt: DataFrame) -> DataFrame:
 
 def first_order_categories(first: DataFrame, items: DataFrame) -> DataFrame:
     """Distinct categories of the lines of each buyer's first order; a missing
-    category is the ordinary category 'unknown'."""
-    lines = items.select("order_id", F.coalesce(F.col("category"), F.lit("unknown")).alias("category"))
+    category is the ordinary category 'unknown'.
+
+    Lines are first reduced to each order's set of categories (at most the
+    number of categories, however many lines repeat), so the join moves one
+    row per order.  The first-order table has one row per buyer, so the
+    exploded pairs are already distinct.
+    """
+    per_order = items.groupBy("order_id").agg(
+        F.collect_set(F.coalesce(F.col("category"), F.lit("unknown"))).alias("_cats"))
     return (
         first.select("user_id", F.col("first_order_id").alias("order_id"))
-        .join(lines, "order_id", "inner")
-        .select("user_id", "category")
-        .distinct()
+        .join(per_order, "order_id", "inner")
+        .select("user_id", F.explode("_cats").alias("category"))
     )
 
 
