@@ -280,3 +280,49 @@ def test_raw_profile_lists_columns_of_empty_tables(spark):
     assert rows[("shop_orders", "order_id")]["duplicate_rows"] == 1
     empty = rows[("sellers", "seller_state")]
     assert (empty["rows"], empty["nulls"], empty["distinct_values"], empty["duplicate_rows"]) == (0, 0, 0, 0)
+
+
+def test_every_obt_counter_fires_on_a_corrupted_wide_table(spark):
+    # A hand-made, deliberately inconsistent wide table (made up for the test).
+    schema = ("user_id string, order_id string, purchase_ts timestamp_ntz, delay_days double, "
+              "delivery_status string, gmv decimal(28,2), review_score int, has_review int")
+    ts = dt.datetime(2022, 1, 1, 10)
+    rows = [
+        ("u1", "o1", ts, -1.0, "OnTime", Decimal("1.00"), 5, 1),      # consistent
+        ("u2", "o2", ts, 2.0, "OnTime", Decimal("1.00"), 4, 1),       # on time but late
+        ("u3", "o3", ts, -2.0, "Late_Small", Decimal("1.00"), 3, 1),  # late but early
+        ("u4", "o4", ts, None, "Late_Severe", Decimal("1.00"), None, 1),  # no delay; reviewed, no score
+        ("u5", "o5", ts, -1.0, "OnTime", Decimal("1.00"), 2, 0),      # score without review flag
+        ("u6", "o6", ts, -1.0, "OnTime", Decimal("1.00"), None, 7),   # flag outside 0/1
+    ]
+    obt = spark.createDataFrame(rows, schema)
+    orders = raw(spark).orders
+    payments = raw(spark).payments
+    r = dq.dq_obt_report(obt, orders, payments).first()
+    assert r["ontime_but_positive_delay"] == 1
+    assert r["late_but_non_positive_delay"] == 1
+    assert r["null_delays"] == 1
+    assert r["has_review_mismatch"] == 2
+    assert r["invalid_has_review"] == 1
+    assert r["duplicate_orders"] == 0 and r["null_users"] == 0
+
+
+def test_first_order_counters_fire_on_corrupted_first_orders(spark):
+    ts = dt.datetime(2022, 1, 1, 10)
+    obt = spark.createDataFrame([("u1", "o1", ts), ("u2", "o2", ts)],
+                                "user_id string, order_id string, purchase_ts timestamp_ntz")
+    # Made-up faulty first-order rows: a repeated buyer, a missing order, a NULL field.
+    first = spark.createDataFrame(
+        [("u1", "o1", ts), ("u1", "o1", ts), ("u2", "zz", ts), ("u3", "o2", None)],
+        "user_id string, first_order_id string, first_purchase_ts timestamp_ntz")
+    cats = spark.createDataFrame([("u1", "bed"), ("u2", "bath"), ("u3", "toys")], "user_id string, category string")
+    r = dq.dq_first_order_report(obt, first, cats).first()
+    assert r["obt_users"] == 2
+    assert (r["first_order_rows"], r["first_order_users"], r["first_order_duplicate_users"]) == (4, 3, 1)
+    assert r["first_order_missing_in_obt"] == 1
+    assert r["first_order_null_required"] == 1
+    # u2 points at "zz": its own earliest order is o2, so the tie-break check fires.
+    assert r["first_order_tie_break_mismatch"] == 1
+    # u3's order o2 belongs to u2 and has a different time: one mismatching pair.
+    assert r["first_order_fk_mismatch"] == 1
+    assert r["users_missing_first_order_categories"] == 0
