@@ -18,6 +18,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Checkpoints of ranked inputs are removed once their DataFrames are gone.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
