@@ -294,3 +294,34 @@ FROM audit a
 JOIN (SELECT DISTINCT order_id, purchase_month FROM obt) m ON a.order_id = m.order_id
 LEFT JOIN segments g ON a.seller_id = g.seller_id
 GROUP BY 1, 2"""
+
+MATERIALIZE_MODELS_SQL = f"""{_W}
+SELECT 'orders_obt' AS model, count(*) AS rows FROM obt
+UNION ALL SELECT 'items_atomic', count(*) FROM items
+UNION ALL SELECT 'user_first_order', count(*) FROM first_order
+UNION ALL SELECT 'user_first_order_categories', count(*) FROM first_categories
+UNION ALL SELECT 'user_metrics', count(*) FROM metrics
+UNION ALL SELECT 'user_rfm', count(*) FROM rfm"""
+
+BAD_REVIEW_DESIGN_MATRIX_SQL = f"""{_W},
+ds AS (
+    SELECT order_id, delay_days, CAST(gmv AS DOUBLE) AS gmv, items_cnt, CAST(freight_value AS DOUBLE) AS freight_value,
+           payment_method, CASE WHEN review_score <= 2 THEN 1 ELSE 0 END AS bad_review
+    FROM obt
+    WHERE has_review = 1 AND delay_days IS NOT NULL AND gmv IS NOT NULL AND items_cnt IS NOT NULL
+      AND freight_value IS NOT NULL AND payment_method IS NOT NULL),
+m AS (
+    SELECT avg(delay_days) AS md, stddev_samp(delay_days) AS sd, avg(gmv) AS mg, stddev_samp(gmv) AS sg,
+           avg(items_cnt) AS mi, stddev_samp(items_cnt) AS si, avg(freight_value) AS mf,
+           stddev_samp(freight_value) AS sf,
+           list_sort(list(DISTINCT payment_method)) AS levels
+    FROM ds)
+SELECT ds.order_id, ds.bad_review,
+       list_concat([1.0, (ds.delay_days - m.md) / m.sd, (ds.gmv - m.mg) / m.sg,
+                    (ds.items_cnt - m.mi) / m.si, (ds.freight_value - m.mf) / m.sf],
+                   list_transform(m.levels[2:], lambda l: CASE WHEN ds.payment_method = l THEN 1.0 ELSE 0.0 END))
+         AS features,
+       list_concat(['const', 'delay_days', 'gmv', 'items_cnt', 'freight_value'],
+                   list_transform(m.levels[2:], lambda l: 'payment_method_' || replace(replace(l, ' ', '_'), '-', '_')))
+         AS feature_names
+FROM ds CROSS JOIN m"""

@@ -63,7 +63,7 @@ def duck_rows(con, sql: str):
 
 
 def _exact_part(row):
-    return tuple(None if isinstance(v, float) else v for v in row)
+    return tuple(None if isinstance(v, float) else _exact_part(v) if isinstance(v, tuple) else v for v in row)
 
 
 def assert_rows_equal(left, right, rel: float = 1e-9):

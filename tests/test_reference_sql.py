@@ -35,6 +35,7 @@ CASES = {
     "delay_review_spearman": (reviews.run_delay_review_spearman, A.DELAY_REVIEW_SPEARMAN_SQL),
     "review_by_delivery_status": (reviews.run_review_by_delivery_status, A.REVIEW_BY_DELIVERY_STATUS_SQL),
     "bad_review_dataset": (reviews.run_bad_review_dataset, A.BAD_REVIEW_DATASET_SQL),
+    "bad_review_design_matrix": (reviews.run_bad_review_design_matrix, A.BAD_REVIEW_DESIGN_MATRIX_SQL),
     "repurchase_rate": (repurchase.run_repurchase_rate, A.REPURCHASE_RATE_SQL),
     "ltv_comparison": (repurchase.run_ltv_comparison, A.LTV_COMPARISON_SQL),
     "top_states": (repurchase.run_top_states_by_eligible_users, A.TOP_STATES_SQL),
