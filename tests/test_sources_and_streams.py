@@ -49,10 +49,13 @@ def test_csv_reader_keeps_text_and_nulls_tokens(spark, workdir):
                     ("4", None, "Olá \U0001F600"), ("4", None, "Olá \U0001F600")]
 
 
-def test_csv_reader_fails_on_short_record(spark, workdir):
-    path = _write(os.path.join(workdir, "bad.csv"), "a,b,c\n1,2,3\n4,5\n")
+def test_csv_reader_fails_on_short_or_long_record(spark, workdir):
+    short = _write(os.path.join(workdir, "short.csv"), "a,b,c\n1,2,3\n4,5\n")
     with pytest.raises(Exception):
-        read_raw_csv(spark, path).collect()
+        read_raw_csv(spark, short).collect()
+    long = _write(os.path.join(workdir, "long.csv"), "a,b,c\n1,2,3\n4,5,6,7\n")
+    with pytest.raises(Exception):
+        read_raw_csv(spark, long).collect()
 
 
 def test_ingest_names_every_missing_file_and_writes_nothing(spark, workdir):
