@@ -53,6 +53,7 @@ class ModelStore:
         first = self.write("user_first_order", users_mod.user_first_order(obt))
         self.write("user_first_order_categories", users_mod.first_order_categories(first, items))
         metrics = self.write("user_metrics", users_mod.user_metrics(obt))
-        self.write("user_rfm", users_mod.user_rfm(metrics))
+        # The metrics were just stored: a fixed table, so no extra checkpoint.
+        self.write("user_rfm", users_mod.user_rfm(metrics, checkpoint_input=False))
         counts = [(m, self.read(m).count()) for m in MODEL_ORDER]
         return self.spark.createDataFrame(counts, "model string, rows bigint")
