@@ -14,7 +14,7 @@ from marketlens.plans.orders import orders_obt
 from marketlens.sources.csv import read_raw_csv
 from marketlens.sources.ingest import (MissingRawFiles, ingest_dataset, read_catalog_table,
                                        write_catalog_table)
-from marketlens.sources.raw import RAW_TABLES
+from marketlens.sources.raw import RAW_TABLES, RawTables
 from marketlens.sources.store import MODEL_ORDER, ModelStore
 from marketlens.streaming import feeds
 
@@ -211,3 +211,15 @@ def test_catalog_tables_reject_injected_names_and_honour_modes(spark):
     write_catalog_table(df.limit(0), "rawdb", "empty_sellers")
     with pytest.raises(ValueError):
         read_catalog_table(spark, "rawdb", "empty_sellers", require_rows=True)
+
+
+def test_stored_models_match_reference_sql(spark, sf_dir, duck, workdir):
+    from marketlens.plans import models_sql as M
+    from compare import assert_same
+    store = ModelStore(spark, os.path.join(workdir, "models"))
+    store.materialize(RawTables(spark, sf_dir))
+    for model, sql in (("orders_obt", M.ORDERS_OBT_SQL), ("items_atomic", M.ITEMS_ATOMIC_SQL),
+                       ("user_first_order", M.USER_FIRST_ORDER_SQL),
+                       ("user_first_order_categories", M.FIRST_ORDER_CATEGORIES_SQL),
+                       ("user_metrics", M.USER_METRICS_SQL), ("user_rfm", M.USER_RFM_SQL)):
+        assert_same(store.read(model), duck, sql)
