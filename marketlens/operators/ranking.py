@@ -20,11 +20,9 @@ _PID = "_range_id"
 def materialized(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` to the shared checkpoint folder (eagerly).
 
-    A range partitioning samples its input in a job of its own before the
-    real run; reading a stored input keeps that sample from recomputing the
-    whole upstream plan, and makes every retried task see identical rows.
-    The inputs here are pre-aggregated (distinct keys or values), so they are
-    small next to the tables they come from.
+    Range boundaries are sampled anew whenever a plan is evaluated, and two
+    branches of one plan may be evaluated apart. So rows are stored after they
+    are ranged, with their range id, and all branches read that table.
     """
     from ..session import shared_dir
     shared_dir(df.sparkSession)
@@ -47,29 +45,20 @@ def _range_offsets(per_range: DataFrame, totals: Sequence[str]) -> DataFrame:
 
 
 def global_row_number(df: DataFrame, order_by: Sequence[Column], name: str = "row_number",
-                      num_partitions: int | None = None, materialize: bool = True) -> DataFrame:
+                      num_partitions: int | None = None) -> DataFrame:
     """Add the 1-based position of each row in the order ``order_by``.
 
     ``order_by`` must be a total order (end it with a unique key) so that the
     numbering is reproducible.  Rows are range-partitioned and sorted on the
     key; the position inside a range comes from the row's sequence number in
     its sorted partition, so no second shuffle is needed.
-
-    The input is checkpointed first (``materialize``).  Besides sparing the
-    sampling pass a recomputation, this pins the rows: a plan read in several
-    branches is evaluated per branch, and each evaluation samples its own
-    range boundaries, so positions are only consistent across branches when
-    the sorted input is a fixed table.  Pass ``False`` only for input that is
-    itself a checkpoint or stored table read once.
     """
     n = _num_ranges(df, num_partitions)
-    if materialize:
-        df = materialized(df)
     ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-    numbered = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(
+    numbered = materialized(ranged.withColumn(_PID, F.spark_partition_id()).withColumn(
         "_local",
         F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33) + F.lit(1),
-    )
+    ))
     per_range = numbered.groupBy(_PID).agg(F.count(F.lit(1)).alias("_rows"))
     offsets = _range_offsets(per_range, ["_rows"])
     return (
@@ -85,8 +74,7 @@ def running_total(df: DataFrame, order_by: Sequence[Column], weights: Sequence[s
     the order ``order_by`` (which should be unique per row, e.g. after
     aggregating to distinct keys)."""
     n = _num_ranges(df, num_partitions)
-    df = materialized(df)
-    ranged = df.repartitionByRange(n, *order_by).withColumn(_PID, F.spark_partition_id())
+    ranged = materialized(df.repartitionByRange(n, *order_by).withColumn(_PID, F.spark_partition_id()))
     within = Window.partitionBy(_PID).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", *[F.sum(w).over(within).alias(f"_{w}_local") for w in weights])
     per_range = ranged.groupBy(_PID).agg(*[F.sum(w).alias(f"_{w}_tot") for w in weights])
@@ -110,18 +98,6 @@ def tile_of_position(position: Column, total: Column, tiles: int) -> Column:
     )
 
 
-def exact_ntile(df: DataFrame, order_by: Sequence[Column], tiles: int, name: str,
-                num_partitions: int | None = None) -> DataFrame:
-    """``ntile(tiles) OVER (ORDER BY order_by)`` computed without one-task windows."""
-    numbered = global_row_number(df, order_by, "_pos", num_partitions)
-    total = df.agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        numbered.crossJoin(F.broadcast(total))
-        .withColumn(name, tile_of_position(F.col("_pos"), F.col("_n"), tiles))
-        .drop("_pos", "_n")
-    )
-
-
 def mid_ranks(values: DataFrame, value_col: str, count_col: str = "_c", name: str = "rank",
               num_partitions: int | None = None) -> DataFrame:
     """Ranks with ties averaged, from a table of distinct values and their counts.

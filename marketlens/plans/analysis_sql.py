@@ -1,13 +1,10 @@
 """Reference SQL (DuckDB dialect) for the analysis jobs.
 
-Built on the model definitions of ``models_sql``; used by the tests to check
-the Spark jobs row for row.  Statistics DuckDB cannot express (Student t
+The statements read views that hold the models: ``obt``, ``items``,
+``first_order``, ``first_categories``, ``metrics`` and ``rfm``.  Statistics DuckDB cannot express (Student t
 p-values, logistic fits) have no constant here and are tested numerically.
 """
 
-from .models_sql import USER_CTES
-
-_W = f"WITH {USER_CTES}"
 
 
 def _describe(source: str, columns: list[str]) -> str:
@@ -20,7 +17,7 @@ def _describe(source: str, columns: list[str]) -> str:
             f"quantile_cont({v}, 0.25) AS p25, quantile_cont({v}, 0.5) AS p50, "
             f"quantile_cont({v}, 0.75) AS p75, max({v}) AS max FROM {source}"
         )
-    return _W + "\n" + "\nUNION ALL\n".join(parts)
+    return "\nUNION ALL\n".join(parts)
 
 
 DESCRIBE_ORDER_METRICS_SQL = _describe("obt", [
@@ -35,8 +32,7 @@ DESCRIBE_USER_METRICS_SQL = _describe("rfm", [
     "r_score", "f_score", "m_score", "ltv90_score", "ltv365_score", "ltvlong_score",
 ])
 
-REVIEW_COVERAGE_SQL = f"""{_W}
-SELECT count(*) FILTER (WHERE has_review = 1) AS reviewed_orders,
+REVIEW_COVERAGE_SQL = f"""SELECT count(*) FILTER (WHERE has_review = 1) AS reviewed_orders,
        count(*) AS total_orders,
        CAST(count(*) FILTER (WHERE has_review = 1) AS DOUBLE) / nullif(count(*), 0) AS coverage
 FROM obt"""
@@ -45,12 +41,12 @@ _PAIRS = """pairs AS (
     SELECT greatest(delay_days, 0.0) AS x, CAST(review_score AS DOUBLE) AS y
     FROM obt WHERE has_review = 1 AND delay_days IS NOT NULL AND review_score IS NOT NULL)"""
 
-DELAY_REVIEW_PEARSON_SQL = f"""{_W}, {_PAIRS}
+DELAY_REVIEW_PEARSON_SQL = f"""WITH {_PAIRS}
 SELECT count(*) AS n_pairs,
        CASE WHEN count(*) >= 2 AND var_samp(x) > 0 AND var_samp(y) > 0 THEN corr(x, y) END AS pearson
 FROM pairs"""
 
-DELAY_REVIEW_SPEARMAN_SQL = f"""{_W}, {_PAIRS},
+DELAY_REVIEW_SPEARMAN_SQL = f"""WITH {_PAIRS},
 ranked AS (
     SELECT rank() OVER (ORDER BY x) + (count(*) OVER (PARTITION BY x) - 1) / 2.0 AS rx,
            rank() OVER (ORDER BY y) + (count(*) OVER (PARTITION BY y) - 1) / 2.0 AS ry
@@ -59,20 +55,17 @@ SELECT count(*) AS n_pairs,
        CASE WHEN count(*) >= 2 AND var_samp(rx) > 0 AND var_samp(ry) > 0 THEN corr(rx, ry) END AS spearman
 FROM ranked"""
 
-REVIEW_BY_DELIVERY_STATUS_SQL = f"""{_W}
-SELECT delivery_status, count(*) AS orders, avg(review_score) AS mean_score,
+REVIEW_BY_DELIVERY_STATUS_SQL = f"""SELECT delivery_status, count(*) AS orders, avg(review_score) AS mean_score,
        CAST(median(review_score) AS DOUBLE) AS median_score
 FROM obt WHERE has_review = 1 GROUP BY delivery_status"""
 
-BAD_REVIEW_DATASET_SQL = f"""{_W}
-SELECT order_id, delay_days, CAST(gmv AS DOUBLE) AS gmv, items_cnt, CAST(freight_value AS DOUBLE) AS freight_value,
+BAD_REVIEW_DATASET_SQL = f"""SELECT order_id, delay_days, CAST(gmv AS DOUBLE) AS gmv, items_cnt, CAST(freight_value AS DOUBLE) AS freight_value,
        payment_method, CASE WHEN review_score <= 2 THEN 1 ELSE 0 END AS bad_review
 FROM obt
 WHERE has_review = 1 AND delay_days IS NOT NULL AND gmv IS NOT NULL AND items_cnt IS NOT NULL
   AND freight_value IS NOT NULL AND payment_method IS NOT NULL"""
 
-REPURCHASE_RATE_SQL = f"""{_W}
-SELECT count(*) AS total_users,
+REPURCHASE_RATE_SQL = f"""SELECT count(*) AS total_users,
        count(*) FILTER (WHERE eligible_repurchase_90d = 1) AS eligible_users,
        count(*) FILTER (WHERE eligible_repurchase_90d = 1 AND repurchase_within_90d = 1) AS repurchased_users,
        CAST(count(*) FILTER (WHERE eligible_repurchase_90d = 1 AND repurchase_within_90d = 1) AS DOUBLE)
@@ -81,13 +74,11 @@ SELECT count(*) AS total_users,
          / nullif(count(*) FILTER (WHERE eligible_repurchase_90d = 1), 0) AS churn_rate
 FROM rfm"""
 
-LTV_COMPARISON_SQL = f"""{_W}
-SELECT count(*) AS users, avg(CAST(monetary_90d AS DOUBLE)) AS mean_ltv_90d,
+LTV_COMPARISON_SQL = f"""SELECT count(*) AS users, avg(CAST(monetary_90d AS DOUBLE)) AS mean_ltv_90d,
        avg(CAST(monetary_long AS DOUBLE)) AS mean_ltv_long
 FROM rfm"""
 
-TOP_STATES_SQL = f"""{_W},
-per AS (
+TOP_STATES_SQL = f"""WITH per AS (
     SELECT primary_state, count(*) AS eligible_users,
            count(*) FILTER (WHERE repurchase_within_90d = 1) AS repurchased_users
     FROM rfm WHERE eligible_repurchase_90d = 1 AND primary_state IS NOT NULL GROUP BY primary_state),
@@ -100,21 +91,21 @@ _POOL = """pool AS (
     FROM first_categories c JOIN rfm r ON c.user_id IS NOT DISTINCT FROM r.user_id
     WHERE r.eligible_repurchase_90d = 1)"""
 
-FIRST_ORDER_POOL_SQL = f"{_W}, {_POOL}\nSELECT * FROM pool"
+FIRST_ORDER_POOL_SQL = f"WITH {_POOL}\nSELECT * FROM pool"
 
 _TOP_CATS = """top_cats AS (
     SELECT category, repurchased_users,
            CAST(row_number() OVER (ORDER BY repurchased_users DESC, category) AS INTEGER) AS rank
     FROM (SELECT category, count(*) AS repurchased_users FROM pool WHERE repurchased = 1 GROUP BY category) t)"""
 
-REPURCHASER_TOP_CATEGORIES_SQL = f"{_W}, {_POOL}, {_TOP_CATS}\nSELECT * FROM top_cats WHERE rank <= 10"
+REPURCHASER_TOP_CATEGORIES_SQL = f"WITH {_POOL}, {_TOP_CATS}\nSELECT * FROM top_cats WHERE rank <= 10"
 
-HOOK_SAMPLE_CHECK_SQL = f"""{_W}, {_POOL}, {_TOP_CATS}
+HOOK_SAMPLE_CHECK_SQL = f"""WITH {_POOL}, {_TOP_CATS}
 SELECT coalesce(max(category), 'N/A') AS top_category, coalesce(max(repurchased_users), 0) AS top_users,
        coalesce(max(repurchased_users), 0) >= 30 AS sufficient
 FROM top_cats WHERE rank = 1"""
 
-HOOK_CATEGORY_SCREEN_SQL = f"""{_W}, {_POOL},
+HOOK_CATEGORY_SCREEN_SQL = f"""WITH {_POOL},
 per AS (
     SELECT category, count(*) AS acquisition_users,
            count(*) FILTER (WHERE repurchased = 1) AS repurchased_users_90d
@@ -130,8 +121,7 @@ baseline AS (
 SELECT category, acquisition_users, repurchased_users_90d, repurchase_rate_90d, baseline_rate, rank
 FROM ranked CROSS JOIN baseline WHERE rank <= 10"""
 
-ENTRY_CATEGORY_LTV_SQL = f"""{_W}
-SELECT c.category, count(*) AS users,
+ENTRY_CATEGORY_LTV_SQL = f"""SELECT c.category, count(*) AS users,
        avg(CAST(r.monetary_90d AS DOUBLE)) AS mean_ltv_90d,
        avg(CAST(r.monetary_365d AS DOUBLE)) AS mean_ltv_365d,
        avg(CAST(r.monetary_long AS DOUBLE)) AS mean_ltv_long,
@@ -167,7 +157,7 @@ segments AS (
                 ELSE 'Standard' END AS segment
     FROM kept k CROSS JOIN (SELECT median(CAST(price AS DOUBLE)) AS median_price FROM kept) m)"""
 
-_S = f"{_W}, {_SELLER_CTES}"
+_S = f"WITH {_SELLER_CTES}"
 
 SLA_BREACH_ITEMS_SQL = f"{_S}\nSELECT * FROM audit"
 SELLER_STATS_SQL = f"{_S}\nSELECT * FROM stats"
@@ -201,8 +191,7 @@ FROM (VALUES (0.05), (0.10), (0.15), (0.20), (0.25), (0.30)) r(recovery)
 CROSS JOIN (VALUES (0.10), (0.15), (0.20)) m(margin)
 CROSS JOIN risk"""
 
-MONTHLY_ORDER_KPIS_SQL = f"""{_W}
-SELECT purchase_month, count(*) AS orders, count(DISTINCT user_id) AS users,
+MONTHLY_ORDER_KPIS_SQL = f"""SELECT purchase_month, count(*) AS orders, count(DISTINCT user_id) AS users,
        CAST(sum(gmv) AS DECIMAL(38,2)) AS gmv,
        avg(CASE WHEN delivery_status <> 'OnTime' THEN 1.0 ELSE 0.0 END) AS late_share,
        avg(delay_days) AS mean_delay_days,
@@ -210,29 +199,25 @@ SELECT purchase_month, count(*) AS orders, count(DISTINCT user_id) AS users,
        avg(review_score) AS mean_review_score
 FROM obt GROUP BY purchase_month"""
 
-STATE_DELIVERY_KPIS_SQL = f"""{_W}
-SELECT customer_state, count(*) AS orders, avg(total_fulfill_days) AS mean_fulfill_days,
+STATE_DELIVERY_KPIS_SQL = f"""SELECT customer_state, count(*) AS orders, avg(total_fulfill_days) AS mean_fulfill_days,
        avg(delay_days) AS mean_delay_days,
        avg(CASE WHEN delivery_status = 'Late_Severe' THEN 1.0 ELSE 0.0 END) AS severe_late_share,
        avg(review_score) AS mean_review_score
 FROM obt GROUP BY customer_state"""
 
-CATEGORY_PERFORMANCE_SQL = f"""{_W}
-SELECT category, count(*) AS lines, count(DISTINCT order_id) AS orders,
+CATEGORY_PERFORMANCE_SQL = f"""SELECT category, count(*) AS lines, count(DISTINCT order_id) AS orders,
        CAST(sum(price) AS DECIMAL(28,2)) AS revenue, avg(is_late) AS late_share,
        avg(review_score) AS mean_review_score
 FROM items GROUP BY category"""
 
-SELLER_REVIEW_PROFILE_SQL = f"""{_W}
-SELECT seller_id, count(*) AS lines, count(DISTINCT order_id) AS orders,
+SELLER_REVIEW_PROFILE_SQL = f"""SELECT seller_id, count(*) AS lines, count(DISTINCT order_id) AS orders,
        CAST(sum(price) AS DECIMAL(28,2)) AS revenue, avg(is_late) AS late_share,
        avg(review_score) AS mean_review_score,
        avg(CASE WHEN review_score IS NULL THEN NULL WHEN review_score <= 2 THEN 1.0 ELSE 0.0 END)
          AS bad_review_share
 FROM items GROUP BY seller_id"""
 
-COHORT_REPURCHASE_BY_MONTH_SQL = f"""{_W}
-SELECT strftime(first_order_date, '%Y-%m') AS cohort, count(*) AS users,
+COHORT_REPURCHASE_BY_MONTH_SQL = f"""SELECT strftime(first_order_date, '%Y-%m') AS cohort, count(*) AS users,
        count(*) FILTER (WHERE eligible_repurchase_90d = 1) AS eligible_users,
        count(*) FILTER (WHERE eligible_repurchase_90d = 1 AND repurchase_within_90d = 1) AS repurchased_users,
        CAST(count(*) FILTER (WHERE eligible_repurchase_90d = 1 AND repurchase_within_90d = 1) AS DOUBLE)
@@ -240,13 +225,11 @@ SELECT strftime(first_order_date, '%Y-%m') AS cohort, count(*) AS users,
        avg(CAST(monetary_90d AS DOUBLE)) AS mean_ltv_90d
 FROM rfm GROUP BY 1"""
 
-RFM_SEGMENT_MATRIX_SQL = f"""{_W}
-SELECT r_score, f_score, count(*) AS users, CAST(sum(monetary) AS DECIMAL(38,2)) AS total_monetary,
+RFM_SEGMENT_MATRIX_SQL = f"""SELECT r_score, f_score, count(*) AS users, CAST(sum(monetary) AS DECIMAL(38,2)) AS total_monetary,
        avg(CAST(monetary AS DOUBLE)) AS mean_monetary
 FROM rfm GROUP BY r_score, f_score"""
 
-PAYMENT_METHOD_MIX_SQL = f"""{_W}
-SELECT payment_method, count(*) AS orders, CAST(sum(gmv) AS DECIMAL(38,2)) AS gmv,
+PAYMENT_METHOD_MIX_SQL = f"""SELECT payment_method, count(*) AS orders, CAST(sum(gmv) AS DECIMAL(38,2)) AS gmv,
        CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM obt) AS order_share,
        avg(CASE WHEN has_review = 1 THEN (CASE WHEN review_score <= 2 THEN 1.0 ELSE 0.0 END) END)
          AS bad_review_share
@@ -266,8 +249,7 @@ REVIEW_ROLLUP_WITH_COUNTS_SQL = """
 SELECT order_id, min(CAST(review_score AS INTEGER)) AS review_score, count(*) AS reviews
 FROM order_reviews GROUP BY order_id"""
 
-ROUTE_DELIVERY_KPIS_SQL = f"""{_W}
-SELECT s.seller_state, o.customer_state, count(*) AS lines, count(DISTINCT l.order_id) AS orders,
+ROUTE_DELIVERY_KPIS_SQL = f"""SELECT s.seller_state, o.customer_state, count(*) AS lines, count(DISTINCT l.order_id) AS orders,
        avg(o.delay_days) AS mean_delay_days,
        avg(CASE WHEN o.delivery_status = 'Late_Severe' THEN 1.0 ELSE 0.0 END) AS severe_late_share,
        avg(CASE WHEN o.carrier_ts > CAST(l.shipping_limit_date AS TIMESTAMP) THEN 1.0 ELSE 0.0 END)
@@ -276,8 +258,7 @@ FROM order_lines l JOIN obt o ON l.order_id = o.order_id
 LEFT JOIN sellers s ON l.seller_id = s.seller_id
 GROUP BY s.seller_state, o.customer_state"""
 
-REVIEW_LAG_PROFILE_SQL = f"""{_W},
-lags AS (
+REVIEW_LAG_PROFILE_SQL = f"""WITH lags AS (
     SELECT o.delivery_status,
            CAST(date_diff('microsecond', o.delivered_ts, CAST(r.review_creation_date AS TIMESTAMP)) AS DOUBLE)
              / 86400000000.0 AS lag_days
@@ -295,16 +276,14 @@ JOIN (SELECT DISTINCT order_id, purchase_month FROM obt) m ON a.order_id = m.ord
 LEFT JOIN segments g ON a.seller_id = g.seller_id
 GROUP BY 1, 2"""
 
-MATERIALIZE_MODELS_SQL = f"""{_W}
-SELECT 'orders_obt' AS model, count(*) AS rows FROM obt
+MATERIALIZE_MODELS_SQL = f"""SELECT 'orders_obt' AS model, count(*) AS rows FROM obt
 UNION ALL SELECT 'items_atomic', count(*) FROM items
 UNION ALL SELECT 'user_first_order', count(*) FROM first_order
 UNION ALL SELECT 'user_first_order_categories', count(*) FROM first_categories
 UNION ALL SELECT 'user_metrics', count(*) FROM metrics
 UNION ALL SELECT 'user_rfm', count(*) FROM rfm"""
 
-BAD_REVIEW_DESIGN_MATRIX_SQL = f"""{_W},
-ds AS (
+BAD_REVIEW_DESIGN_MATRIX_SQL = f"""WITH ds AS (
     SELECT order_id, delay_days, CAST(gmv AS DOUBLE) AS gmv, items_cnt, CAST(freight_value AS DOUBLE) AS freight_value,
            payment_method, CASE WHEN review_score <= 2 THEN 1 ELSE 0 END AS bad_review
     FROM obt

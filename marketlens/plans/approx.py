@@ -1,8 +1,8 @@
 """Approximate dashboard aggregates: sketches with bounded memory per group.
 
 ``percentile_approx`` keeps a Greenwald-Khanna summary whose size depends on
-the accuracy, not on the rows; ``approx_count_distinct`` keeps a
-HyperLogLog++ register array.  Both merge map-side, so a category or status
+the accuracy, not on the rows; ``theta_sketch_agg`` keeps a
+bounded set of hashes.  Both merge map-side, so a category or status
 holding most rows costs the same as any other.
 """
 
@@ -15,10 +15,8 @@ from .catalog import models_for
 
 # Rank error 1/ACCURACY: 1e-4 of the rows, well inside a 1% budget.
 ACCURACY = 10000
-# Relative standard deviation of the distinct-count sketch (5% at ~5 sigma).
-DISTINCT_RSD = 0.01
-# Groups whose estimate is below this are recounted exactly.
-EXACT_BELOW = 1000
+# Entries of the distinct-count sketch as a power of two: errors beyond 5% are about six deviations away.
+LOG_ENTRIES = 14
 
 
 def approx_delay_quantiles(obt: DataFrame, accuracy: int = ACCURACY) -> DataFrame:
@@ -44,25 +42,19 @@ def approx_category_price_quantiles(items: DataFrame, accuracy: int = ACCURACY)
     return per.select("category", "lines", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-def approx_category_buyers(items: DataFrame, obt: DataFrame, rsd: float = DISTINCT_RSD,
-                           exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_category_buyers(items: DataFrame, obt: DataFrame, log_entries: int = LOG_ENTRIES) -> DataFrame:
     """Lines (exact) and distinct buyers (sketch) per category of delivered lines.
 
-    Categories whose estimate is small are recounted exactly over just their
-    (category, buyer) pairs, so small counts are exact while the large ones
-    stay one sketch each.
+    A theta sketch keeps the smallest hashes of its values, so a category with fewer
+    buyers than entries is counted exactly by the same sketch.
     """
     buyers = obt.select("order_id", "user_id").distinct()
     rows = _line_categories(items).select("order_id", "category").join(buyers, "order_id", "inner")
     lines = _line_categories(items).groupBy("category").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
-    sketch = rows.groupBy("category").agg(F.approx_count_distinct("user_id", rsd).alias("_est"))
-    small = sketch.filter(F.col("_est") < F.lit(exact_below)).select("category")
-    exact = rows.join(small, "category", "left_semi").groupBy("category").agg(
-        F.count_distinct("user_id").alias("_exact"))
-    return lines.join(sketch, "category", "left").join(exact, "category", "left").select(
-        "category", "lines",
-        F.coalesce(F.col("_exact"), F.col("_est"), F.lit(0)).cast("bigint").alias("approx_buyers"),
-    )
+    sketch = rows.where("user_id is not null").groupBy("category").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("user_id", log_entries)).alias("_est"))
+    return lines.join(sketch, "category", "left").select(
+        "category", "lines", F.coalesce(F.col("_est"), F.lit(0)).cast("bigint").alias("approx_buyers"))
 
 
 def run_approx_delay_quantiles(spark, data_dir: str) -> DataFrame:

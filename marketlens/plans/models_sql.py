@@ -1,172 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the order and buyer models.
-
-Each constant states, over views named after the raw tables, what the matching
-Spark job returns.  The tests run both and compare them; the SQL is a
-specification, never executed by the jobs themselves.
-"""
-
-# Common table expressions that define the order wide table as ``obt``.
-ORDERS_OBT_CTES = """
-obt_items AS (
-    SELECT order_id,
-           count(*) AS items_cnt,
-           count(DISTINCT seller_id) AS sellers_cnt,
-           sum(CAST(price AS DECIMAL(18,2))) AS items_value,
-           sum(CAST(freight_value AS DECIMAL(18,2))) AS freight_value
-    FROM order_lines GROUP BY order_id
-),
-obt_pays AS (
-    SELECT order_id,
-           sum(CAST(payment_value AS DECIMAL(18,2))) AS gmv,
-           string_agg(DISTINCT payment_type, '+' ORDER BY payment_type) AS payment_method,
-           max(CASE WHEN payment_type = 'voucher' THEN 1 ELSE 0 END) AS is_voucher_user
-    FROM order_payments GROUP BY order_id
-),
-obt_revs AS (
-    SELECT order_id, min(CAST(review_score AS INTEGER)) AS review_score
-    FROM order_reviews GROUP BY order_id
-),
-obt_base AS (
-    SELECT o.order_id,
-           c.customer_unique_id AS user_id,
-           c.customer_state,
-           CAST(o.order_purchase_timestamp AS TIMESTAMP) AS purchase_ts,
-           CAST(o.order_approved_at AS TIMESTAMP) AS approved_ts,
-           CAST(o.order_delivered_carrier_date AS TIMESTAMP) AS carrier_ts,
-           CAST(o.order_delivered_customer_date AS TIMESTAMP) AS delivered_ts,
-           CAST(o.order_estimated_delivery_date AS TIMESTAMP) AS estimated_ts
-    FROM shop_orders o
-    LEFT JOIN shop_customers c ON o.customer_id = c.customer_id
-    WHERE o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL
-),
-obt AS (
-    SELECT b.user_id, b.order_id, b.customer_state,
-           b.purchase_ts, b.approved_ts, b.carrier_ts, b.delivered_ts, b.estimated_ts,
-           CAST(date_diff('microsecond', b.purchase_ts, b.approved_ts) AS DOUBLE) / 3600000000.0 AS approve_hours,
-           CAST(date_diff('microsecond', b.approved_ts, b.carrier_ts) AS DOUBLE) / 86400000000.0 AS handling_days,
-           CAST(date_diff('microsecond', b.carrier_ts, b.delivered_ts) AS DOUBLE) / 86400000000.0 AS shipping_days,
-           CAST(date_diff('microsecond', b.purchase_ts, b.delivered_ts) AS DOUBLE) / 86400000000.0 AS total_fulfill_days,
-           CAST(date_diff('microsecond', b.estimated_ts, b.delivered_ts) AS DOUBLE) / 86400000000.0 AS delay_days,
-           CASE WHEN b.delivered_ts <= b.estimated_ts THEN 'OnTime'
-                WHEN date_diff('microsecond', b.estimated_ts, b.delivered_ts) <= 259200000000 THEN 'Late_Small'
-                ELSE 'Late_Severe' END AS delivery_status,
-           CAST(coalesce(i.items_cnt, 0) AS BIGINT) AS items_cnt,
-           CAST(coalesce(i.sellers_cnt, 0) AS BIGINT) AS sellers_cnt,
-           coalesce(i.items_value, 0) AS items_value,
-           coalesce(i.freight_value, 0) AS freight_value,
-           CAST(coalesce(p.is_voucher_user, 0) AS INTEGER) AS is_voucher_user,
-           coalesce(p.gmv, 0) AS gmv,
-           CASE WHEN p.gmv > 0 THEN CAST(i.freight_value AS DOUBLE) / CAST(p.gmv AS DOUBLE) ELSE 0.0 END AS freight_ratio,
-           CAST(p.gmv AS DOUBLE) / CAST(nullif(i.items_cnt, 0) AS DOUBLE) AS avg_item_price,
-           coalesce(p.payment_method, 'unknown') AS payment_method,
-           r.review_score,
-           CASE WHEN r.review_score IS NULL THEN 0 ELSE 1 END AS has_review,
-           strftime(b.purchase_ts, '%Y-%m') AS purchase_month,
-           CAST(isodow(b.purchase_ts) AS INTEGER) AS purchase_dow
-    FROM obt_base b
-    LEFT JOIN obt_items i ON b.order_id = i.order_id
-    LEFT JOIN obt_pays p ON b.order_id = p.order_id
-    LEFT JOIN obt_revs r ON b.order_id = r.order_id
-)"""
-
-ORDERS_OBT_SQL = f"WITH {ORDERS_OBT_CTES}\nSELECT * FROM obt"
-
-# Line table, first orders and first-order categories, on top of ``obt``.
-ITEMS_CTES = ORDERS_OBT_CTES + """,
-items AS (
-    SELECT l.order_id,
-           CAST(l.order_item_id AS INTEGER) AS order_item_id,
-           l.product_id, l.seller_id,
-           CAST(l.price AS DECIMAL(18,2)) AS price,
-           t.product_category_name_english AS category,
-           o.review_score, o.has_review, o.delay_days,
-           CASE WHEN o.delay_days > 0 THEN 1 ELSE 0 END AS is_late
-    FROM order_lines l
-    JOIN obt o ON l.order_id = o.order_id
-    LEFT JOIN products p ON l.product_id = p.product_id
-    LEFT JOIN category_names t ON p.product_category_name = t.product_category_name
-),
-first_order AS (
-    SELECT user_id, order_id AS first_order_id, purchase_ts AS first_purchase_ts
-    FROM (SELECT user_id, order_id, purchase_ts,
-                 row_number() OVER (PARTITION BY user_id ORDER BY purchase_ts, order_id) AS rn
-          FROM obt) ranked
-    WHERE rn = 1
-),
-first_categories AS (
-    SELECT DISTINCT f.user_id, coalesce(i.category, 'unknown') AS category
-    FROM first_order f JOIN items i ON f.first_order_id = i.order_id
-)"""
-
-ITEMS_ATOMIC_SQL = f"WITH {ITEMS_CTES}\nSELECT * FROM items"
-USER_FIRST_ORDER_SQL = f"WITH {ITEMS_CTES}\nSELECT * FROM first_order"
-FIRST_ORDER_CATEGORIES_SQL = f"WITH {ITEMS_CTES}\nSELECT * FROM first_categories"
-
-# Buyer metrics and the recency-frequency-monetary table.
-USER_CTES = ITEMS_CTES + """,
-dataset_end AS (SELECT max(CAST(purchase_ts AS DATE)) AS end_date FROM obt),
-user_orders AS (
-    SELECT user_id,
-           min(CAST(purchase_ts AS DATE)) AS first_order_date,
-           max(CAST(purchase_ts AS DATE)) AS last_order_date,
-           count(*) AS frequency,
-           sum(gmv) AS monetary,
-           avg(delay_days) AS avg_delay_days,
-           avg(CASE WHEN delivery_status = 'Late_Severe' THEN 1 ELSE 0 END) AS severe_late_rate
-    FROM obt GROUP BY user_id
-),
-user_state AS (
-    SELECT user_id, customer_state AS primary_state
-    FROM (SELECT user_id, customer_state,
-                 row_number() OVER (PARTITION BY user_id
-                                    ORDER BY purchase_ts DESC, order_id DESC, customer_state DESC) AS rn
-          FROM obt WHERE customer_state IS NOT NULL AND user_id IS NOT NULL) s
-    WHERE rn = 1
-),
-user_windows AS (
-    SELECT a.user_id,
-           max(CASE WHEN CAST(a.purchase_ts AS DATE) > u.first_order_date
-                     AND CAST(a.purchase_ts AS DATE) <= u.first_order_date + 90 THEN 1 ELSE 0 END) AS rep,
-           sum(CASE WHEN CAST(a.purchase_ts AS DATE) <= u.first_order_date + 90 THEN a.gmv ELSE 0 END) AS m90,
-           sum(CASE WHEN CAST(a.purchase_ts AS DATE) <= u.first_order_date + 365 THEN a.gmv ELSE 0 END) AS m365
-    FROM obt a JOIN user_orders u ON a.user_id = u.user_id
-    GROUP BY a.user_id
-),
-metrics AS (
-    SELECT u.user_id, u.first_order_date, u.last_order_date,
-           CAST(u.frequency AS BIGINT) AS frequency,
-           CAST(u.monetary AS DECIMAL(38,2)) AS monetary,
-           u.avg_delay_days,
-           CAST(u.severe_late_rate AS DOUBLE) AS severe_late_rate,
-           s.primary_state,
-           CASE WHEN d.end_date >= u.first_order_date + 90 THEN 1 ELSE 0 END AS eligible_repurchase_90d,
-           CASE WHEN d.end_date >= u.first_order_date + 90 THEN coalesce(w.rep, 0) END AS repurchase_within_90d,
-           CAST(coalesce(w.m90, 0) AS DECIMAL(38,2)) AS monetary_90d,
-           CAST(coalesce(w.m365, 0) AS DECIMAL(38,2)) AS monetary_365d,
-           CAST(coalesce(u.monetary, 0) AS DECIMAL(38,2)) AS monetary_long
-    FROM user_orders u
-    CROSS JOIN dataset_end d
-    LEFT JOIN user_state s ON u.user_id = s.user_id
-    LEFT JOIN user_windows w ON u.user_id = w.user_id
-),
-rfm_base AS (
-    SELECT *, CAST(max(last_order_date) OVER () - last_order_date + 1 AS INTEGER) AS recency_days
-    FROM metrics
-),
-rfm AS (
-    SELECT *,
-           CASE WHEN recency_days <= 30 THEN 5 WHEN recency_days <= 90 THEN 4
-                WHEN recency_days <= 180 THEN 3 WHEN recency_days <= 365 THEN 2 ELSE 1 END AS r_score,
-           CAST(greatest(1, least(5, frequency)) AS INTEGER) AS f_score,
-           ntile(5) OVER (ORDER BY monetary, user_id NULLS LAST) AS m_score,
-           ntile(5) OVER (ORDER BY monetary_90d, user_id NULLS LAST) AS ltv90_score,
-           ntile(5) OVER (ORDER BY monetary_365d, user_id NULLS LAST) AS ltv365_score,
-           ntile(5) OVER (ORDER BY monetary_long, user_id NULLS LAST) AS ltvlong_score
-    FROM rfm_base
-)"""
-
-USER_METRICS_SQL = f"WITH {USER_CTES}\nSELECT * FROM metrics"
-USER_RFM_SQL = f"WITH {USER_CTES}\nSELECT * FROM rfm"
+"""Reference SQL (DuckDB dialect) for the per-order rollups of the raw tables."""
 
 ORDER_ITEM_ROLLUP_SQL = """
 SELECT order_id, count(*) AS items_cnt, count(DISTINCT seller_id) AS sellers_cnt,

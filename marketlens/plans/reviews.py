@@ -145,12 +145,13 @@ def bad_review_dataset(obt: DataFrame, max_bad: int = BAD_REVIEW_MAX_SCORE) -> D
 
 def standardize(df: DataFrame, cols) -> DataFrame:
     """Replace each column by its z-score, (value - mean) / sample std over all
-    rows.  The means and deviations are one aggregate row, broadcast."""
+    rows.  A column without spread becomes 0.  The means and deviations are one
+    aggregate row, broadcast."""
     cols = list(cols)
     moments = df.agg(*[
         e for c in cols for e in (F.avg(c).alias(f"_{c}_mean"), F.stddev_samp(c).alias(f"_{c}_std"))
     ])
-    z = {c: ((F.col(c) - F.col(f"_{c}_mean")) / F.col(f"_{c}_std")).cast("double") for c in cols}
+    z = {c: F.when(F.col(c).isNotNull(), F.coalesce(F.try_divide(F.col(c) - F.col(f"_{c}_mean"), F.col(f"_{c}_std")), F.lit(0.0))) for c in cols}
     return df.crossJoin(F.broadcast(moments)).withColumns(z).drop(
         *[f"_{c}_{k}" for c in cols for k in ("mean", "std")])
 
@@ -163,11 +164,14 @@ def category_levels(df: DataFrame, col: str) -> list[str]:
 
 def one_hot(df: DataFrame, col: str, levels: list[str] | None = None, prefix: str | None = None):
     """0/1 indicator columns for every level except the smallest (the
-    baseline); spaces and hyphens in level names become underscores.
-    Returns the frame and the new column names."""
+    baseline); spaces and hyphens in level names become underscores. A name that
+    an earlier level has already gets the level's number as well. Returns the frame and the new column names."""
     levels = category_levels(df, col) if levels is None else levels
     prefix = prefix or f"{col}_"
-    names = [prefix + level.replace(" ", "_").replace("-", "_") for level in levels[1:]]
+    names: list[str] = []
+    for i, level in enumerate(levels[1:], 2):
+        name = prefix + level.replace(" ", "_").replace("-", "_")
+        names.append(f"{name}_{i}" if name in names else name)
     cols = {n: F.when(F.col(col) == F.lit(level), 1.0).otherwise(0.0) for n, level in zip(names, levels[1:])}
     return df.withColumns(cols), names
 

@@ -148,7 +148,7 @@ def recency_frequency_scores(metrics: DataFrame) -> DataFrame:
 
 
 def value_quintiles(df: DataFrame, value_cols: dict[str, str], tiles: int = 5,
-                    num_partitions: int | None = None, materialize: bool = True) -> DataFrame:
+                    num_partitions: int | None = None) -> DataFrame:
     """Equal-count tiles of each value column (ascending, ties by user_id with
     the NULL user last), as NTILE would assign them.
 
@@ -167,7 +167,7 @@ def value_quintiles(df: DataFrame, value_cols: dict[str, str], tiles: int = 5,
         ])).alias("_kv"),
     ).select("user_id", "_kv._m", "_kv._v")
     order = [F.col("_m").asc(), F.col("_v").asc_nulls_first(), F.col("user_id").asc_nulls_last()]
-    numbered = global_row_number(stacked, order, "_pos", num_partitions, materialize)
+    numbered = global_row_number(stacked, order, "_pos", num_partitions)
     total = df.agg(F.count(F.lit(1)).alias("_n"))
     tiled = numbered.crossJoin(F.broadcast(total)).withColumn(
         "_tile", tile_of_position(F.col("_pos") - F.col("_m") * F.col("_n"), F.col("_n"), tiles))
@@ -195,8 +195,7 @@ def user_rfm(metrics: DataFrame, num_partitions: int | None = None, checkpoint_i
             "monetary": "m_score",
             "monetary_90d": "ltv90_score",
             "monetary_365d": "ltv365_score",
-            "monetary_long": "ltvlong_score",
         },
         num_partitions=num_partitions,
-    )
+    ).withColumn("ltvlong_score", F.col("m_score"))  # lifetime value is all spend
     return scored.select(*METRICS_COLUMNS, *RFM_SCORE_COLUMNS)

@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 from marketlens.session import RECOMMENDED_CONF
 from marketlens.sources.raw import RAW_TABLES
 
+from model_rows import add_models
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -53,6 +55,7 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     for name in RAW_TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    add_models(con, folder)
     return con
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -145,3 +146,33 @@ def test_global_row_number_and_running_total(spark):
         running += weights[k]
         expected[k] = running
     assert all(r["w_cum"] == expected[r["k"]] for r in cum)
+
+
+def test_positions_and_totals_hold_when_branches_need_other_columns(spark):
+    rows = spark.range(0, 300_000, 1, 6).select(((F.col("id") * 7919) % 300_007).alias("k"), (F.col("id") % 5).alias("w"), F.sha2(F.col("id").cast("string"), 256).alias("payload"))
+    numbered = global_row_number(rows, [F.col("k").asc()], "rn", num_partitions=9)
+    assert numbered.agg(F.count_distinct("rn"), F.min("rn"), F.max("rn")).first()[:] == (300_000, 1, 300_000)
+    assert numbered.agg(F.count_distinct("payload")).first()[0] == 300_000
+
+
+def test_auc_of_many_distinct_scores_is_exact_and_repeatable(spark):
+    rng = np.random.default_rng(3)
+    n = 120_000
+    label, score = rng.integers(0, 2, n), rng.permutation(n) / n
+    score[label == 1] = np.sqrt(score[label == 1])
+    place = np.empty(n)
+    _, inverse, counts = np.unique(score, return_inverse=True, return_counts=True)
+    place = (np.cumsum(counts) - (counts - 1) / 2)[inverse]
+    positives = label.sum()
+    expected = (place[label == 1].sum() - positives * (positives + 1) / 2) / (positives * (n - positives))
+    scored = spark.createDataFrame(pd.DataFrame({"probability": score, "bad_review": label})).repartition(7)
+    found = [rev.bad_review_roc_auc(scored).first()["auc"] for _ in range(2)]
+    assert found == pytest.approx([expected] * 2, rel=1e-9)
+
+
+def test_constant_feature_and_clashing_level_names(spark):
+    rows = spark.createDataFrame([(1.0, "card"), (1.0, "gift card"), (1.0, "gift-card")], "x double, kind string")
+    assert [r["x"] for r in rev.standardize(rows, ["x"]).collect()] == [0.0] * 3
+    marked, names = rev.one_hot(rows, "kind")
+    assert len(set(names)) == 2
+    assert sorted(tuple(r[n] for n in names) for r in marked.collect()) == [(0.0, 0.0), (0.0, 1.0), (1.0, 0.0)]

@@ -11,21 +11,20 @@ from marketlens.plans import models_sql as M
 from marketlens.plans import quality_sql as Q
 
 from compare import assert_same
+from model_rows import first_order_report, model_rows
 
 CASES = {
-    "orders_obt": (catalog.run_build_orders_obt, M.ORDERS_OBT_SQL),
-    "items_atomic": (catalog.run_build_items_atomic, M.ITEMS_ATOMIC_SQL),
-    "user_first_order": (catalog.run_build_user_first_order, M.USER_FIRST_ORDER_SQL),
-    "first_order_categories": (catalog.run_build_first_order_categories, M.FIRST_ORDER_CATEGORIES_SQL),
-    "user_metrics": (catalog.run_build_user_metrics, M.USER_METRICS_SQL),
-    "user_rfm": (catalog.run_build_user_rfm, M.USER_RFM_SQL),
+    "orders_obt": (catalog.run_build_orders_obt, "SELECT * FROM obt"),
+    "items_atomic": (catalog.run_build_items_atomic, "SELECT * FROM items"),
+    "user_first_order": (catalog.run_build_user_first_order, "SELECT * FROM first_order"),
+    "first_order_categories": (catalog.run_build_first_order_categories, "SELECT * FROM first_categories"),
+    "user_metrics": (catalog.run_build_user_metrics, "SELECT * FROM metrics"),
+    "user_rfm": (catalog.run_build_user_rfm, "SELECT * FROM rfm"),
     "order_item_rollup": (catalog.run_order_item_rollup, M.ORDER_ITEM_ROLLUP_SQL),
     "order_payment_rollup": (catalog.run_order_payment_rollup, M.ORDER_PAYMENT_ROLLUP_SQL),
     "order_review_rollup": (catalog.run_order_review_rollup, M.ORDER_REVIEW_ROLLUP_SQL),
     "dq_obt_report": (quality.run_dq_obt_report, Q.DQ_OBT_REPORT_SQL),
-    "dq_first_order_report": (quality.run_dq_first_order_report, Q.DQ_FIRST_ORDER_REPORT_SQL),
     "dq_user_metrics_rows": (quality.run_dq_user_metrics_rows, Q.DQ_USER_METRICS_ROWS_SQL),
-    "dq_gate": (quality.run_dq_gate, Q.DQ_GATE_SQL),
     "raw_table_profile": (quality.run_raw_table_profile, Q.RAW_TABLE_PROFILE_SQL),
     "order_status_funnel": (quality.run_order_status_funnel, Q.ORDER_STATUS_FUNNEL_SQL),
     "describe_order_metrics": (reviews.run_describe_order_metrics, A.DESCRIBE_ORDER_METRICS_SQL),
@@ -72,7 +71,7 @@ def test_matches_reference_sql(spark, sf_dir, duck, name):
 
 
 ODD_CASES = ["orders_obt", "items_atomic", "user_first_order", "first_order_categories", "user_rfm",
-             "dq_obt_report", "dq_first_order_report", "raw_table_profile", "seller_segments",
+             "dq_obt_report", "raw_table_profile", "seller_segments",
              "describe_order_metrics", "delay_review_spearman", "entry_category_ltv", "review_lag_profile",
              "route_delivery_kpis"]
 
@@ -83,10 +82,23 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
     assert_same(job(spark, odd_dir), duck_odd, sql)
 
 
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_first_order_report_and_gate(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    first = quality.run_dq_first_order_report(spark, folder).first().asDict()
+    assert first == first_order_report(model_rows(folder))
+    counts = first | quality.run_dq_obt_report(spark, folder).first().asDict()
+    expected = {"obt_rows": "raw_rows", "obt_gmv": "raw_gmv", "first_order_rows": "obt_users", "first_order_users": "obt_users"}
+    gate = {r["check"]: r for r in quality.run_dq_gate(spark, folder).collect()}
+    assert set(gate) == set(counts) - {"raw_rows", "raw_gmv", "obt_users"}
+    for name, row in gate.items():
+        wanted = counts[expected[name]] if name in expected else 0
+        assert (row["observed"], row["expected"], row["passed"]) == (counts[name], wanted, counts[name] == wanted)
+
+
 def test_approx_delay_quantiles_within_rank_error(spark, sf_dir, duck):
     got = {r["delivery_status"]: r for r in approx.run_approx_delay_quantiles(spark, sf_dir).collect()}
-    values = duck.execute(f"{M.ORDERS_OBT_SQL.replace('SELECT * FROM obt', '')} "
-                          "SELECT delivery_status, delay_days FROM obt WHERE delay_days IS NOT NULL").fetchall()
+    values = duck.execute("SELECT delivery_status, delay_days FROM obt WHERE delay_days IS NOT NULL").fetchall()
     by_status: dict = {}
     for status, v in values:
         by_status.setdefault(status, []).append(v)
@@ -107,8 +119,7 @@ def test_approx_delay_quantiles_within_rank_error(spark, sf_dir, duck):
 
 def test_approx_category_buyers_close_and_exact_when_small(spark, sf_dir, duck):
     got = {r["category"]: r for r in approx.run_approx_category_buyers(spark, sf_dir).collect()}
-    exact = duck.execute(f"{M.ITEMS_ATOMIC_SQL.replace('SELECT * FROM items', '')} "
-                         ", lines AS (SELECT coalesce(category, 'unknown') AS category, order_id FROM items) "
+    exact = duck.execute("WITH lines AS (SELECT coalesce(category, 'unknown') AS category, order_id FROM items) "
                          "SELECT l.category, count(*), count(DISTINCT o.user_id) "
                          "FROM lines l JOIN (SELECT DISTINCT order_id, user_id FROM obt) o "
                          "ON l.order_id = o.order_id GROUP BY l.category").fetchall()
@@ -123,8 +134,7 @@ def test_approx_category_buyers_close_and_exact_when_small(spark, sf_dir, duck):
 
 def test_approx_category_price_quantiles_within_rank_error(spark, sf_dir, duck):
     got = approx.run_approx_category_price_quantiles(spark, sf_dir).collect()
-    rows = duck.execute(f"{M.ITEMS_ATOMIC_SQL.replace('SELECT * FROM items', '')} "
-                        "SELECT coalesce(category, 'unknown'), CAST(price AS DOUBLE) FROM items").fetchall()
+    rows = duck.execute("SELECT coalesce(category, 'unknown'), CAST(price AS DOUBLE) FROM items").fetchall()
     by_cat: dict = {}
     for c, p in rows:
         by_cat.setdefault(c, []).append(p)

@@ -213,13 +213,10 @@ def test_catalog_tables_reject_injected_names_and_honour_modes(spark):
         read_catalog_table(spark, "rawdb", "empty_sellers", require_rows=True)
 
 
-def test_stored_models_match_reference_sql(spark, sf_dir, duck, workdir):
-    from marketlens.plans import models_sql as M
+def test_stored_models_hold_the_expected_rows(spark, sf_dir, duck, workdir):
     from compare import assert_same
     store = ModelStore(spark, os.path.join(workdir, "models"))
     store.materialize(RawTables(spark, sf_dir))
-    for model, sql in (("orders_obt", M.ORDERS_OBT_SQL), ("items_atomic", M.ITEMS_ATOMIC_SQL),
-                       ("user_first_order", M.USER_FIRST_ORDER_SQL),
-                       ("user_first_order_categories", M.FIRST_ORDER_CATEGORIES_SQL),
-                       ("user_metrics", M.USER_METRICS_SQL), ("user_rfm", M.USER_RFM_SQL)):
-        assert_same(store.read(model), duck, sql)
+    for model, view in (("orders_obt", "obt"), ("items_atomic", "items"), ("user_first_order", "first_order"),
+                        ("user_first_order_categories", "first_categories"), ("user_metrics", "metrics"), ("user_rfm", "rfm")):
+        assert_same(store.read(model), duck, f"SELECT * FROM {view}")
