@@ -108,16 +108,17 @@ def _word_labels(found: np.ndarray, counts: np.ndarray, toxic: np.ndarray, bucke
     return marked[found].any(axis=1) & toxic[owner]
 
 
-def fit(labelled: DataFrame, sample: int = 3000, buckets: int = 1 << 18, rounds: int = 30, seed: int = 11) -> Field:
-    """Learn from rows (doc_id, text, toxic), at most about `sample` of either label: those with the smallest hashed id.
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 2500, buckets: int = 1 << 18, rounds: int = 30, seed: int = 11) -> Field:
+    """Learn from the texts of `docs` (doc_id, text) whose `labels` (doc_id, toxic) are 0 or 1.
 
-    Rows without a label are passed over. If one label is missing, every document scores below one half.
+    At most about `sample` documents of either label are used, those with the smallest hashed id.
+    They are chosen among the labels, so no text is moved. If one label is missing, every document
+    scores below one half.
     """
-    labelled = labelled.where("toxic in (0, 1)")
     rank = F.expr("row_number() over (partition by toxic, part order by pick, doc_id)")
-    some = (labelled.select("doc_id", "toxic", F.xxhash64(F.lit(seed), "doc_id").alias("pick"))
+    some = (labels.where("toxic in (0, 1)").select("doc_id", "toxic", F.xxhash64(F.lit(seed), "doc_id").alias("pick"))
             .withColumn("part", F.pmod("pick", F.lit(64))).withColumn("rank", rank).where(f"rank <= {-(-sample // 64)}"))
-    return _fit_rows(labelled.drop("toxic").join(F.broadcast(some.select("doc_id", "toxic")), "doc_id"), buckets, rounds)
+    return _fit_rows(docs.select("doc_id", "text").join(F.broadcast(some.select("doc_id", "toxic")), "doc_id"), buckets, rounds)
 
 
 def _fit_rows(rows: DataFrame, buckets: int, rounds: int) -> Field:
@@ -215,13 +216,9 @@ def held_out(remainder: int = 0, parts: int = 5) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == remainder
 
 
-def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return table(spark, folder, "documents").select("doc_id", "text").join(table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
-
-
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from four fifths of the labelled ones."""
-    field = fit(labelled_documents(spark, folder).where(~held_out()))
-    found = detect(table(spark, folder, "documents").select("doc_id", "text"), field)
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = detect(docs, fit(docs, table(spark, folder, "labels").where(~held_out())))
     return found.select("doc_id", held_out().alias("held_out"), F.col("toxicity").alias("score"),
                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), F.size("toxic_at").alias("toxic_words"))

@@ -186,7 +186,8 @@ def test_toxic_words_are_found_in_held_out_texts(spark):
     # Made-up texts: toxic ones hold one of two marked words.
     rng = np.random.default_rng(5)
     rows = [(i, " ".join(rng.choice([f"w{k}" for k in range(50)], 40).tolist() + ["Grumble!" if i % 4 else "snarlé"] * (i % 2)), i % 2) for i in range(800)]
-    field = toxicity.fit(spark.createDataFrame(rows[:600], "doc_id bigint, text string, toxic int"))
+    known = spark.createDataFrame(rows[:600], "doc_id bigint, text string, toxic int")
+    field = toxicity.fit(known, known)
     given = spark.createDataFrame([*rows[600:], (900, None, 0), (901, "", 0)], "doc_id bigint, text string, toxic int")
     for r in toxicity.detect(given, field).collect():
         assert (r["toxicity"] >= 0.5) == bool(r["toxic"])
