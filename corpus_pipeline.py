@@ -16,7 +16,7 @@ from marketlens.llm.frames import stored, table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below one half for toxicity."""
-    field = toxicity.fit(toxicity.labelled_documents(spark, sf_dir))
+    field = toxicity.fit(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
     return toxicity.detect(docs, field).where("toxicity < 0.5").select(docs.columns)
 
 
