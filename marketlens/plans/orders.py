@@ -132,12 +132,11 @@ def orders_obt(orders: DataFrame, customers: DataFrame, lines: DataFrame,
 def english_categories(products: DataFrame, category_names: DataFrame) -> DataFrame:
     """product_id -> English category by exact label match (NULL when unmapped).
 
-    The translation table is a fixed list of a few dozen labels that does not
-    grow with the data, so it is broadcast; products are joined normally.
+    The translation table has a few dozen labels, which Spark sees and broadcasts.
     """
     names = category_names.select("product_category_name", "product_category_name_english")
     return products.select("product_id", "product_category_name").join(
-        F.broadcast(names), "product_category_name", "left"
+        names, "product_category_name", "left"
     ).select("product_id", F.col("product_category_name_english").alias("category"))
 
 

@@ -145,8 +145,9 @@ def _out_dir(spark: SparkSession, name: str) -> str:
 
 
 def run_materialize_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild and store the six models; one row per model with its rows."""
-    store = ModelStore(spark, out_dir or _out_dir(spark, "models"))
+    """Rebuild and store the six models, by default in the shared folder, where each
+    replaces its earlier version; one row per model with its rows."""
+    store = ModelStore(spark, out_dir or os.path.join(shared_dir(spark), "models"))
     return store.materialize(RawTables(spark, data_dir))
 
 

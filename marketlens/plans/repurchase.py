@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.stats import student_t_two_sided_p
 from .catalog import models_for
 
+# Ranges of the hash by which a sample is cut.
+HASH_RANGE_BITS = 12
 
 
 def is_eligible() -> Column:
@@ -48,14 +48,17 @@ def ltv_comparison(rfm: DataFrame) -> DataFrame:
 def ltv_sample(rfm: DataFrame, n: int = 20000, seed: int = 42) -> DataFrame:
     """Seeded uniform sample of exactly min(n, rows) buyers without replacement.
 
-    Rows are ordered by a seeded hash of user_id and the first n kept: a
-    top-n that each task pre-trims to n rows, so at most n rows per task
-    reach the final merge.
+    Every buyer has a seeded hash; the n smallest are taken. Buyers are first
+    counted per hash range, and only the ranges needed to reach n are sorted,
+    so the final merge sees little more than n rows at any size.
     """
-    complete = rfm.filter(F.col("monetary_90d").isNotNull() & F.col("monetary_long").isNotNull())
-    picked = complete.select("user_id", "monetary_90d", "monetary_long").orderBy(
-        F.xxhash64(F.lit(seed), F.col("user_id")), F.col("user_id").asc_nulls_last()
-    ).limit(n)
+    complete = rfm.filter(F.col("monetary_90d").isNotNull() & F.col("monetary_long").isNotNull()).select(
+        "user_id", "monetary_90d", "monetary_long", F.xxhash64(F.lit(seed), F.col("user_id")).alias("_pick")
+    ).withColumn("_range", F.shiftright("_pick", 64 - HASH_RANGE_BITS))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    needed = complete.groupBy("_range").count().withColumn("_before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    picked = (complete.join(F.broadcast(needed.where(F.col("_before") < n).select("_range")), "_range", "left_semi")
+              .orderBy("_pick", F.col("user_id").asc_nulls_last()).limit(n).drop("_pick", "_range"))
     whole = Window.partitionBy()
     return picked.withColumn(
         "max_value",
@@ -132,43 +135,32 @@ def top_states(rfm: DataFrame, k: int = 3) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def poisson_one_cdf(kmax: int = 12) -> list[float]:
-    """P(K <= k) for K ~ Poisson(1), k = 0..kmax."""
-    out, acc = [], 0.0
-    for k in range(kmax + 1):
-        acc += math.exp(-1.0) / math.factorial(k)
-        out.append(acc)
-    return out
-
-
-def poisson_weight(seed: int, replicate: Column, key: Column) -> Column:
-    """A Poisson(1) draw per (replicate, row) from a seeded hash: the online
-    bootstrap, which resamples each row independently instead of drawing a
-    fixed-size sample, so replicates need no shuffle of the rows."""
-    h = F.xxhash64(F.lit(seed), replicate, key)
-    u = (F.pmod(h, F.lit(1 << 52)).cast("double") / F.lit(float(1 << 52)))
-    k = F.lit(0)
-    for c in poisson_one_cdf():
-        k = k + F.when(u > F.lit(c), 1).otherwise(0)
-    return k.cast("double")
+def exponential_weight(seed: int, *key: Column) -> Column:
+    """An exponential draw with mean one from a seeded hash of ``key``."""
+    u = (F.pmod(F.xxhash64(F.lit(seed), *key), F.lit(1 << 52)).cast("double") + 0.5) / F.lit(float(1 << 52))
+    return -F.log(u)
 
 
 def state_delay_bootstrap_ci(rfm: DataFrame, k: int = 3, replicates: int = 1000, level: float = 0.95,
-                             seed: int = 42) -> DataFrame:
+                             seed: int = 42, bags: int = 500) -> DataFrame:
     """Mean buyer delay per top state and repurchase outcome with a percentile
-    bootstrap interval.  Replicate sums are aggregated per (state, outcome,
-    replicate) with map-side combining, so the shuffle carries one partial row
-    per group and replicate, not the replicated rows."""
+    bootstrap interval.
+
+    Buyers are dealt by a hash into random bags, and each bag is summed once.
+    The replicates then reweigh the bags (Bayesian bootstrap), so their cost
+    does not depend on the number of buyers.
+    """
     states = top_states(rfm, k).select("primary_state", "rank")
     rows = eligible_delays(rfm).join(F.broadcast(states), "primary_state", "inner").select(
         "primary_state", "rank", F.col("repurchase_within_90d").alias("repurchased"),
-        "user_id", F.col("avg_delay_days").alias("x"))
-    point = rows.groupBy("primary_state", "rank", "repurchased").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("x").alias("mean_delay"))
-    reps = rows.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("b"))
-    w = poisson_weight(seed, F.col("b"), F.coalesce(F.col("user_id"), F.lit("")))
-    rep_means = reps.groupBy("primary_state", "repurchased", "b").agg(
-        F.try_divide(F.sum(w * F.col("x")), F.sum(w)).alias("m"))
+        F.pmod(F.xxhash64(F.lit(seed), "user_id"), F.lit(bags)).alias("bag"), F.col("avg_delay_days").alias("x"))
+    group = ["primary_state", "rank", "repurchased"]
+    summed = rows.groupBy(*group, "bag").agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("total"))
+    point = summed.groupBy(*group).agg(
+        F.sum("n").cast("bigint").alias("n"), (F.sum("total") / F.sum("n")).alias("mean_delay"))
+    reps = summed.select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("b"))
+    w = exponential_weight(seed, F.col("b"), *map(F.col, group), F.col("bag"))
+    rep_means = reps.groupBy("primary_state", "repurchased", "b").agg((F.sum(w * F.col("total")) / F.sum(w * F.col("n"))).alias("m"))
     alpha = (1.0 - level) / 2.0
     ci = rep_means.groupBy("primary_state", "repurchased").agg(
         F.percentile("m", F.array(F.lit(alpha), F.lit(1.0 - alpha))).alias("_ci"))

@@ -45,7 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
     Only when the session has none (a local run or a test) is a fresh local
-    folder created and registered as the checkpoint folder.
+    folder created and registered as the checkpoint folder. On a cluster, a
+    missing setting is an error.
     """
     current = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not current:
@@ -58,6 +59,8 @@ def shared_dir(spark: SparkSession) -> str:
     if registered:
         # setCheckpointDir adds a per-application folder; its parent is ours.
         return os.path.dirname(registered.rstrip("/"))
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="marketlens-")
     spark.sparkContext.setCheckpointDir(local)
     return local

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from .csv import read_raw_csv
 from .raw import RAW_TABLES, raw_table_path
 
+# Exports whose quoted fields hold line breaks. Such a file is read by one task; all others are split.
+MULTI_LINE_TABLES = ("order_reviews",)
+
 WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
 
@@ -71,7 +74,8 @@ def read_catalog_table(spark: SparkSession, database: str, table: str, require_r
 
 
 def ingest_dataset(spark: SparkSession, source_dir: str, target_dir: str, tables=RAW_TABLES,
-                   if_exists: str = "replace", mode: str = "FAILFAST") -> DataFrame:
+                   if_exists: str = "replace", mode: str = "FAILFAST",
+                   multi_line=MULTI_LINE_TABLES) -> DataFrame:
     """Load ``<table>.csv`` for every table into ``target_dir/<table>.parquet``.
 
     All missing files are reported together before anything is written.  A
@@ -84,7 +88,7 @@ def ingest_dataset(spark: SparkSession, source_dir: str, target_dir: str, tables
         raise MissingRawFiles("missing raw export files: " + ", ".join(missing))
     counts = []
     for table in tables:
-        frame = read_raw_csv(spark, export_path(source_dir, table), mode=mode)
+        frame = read_raw_csv(spark, export_path(source_dir, table), mode=mode, multi_line=table in multi_line)
         target = raw_table_path(target_dir, table)
         write_table(frame, target, if_exists)
         if if_exists == "append":

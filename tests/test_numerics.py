@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.quantiles import exact_quantiles
 from marketlens.operators.ranking import global_row_number, running_total
+from marketlens.plans import repurchase as rep
 from marketlens.plans import reviews as rev
 
 
@@ -176,3 +177,31 @@ def test_constant_feature_and_clashing_level_names(spark):
     marked, names = rev.one_hot(rows, "kind")
     assert len(set(names)) == 2
     assert sorted(tuple(r[n] for n in names) for r in marked.collect()) == [(0.0, 0.0), (0.0, 1.0), (1.0, 0.0)]
+
+
+def _buyers(spark, n):
+    rng = np.random.default_rng(8)
+    frame = pd.DataFrame({"user_id": [f"u{i:05d}" for i in range(n)], "primary_state": np.where(np.arange(n) % 3, "SP", "RJ"), "avg_delay_days": rng.normal(-10, 6, n),
+                          "eligible_repurchase_90d": 1, "repurchase_within_90d": (np.arange(n) % 7 == 0).astype(int), "monetary_90d": 1.5, "monetary_long": np.arange(n) + 2.0})
+    return frame, spark.createDataFrame(frame).repartition(5)
+
+
+def test_bootstrap_interval_is_close_to_resampling(spark):
+    frame, rows = _buyers(spark, 6000)
+    rng = np.random.default_rng(4)
+    found = rep.state_delay_bootstrap_ci(rows, k=2).collect()
+    assert len(found) == 4
+    for r in found:
+        x = frame[(frame.primary_state == r["primary_state"]) & (frame.repurchase_within_90d == r["repurchased"])].avg_delay_days.to_numpy()
+        low, high = np.quantile(rng.choice(x, (1000, len(x))).mean(axis=1), [0.025, 0.975])
+        assert r["n"] == len(x) and r["mean_delay"] == pytest.approx(x.mean())
+        assert (r["ci_low"], r["ci_high"]) == pytest.approx((low, high), abs=0.2 * (high - low))
+
+
+def test_sample_has_the_size_asked_for_and_repeats(spark):
+    frame, rows = _buyers(spark, 3000)
+    for n in (1, 500, 5000):
+        one, two = (rep.ltv_sample(rows, n, seed=7).toPandas().sort_values("user_id") for _ in range(2))
+        assert one.user_id.nunique() == len(one) == min(n, 3000) and one.equals(two)
+        assert (one.max_value.astype(float) == one.monetary_long.astype(float).max()).all()
+    assert abs(frame.monetary_long.mean() - float(rep.ltv_sample(rows, 500).toPandas().monetary_long.astype(float).mean())) < 200
