@@ -18,6 +18,7 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import shared_dir
 from ..sources.raw import RawTables
 from . import orders as orders_mod
 from . import users as users_mod
@@ -44,6 +45,10 @@ class Models:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def _store(self, name: str, df: DataFrame) -> DataFrame:
+        """Like ``_keep``, but for results that no other model reads: these are never cached."""
+        return df if self.store_dir == CACHE else self._keep(name, df)
+
     def release(self) -> None:
         """Drop cached models (cached mode only)."""
         for df in self._kept:
@@ -74,7 +79,7 @@ class Models:
 
     @cached_property
     def first_categories(self) -> DataFrame:
-        return users_mod.first_order_categories(self.first_order, self.items)
+        return self._store("user_first_order_categories", users_mod.first_order_categories(self.first_order, self.items))
 
     @cached_property
     def metrics(self) -> DataFrame:
@@ -89,7 +94,7 @@ class Models:
 
     @cached_property
     def rfm(self) -> DataFrame:
-        return users_mod.user_rfm(self.metrics, self.num_partitions, checkpoint_input=self.store_dir is None)
+        return self._store("user_rfm", users_mod.user_rfm(self.metrics, self.num_partitions, checkpoint_input=self.store_dir is None))
 
 
 # ``store_dir`` value that keeps models in Spark's block cache instead of files.
@@ -121,34 +126,39 @@ def models_for(spark: SparkSession, data_dir: str, stored: bool = True) -> Model
     return Models(RawTables(spark, data_dir), store_dir=CACHE if stored else None)
 
 
+def stored_models(spark: SparkSession, data_dir: str) -> Models:
+    """Models that are written to the shared folder when they are built. Each replaces its earlier version."""
+    return Models(RawTables(spark, data_dir), store_dir=os.path.join(shared_dir(spark), "models"))
+
+
 def run_build_orders_obt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order wide table of delivered orders."""
-    return models_for(spark, data_dir, stored=False).obt
+    return stored_models(spark, data_dir).obt
 
 
 def run_build_items_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line table of delivered orders with category, review and delay."""
-    return models_for(spark, data_dir, stored=False).items
+    return stored_models(spark, data_dir).items
 
 
 def run_build_user_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's first delivered order."""
-    return models_for(spark, data_dir, stored=False).first_order
+    return stored_models(spark, data_dir).first_order
 
 
 def run_build_first_order_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories in each buyer's first delivered order."""
-    return models_for(spark, data_dir).first_categories
+    return stored_models(spark, data_dir).first_categories
 
 
 def run_build_user_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-buyer metrics with censored 90-day repurchase and value windows."""
-    return models_for(spark, data_dir).metrics
+    return stored_models(spark, data_dir).metrics
 
 
 def run_build_user_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency-frequency-monetary table."""
-    return models_for(spark, data_dir).rfm
+    return stored_models(spark, data_dir).rfm
 
 
 def run_order_item_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
