@@ -136,31 +136,26 @@ def stream_obt_refresh(spark: SparkSession, source_dirs: dict[str, str], work_di
                        files_per_batch: int | None = None, available_now: bool = True, buckets: int = 64):
     """Keep the order wide table current from five raw streams.
 
-    The five sources are merged into one stream of (table, row) envelopes so
-    that a single query applies batches one after another; each batch is
-    landed and the wide-table buckets it touches are rebuilt (``ObtStore``).
+    The five sources are merged into one stream, each row with the name of its
+    table, so that a single query applies batches one after another; each batch is
+    landed and the orders it touches are built anew (``ObtStore``).
     A child row arriving before its order is landed and picked up when the
-    order arrives; one arriving long after rebuilds its order's bucket then.
+    order arrives; one arriving long after rebuilds its order then.
     """
     store = ObtStore(spark, os.path.join(work_dir, "store"), buckets)
     parts = []
     for table in OBT_SOURCES:
         cols = RAW_COLUMNS[table]
         s = raw_stream(spark, source_dirs[table], cols, files_per_batch)
-        parts.append(s.select(F.lit(table).alias("table"), F.to_json(F.struct(*cols)).alias("row")))
+        parts.append(s.select(F.lit(table).alias("table"), *cols))
     merged = parts[0]
     for p in parts[1:]:
-        merged = merged.unionByName(p)
+        merged = merged.unionByName(p, allowMissingColumns=True)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        frames = {}
-        for table in OBT_SOURCES:
-            rows = batch.filter(F.col("table") == F.lit(table)).select(
-                F.from_json("row", text_schema(RAW_COLUMNS[table])).alias("r")).select("r.*")
-            frames[table] = rows
         present = {t for (t,) in batch.select("table").distinct().collect()}
-        store.apply({t: frames[t] for t in present}, str(batch_id))
+        store.apply({t: batch.where(F.col("table") == t).select(*RAW_COLUMNS[t]) for t in present}, str(batch_id))
         batch.unpersist()
 
     builder = merged.writeStream.foreachBatch(apply)

@@ -130,6 +130,13 @@ def test_incremental_upsert_equals_full_build_and_is_idempotent(spark, workdir):
     assert_rows_equal(spark_rows(store.table())[1], expected)
     store.apply(batch, "b1")
     assert_rows_equal(spark_rows(store.table())[1], expected)
+    store.compact()
+    assert len(store.versions()) == 1
+    assert_rows_equal(spark_rows(store.table())[1], expected)
+    # A later batch holds the one order it touches and leaves the stored files alone.
+    version = store.apply({"order_reviews": frame(spark, "order_reviews", [review("o3", 2, "r3")])}, "b2")
+    assert [r.order_id for r in spark.read.parquet(os.path.join(store.obt_path, version)).collect()] == ["o3"]
+    assert {r.order_id: r.review_score for r in store.table().collect()} == {"o1": 5, "o2": 1, "o3": 2}
 
 
 def _stage(spark, table, rows, folder, parts):
