@@ -304,3 +304,66 @@ SELECT ds.order_id, ds.bad_review,
                    list_transform(m.levels[2:], lambda l: 'payment_method_' || replace(replace(l, ' ', '_'), '-', '_')))
          AS feature_names
 FROM ds CROSS JOIN m"""
+
+OVERDUE_ORDER_WATCHLIST_SQL = """
+WITH late AS (
+  SELECT DISTINCT *, (SELECT max(order_purchase_timestamp::TIMESTAMP) FROM shop_orders) AS as_of FROM shop_orders
+  WHERE order_delivered_customer_date IS NULL AND lower(trim(order_status)) NOT IN ('delivered', 'canceled', 'unavailable')
+)
+SELECT order_id, order_status,
+  CASE WHEN order_delivered_carrier_date IS NOT NULL THEN 'in_transit'
+       WHEN order_approved_at IS NOT NULL THEN 'awaiting_handoff' ELSE 'awaiting_approval' END AS stage,
+  epoch(as_of - order_estimated_delivery_date::TIMESTAMP) / 86400 AS days_overdue,
+  coalesce((SELECT list_sort(list(DISTINCT seller_id)) FROM order_lines l WHERE l.order_id = late.order_id), []) AS seller_ids,
+  coalesce((SELECT sum(price::DECIMAL(18, 2)) FROM order_lines l WHERE l.order_id = late.order_id), 0) AS items_value
+FROM late WHERE order_estimated_delivery_date::TIMESTAMP < as_of
+"""
+
+LATE_CAUSE_SPLIT_SQL = f"""
+WITH sla AS ({SLA_BREACH_ITEMS_SQL}),
+     rows AS (SELECT *, (order_id IN (SELECT order_id FROM sla WHERE is_sla_breach = 1))::INT AS seller_late FROM obt)
+SELECT delivery_status, seller_late, count(*) AS orders,
+  count(*) / (SELECT count(*) FROM obt o WHERE o.delivery_status = rows.delivery_status) AS status_share,
+  avg(handling_days) AS mean_handling_days, avg(shipping_days) AS mean_shipping_days, avg(review_score) AS mean_review_score,
+  avg((review_score <= 2)::INT) AS bad_review_share
+FROM rows GROUP BY delivery_status, seller_late
+"""
+
+SECOND_ORDER_CATEGORIES_SQL = """
+WITH buyers AS (SELECT user_id, first_order_date FROM metrics WHERE repurchase_within_90d = 1 AND user_id IS NOT NULL),
+     second AS (SELECT user_id, order_id FROM obt JOIN buyers USING (user_id) WHERE purchase_ts::DATE > first_order_date
+                QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY purchase_ts, order_id) = 1),
+     entered AS (SELECT user_id, category FROM first_categories JOIN buyers USING (user_id)),
+     totals AS (SELECT category, count(DISTINCT user_id) AS n FROM entered GROUP BY category)
+SELECT e.category AS first_category, coalesce(i.category, 'unknown') AS second_category, count(DISTINCT e.user_id) AS buyers,
+  count(DISTINCT e.user_id) / any_value(t.n) AS share
+FROM entered e JOIN totals t USING (category) JOIN second USING (user_id) JOIN items i USING (order_id)
+GROUP BY e.category, coalesce(i.category, 'unknown')
+"""
+
+REPURCHASE_TIME_CURVE_SQL = """
+WITH first AS (SELECT user_id, min(purchase_ts::DATE) AS d FROM obt WHERE user_id IS NOT NULL GROUP BY user_id),
+     later AS (SELECT user_id, min(purchase_ts::DATE) AS d FROM obt JOIN first USING (user_id) WHERE purchase_ts::DATE > d GROUP BY user_id),
+     buyers AS (SELECT later.d IS NOT NULL AS back, coalesce(later.d, (SELECT max(purchase_ts::DATE) FROM obt)) - first.d AS day
+                FROM first LEFT JOIN later USING (user_id)),
+     days AS (SELECT day, (SELECT count(*) FROM buyers b WHERE b.day >= buyers.day) AS at_risk, count(*) AS repurchased
+              FROM buyers WHERE back GROUP BY day)
+SELECT day::INT AS day, at_risk, repurchased, 1 - product(1 - repurchased / at_risk) OVER (ORDER BY day) AS repurchase_share FROM days
+"""
+
+SELLER_GOVERNANCE_FOLLOWUP_SQL = f"""
+WITH segments AS ({SELLER_SEGMENTS_SQL}),
+     talks AS (SELECT seller_id, min(governance_date::TIMESTAMP) AS governance_date FROM seller_governance GROUP BY seller_id),
+     checked AS (SELECT l.seller_id, s.seller_state, o.purchase_ts, coalesce((o.carrier_ts > l.shipping_limit_date::TIMESTAMP)::INT, 0) AS breach
+                 FROM order_lines l JOIN obt o USING (order_id) LEFT JOIN sellers s USING (seller_id)),
+     wanted AS (SELECT DISTINCT c.seller_id, segment, c.seller_state, governance_date FROM checked c LEFT JOIN talks USING (seller_id)
+                LEFT JOIN segments USING (seller_id) WHERE governance_date IS NOT NULL OR segment = 'Bad'),
+     own AS (SELECT w.*, count(*) FILTER (purchase_ts < governance_date) AS n_before, avg(breach) FILTER (purchase_ts < governance_date) AS before,
+               count(*) FILTER (purchase_ts >= governance_date) AS n_after, avg(breach) FILTER (purchase_ts >= governance_date) AS after
+             FROM wanted w JOIN checked c USING (seller_id) GROUP BY ALL)
+SELECT seller_id, segment, seller_state, governance_date, if(governance_date IS NULL, NULL, n_before) AS lines_before, before AS breach_rate_before,
+  if(governance_date IS NULL, NULL, n_after) AS lines_after, after AS breach_rate_after, after - before AS breach_change,
+  (SELECT avg(breach) FILTER (c.purchase_ts >= own.governance_date) - avg(breach) FILTER (c.purchase_ts < own.governance_date)
+   FROM checked c WHERE c.seller_state = own.seller_state) AS state_breach_change
+FROM own
+"""

@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import shared_dir
+from ..session import scratch_path, shared_dir
 from ..sources.raw import RawTables
 from . import orders as orders_mod
 from . import users as users_mod
@@ -131,6 +131,14 @@ def stored_models(spark: SparkSession, data_dir: str) -> Models:
     return Models(RawTables(spark, data_dir), store_dir=os.path.join(shared_dir(spark), "models"))
 
 
+def kept_models(spark: SparkSession, data_dir: str) -> Models:
+    """Models written once to a new place in the shared folder, for a job that reads them in several branches.
+
+    Each branch then scans only the columns it needs.
+    """
+    return Models(RawTables(spark, data_dir), store_dir=scratch_path(spark, "models"))
+
+
 def run_build_orders_obt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order wide table of delivered orders."""
     return stored_models(spark, data_dir).obt

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .catalog import models_for
+from .catalog import kept_models, models_for
 from .repurchase import repurchase_rate
 
 
@@ -77,6 +77,29 @@ def entry_category_ltv(cats: DataFrame, rfm: DataFrame) -> DataFrame:
     )
 
 
+def second_order_categories(obt: DataFrame, items: DataFrame, metrics: DataFrame, first_categories: DataFrame) -> DataFrame:
+    """What buyers who return within 90 days buy next, per category of their first order.
+
+    The second order is the earliest one on a later date than the first, ties by order id.
+    """
+    buyers = metrics.where("repurchase_within_90d = 1 and user_id is not null").select("user_id", "first_order_date")
+    second = obt.select("user_id", "order_id", "purchase_ts").join(buyers, "user_id").where(
+        F.to_date("purchase_ts") > F.col("first_order_date")).groupBy("user_id").agg(
+        F.min(F.struct("purchase_ts", "order_id"))["order_id"].alias("order_id"))
+    bought = items.groupBy("order_id").agg(F.collect_set(F.coalesce("category", F.lit("unknown"))).alias("bought"))
+    entries = first_categories.join(buyers, "user_id").select("user_id", F.col("category").alias("first_category"))
+    totals = entries.groupBy("first_category").agg(F.count("*").alias("entered"))
+    pairs = entries.join(second.join(bought, "order_id"), "user_id").select("first_category", F.explode("bought").alias("second_category"))
+    return pairs.groupBy("first_category", "second_category").agg(F.count("*").alias("buyers")).join(totals, "first_category").select(
+        "first_category", "second_category", "buyers", (F.col("buyers") / F.col("entered")).alias("share"))
+
+
+def run_second_order_categories(spark, data_dir: str) -> DataFrame:
+    """Categories of returning buyers' second orders per category of the first."""
+    m = kept_models(spark, data_dir)
+    return second_order_categories(m.obt, m.items, m.metrics, m.first_categories)
+
+
 def _pool(spark, data_dir: str) -> tuple[DataFrame, DataFrame]:
     m = models_for(spark, data_dir)
     return first_order_pool(m.first_categories, m.buyer_rows), m.buyer_rows

@@ -9,12 +9,15 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import LATE_SEVERE, LATE_SMALL, ON_TIME
 from ..sources.raw import RAW_TABLES, RawTables
-from .catalog import Models, models_for
+from .catalog import kept_models, Models, models_for
 from .orders import delivered_filter
 
 DQ_OBT_COLUMNS = (
@@ -272,3 +275,52 @@ def run_raw_table_profile(spark, data_dir: str) -> DataFrame:
 def run_order_status_funnel(spark, data_dir: str) -> DataFrame:
     """Orders per raw status and how many enter the models."""
     return order_status_funnel(RawTables(spark, data_dir).orders)
+
+
+def user_value_gate(obt: DataFrame, metrics: DataFrame, rfm: DataFrame) -> DataFrame:
+    """Nine pass or fail checks on repurchase and value figures of the buyer models.
+
+    Expected totals are worked out from the wide table alone. Checks of faulty rows expect 0.
+    """
+    day = F.to_date("purchase_ts")
+    buyers = obt.groupBy("user_id").agg(F.count("*").alias("n"), F.sum("gmv").alias("gmv"), F.array_sort(F.collect_set(day)).alias("dates"))
+    first, again = F.try_element_at("dates", F.lit(1)), F.try_element_at("dates", F.lit(2))
+    limit = F.date_add(first, 90)
+    returned = F.col("user_id").isNotNull() & (again <= limit) & (limit <= F.col("last"))
+    wide = buyers.crossJoin(F.broadcast(obt.agg(F.max(day).alias("last")))).agg(
+        F.count("*").alias("buyers"), F.sum("n").alias("wide_rows"), F.sum("gmv").alias("wide_gmv"), F.count_if(returned).alias("returned"))
+
+    eligible, outcome = F.col("eligible_repurchase_90d") == 1, F.col("repurchase_within_90d")
+    ordered = (F.col("monetary_90d") <= F.col("monetary_365d")) & (F.col("monetary_365d") <= F.col("monetary_long"))
+    held = metrics.agg(
+        F.count("*").alias("metrics_rows"), F.sum("frequency").alias("orders"), F.sum("monetary_long").alias("lifetime_value"),
+        F.count_if(outcome == 1).alias("repurchasers"), F.count_if(eligible == outcome.isNull()).alias("repurchase_censoring"),
+        F.count_if(~F.coalesce(ordered, F.lit(False))).alias("value_windows"))
+
+    tiles = ("m_score", "ltv90_score", "ltv365_score", "ltvlong_score")
+    valid = [F.coalesce(F.col(c).between(1, 5), F.lit(False)) for c in ("r_score", "f_score", *tiles)]
+    scores = rfm.agg(
+        F.count("*").alias("rfm_rows"), F.count_if(~reduce(and_, valid)).alias("score_domain"),
+        *(F.count_if(F.col(c) == k).alias(f"{c}_{k}") for c in tiles for k in range(1, 6)))
+    sizes = [[F.col(f"{c}_{k}") for k in range(1, 6)] for c in tiles]
+    uneven = sum((F.when(F.greatest(*s) - F.least(*s) > 1, 1).otherwise(0) for s in sizes), F.lit(0))
+
+    checks = {
+        "metrics_rows": ("metrics_rows", "buyers"), "rfm_rows": ("rfm_rows", "metrics_rows"), "orders": ("orders", "wide_rows"),
+        "lifetime_value": ("lifetime_value", "wide_gmv"), "repurchasers": ("repurchasers", "returned"),
+        "repurchase_censoring": ("repurchase_censoring", None), "value_windows": ("value_windows", None),
+        "score_domain": ("score_domain", None), "quintile_balance": ("uneven", None),
+    }
+
+    def amount(name):
+        return F.coalesce(F.col(name) if name else F.lit(0), F.lit(0)).cast("decimal(38,2)")
+
+    rows = [F.struct(F.lit(check).alias("check"), amount(a).alias("observed"), amount(b).alias("expected")) for check, (a, b) in checks.items()]
+    totals = wide.crossJoin(held).crossJoin(scores.withColumn("uneven", uneven))
+    return totals.select(F.inline(F.array(*rows))).withColumn("passed", F.col("observed") == F.col("expected"))
+
+
+def run_user_value_gate(spark, data_dir: str) -> DataFrame:
+    """Checks on the stored buyer models."""
+    models = kept_models(spark, data_dir)
+    return user_value_gate(models.obt, models.metrics, models.rfm)

@@ -170,6 +170,33 @@ def state_delay_bootstrap_ci(rfm: DataFrame, k: int = 3, replicates: int = 1000,
     )
 
 
+def repurchase_time_curve(obt: DataFrame) -> DataFrame:
+    """Kaplan-Meier share of buyers who have bought again, by day after their first purchase date.
+
+    A buyer without a later purchase date counts as observed until the last date of the table.
+    Orders without a buyer only help to find that date.
+    """
+    day = F.to_date("purchase_ts")
+    buyers = obt.where("user_id is not null").groupBy("user_id").agg(F.array_sort(F.collect_set(day)).alias("dates"))
+    last = obt.agg(F.max(day).alias("last"))
+    first, again = F.try_element_at("dates", F.lit(1)), F.try_element_at("dates", F.lit(2))
+    per_day = buyers.crossJoin(F.broadcast(last)).where(first.isNotNull()).groupBy(
+        F.date_diff(F.coalesce(again, "last"), first).alias("day")).agg(
+        F.count("*").alias("leaving"), F.count_if(again.isNotNull()).alias("repurchased"))
+    # One row per calendar day at most, so windows over all rows are small.
+    onward = Window.orderBy("day").rowsBetween(0, Window.unboundedFollowing)
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = per_day.withColumn("at_risk", F.sum("leaving").over(onward))
+    staying = F.product(F.lit(1.0) - F.col("repurchased") / F.col("at_risk")).over(so_far)
+    return at_risk.withColumn("repurchase_share", F.lit(1.0) - staying).where("repurchased > 0").select(
+        "day", "at_risk", "repurchased", "repurchase_share")
+
+
+def run_repurchase_time_curve(spark, data_dir: str) -> DataFrame:
+    """Share of buyers who have bought again by each day after their first order."""
+    return repurchase_time_curve(models_for(spark, data_dir, stored=False).obt)
+
+
 def run_repurchase_rate(spark, data_dir: str) -> DataFrame:
     """90-day repurchase and churn rate over eligible buyers."""
     return repurchase_rate(models_for(spark, data_dir).buyer_rows)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import to_money, to_ts
 from ..operators.quantiles import exact_quantiles
-from ..sources.raw import RawTables
-from .catalog import models_for
+from ..sources.raw import RawTables, read_raw_table
+from .catalog import kept_models, models_for
 
 # Recovery rates and margins of the profit-sensitivity grid.
 RECOVERY_RATES = (0.05, 0.10, 0.15, 0.20, 0.25, 0.30)
@@ -26,10 +26,11 @@ SEGMENT_GOOD = "Good"
 SEGMENT_STANDARD = "Standard"
 
 
-def sla_breach_items(lines: DataFrame, obt: DataFrame) -> DataFrame:
+def sla_breach_items(lines: DataFrame, obt: DataFrame, *extra: str) -> DataFrame:
     """Per delivered line: 1 when the carrier hand-off came strictly after the
-    seller's shipping limit; a missing time counts as no breach."""
-    carrier = obt.select("order_id", "carrier_ts")
+    seller's shipping limit; a missing time counts as no breach. Columns of the
+    wide table named in `extra` follow."""
+    carrier = obt.select("order_id", "carrier_ts", *extra)
     joined = lines.select("order_id", "order_item_id", "seller_id", "shipping_limit_date", "price").join(
         carrier, "order_id", "inner")
     limit = to_ts("shipping_limit_date")
@@ -39,6 +40,7 @@ def sla_breach_items(lines: DataFrame, obt: DataFrame) -> DataFrame:
         to_money("price").alias("price"),
         "carrier_ts",
         F.when(F.col("carrier_ts") > limit, 1).otherwise(0).alias("is_sla_breach"),
+        *extra,
     )
 
 
@@ -149,6 +151,47 @@ def seller_breach_trend(audit: DataFrame, obt: DataFrame, segments: DataFrame) -
     )
 
 
+def governance_followup(audit: DataFrame, sellers: DataFrame, segments: DataFrame, governance: DataFrame) -> DataFrame:
+    """Breach rate of each Bad or governed seller before and after its first governance talk,
+    next to the change in its state at the same date.
+
+    `audit` are checked lines with their purchase_ts. For the states, lines are counted between
+    neighbouring talk dates, so they meet a state's list of dates and never each seller.
+    Dates of talks are few, as people hold them.
+    """
+    talks = governance.groupBy("seller_id").agg(F.min(to_ts("governance_date")).alias("governance_date"))
+    states = sellers.select("seller_id", "seller_state")
+    lines = audit.select("seller_id", "purchase_ts", "is_sla_breach").join(talks, "seller_id", "left").join(states, "seller_id", "left")
+    before, after = F.col("purchase_ts") < F.col("governance_date"), F.col("purchase_ts") >= F.col("governance_date")
+    governed = F.col("governance_date").isNotNull()
+
+    def count(part):
+        return F.when(governed, F.count_if(part)).cast("bigint")
+
+    own = lines.groupBy("seller_id", "seller_state", "governance_date").agg(
+        count(before).alias("lines_before"), F.avg(F.when(before, F.col("is_sla_breach"))).alias("breach_rate_before"),
+        count(after).alias("lines_after"), F.avg(F.when(after, F.col("is_sla_breach"))).alias("breach_rate_after"))
+
+    cuts = talks.join(states, "seller_id").where("seller_state is not null and governance_date is not null").groupBy("seller_state").agg(
+        F.array_sort(F.collect_set("governance_date")).alias("cuts"))
+    spans = lines.join(cuts, "seller_state").groupBy(
+        "seller_state", F.expr("size(filter(cuts, c -> c <= purchase_ts))").alias("span")).agg(
+        F.count("*").alias("n"), F.sum("is_sla_breach").alias("breaches"))
+    dates = cuts.select("seller_state", F.posexplode("cuts").alias("place", "governance_date"))
+    earlier = F.col("span") <= F.col("place")
+
+    def rate(part):
+        return F.try_divide(F.sum(F.when(part, F.col("breaches"))), F.sum(F.when(part, F.col("n"))))
+
+    changes = dates.join(spans, "seller_state").groupBy("seller_state", "governance_date").agg(
+        (rate(~earlier) - rate(earlier)).alias("state_breach_change"))
+    return (own.join(segments.select("seller_id", "segment"), "seller_id", "left")
+            .where(governed | (F.col("segment") == SEGMENT_BAD))
+            .join(changes, ["seller_state", "governance_date"], "left")
+            .select("seller_id", "segment", "seller_state", "governance_date", "lines_before", "breach_rate_before", "lines_after",
+                    "breach_rate_after", (F.col("breach_rate_after") - F.col("breach_rate_before")).alias("breach_change"), "state_breach_change"))
+
+
 class SellerChain:
     """The seller steps over one set of raw tables."""
 
@@ -214,3 +257,11 @@ def run_seller_breach_trend(spark, data_dir: str) -> DataFrame:
     """Monthly breach rate per seller segment."""
     chain = SellerChain(spark, data_dir)
     return seller_breach_trend(chain.audit(), chain.models.obt, chain.segments())
+
+
+def run_seller_governance_followup(spark, data_dir: str) -> DataFrame:
+    """Breach rates before and after a seller's first governance talk."""
+    models = kept_models(spark, data_dir)
+    audit = sla_breach_items(models.raw.lines, models.obt, "purchase_ts")
+    segments = seller_segments(seller_performance_gap(seller_stats(audit, models.raw.sellers)))
+    return governance_followup(audit, models.raw.sellers, segments, read_raw_table(spark, data_dir, "seller_governance"))

@@ -52,7 +52,7 @@ def odd_dir():
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in RAW_TABLES:
+    for name in (*RAW_TABLES, "seller_governance"):
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     add_models(con, folder)

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from marketlens.plans import analysis_sql as A
-from marketlens.plans import approx, catalog, categories, kpis, quality, repurchase, reviews, sellers
+from marketlens.plans import approx, catalog, categories, delivery, kpis, quality, repurchase, reviews, scorecard, sellers
 from marketlens.plans import models_sql as M
 from marketlens.plans import quality_sql as Q
 
@@ -14,6 +14,11 @@ from compare import assert_same
 from model_rows import first_order_report, model_rows
 
 CASES = {
+    "overdue_order_watchlist": (delivery.run_overdue_order_watchlist, A.OVERDUE_ORDER_WATCHLIST_SQL),
+    "late_cause_split": (delivery.run_late_cause_split, A.LATE_CAUSE_SPLIT_SQL),
+    "second_order_categories": (categories.run_second_order_categories, A.SECOND_ORDER_CATEGORIES_SQL),
+    "repurchase_time_curve": (repurchase.run_repurchase_time_curve, A.REPURCHASE_TIME_CURVE_SQL),
+    "seller_governance_followup": (sellers.run_seller_governance_followup, A.SELLER_GOVERNANCE_FOLLOWUP_SQL),
     "orders_obt": (catalog.run_build_orders_obt, "SELECT * FROM obt"),
     "items_atomic": (catalog.run_build_items_atomic, "SELECT * FROM items"),
     "user_first_order": (catalog.run_build_user_first_order, "SELECT * FROM first_order"),
@@ -73,7 +78,8 @@ def test_matches_reference_sql(spark, sf_dir, duck, name):
 ODD_CASES = ["orders_obt", "items_atomic", "user_first_order", "first_order_categories", "user_rfm",
              "dq_obt_report", "raw_table_profile", "seller_segments",
              "describe_order_metrics", "delay_review_spearman", "entry_category_ltv", "review_lag_profile",
-             "route_delivery_kpis"]
+             "route_delivery_kpis", "overdue_order_watchlist", "late_cause_split", "second_order_categories",
+             "repurchase_time_curve", "seller_governance_followup"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
@@ -147,3 +153,23 @@ def test_approx_category_price_quantiles_within_rank_error(spark, sf_dir, duck):
             assert sum(1 for x in vals if x < v) <= (q + 0.01) * n
             assert sum(1 for x in vals if x <= v) >= (q - 0.01) * n
         assert r["p50"] <= r["p90"]
+
+
+def test_scorecard_repeats_the_single_figures(spark, sf_dir):
+    found = {r.metric: r.value for r in scorecard.run_headline_scorecard(spark, sf_dir).collect()}
+    assert len(found) == 14
+    assert found["review_coverage"] == reviews.run_review_coverage(spark, sf_dir).first().coverage
+    assert found["repurchase_rate_90d"] == repurchase.run_repurchase_rate(spark, sf_dir).first().repurchase_rate
+    exposure = sellers.run_risk_exposure(spark, sf_dir).first()
+    assert (found["bad_sellers"], found["bad_seller_exposure"]) == (exposure.bad_sellers, float(exposure.exposure))
+
+
+def test_value_gate_passes_sound_models_and_names_faults(spark, sf_dir, odd_dir):
+    for folder in (sf_dir, odd_dir):
+        rows = quality.run_user_value_gate(spark, folder).collect()
+        assert len(rows) == 9 and all(r.passed for r in rows), rows
+    m = catalog.kept_models(spark, sf_dir)
+    bad = m.rfm.selectExpr("* except (m_score)", "6 as m_score")
+    failed = {r["check"] for r in quality.user_value_gate(m.obt, m.metrics.selectExpr("* except (monetary_90d)", "monetary_long + 1 as monetary_90d"), bad)
+              .where("not passed").collect()}
+    assert failed == {"value_windows", "score_domain"}
