@@ -133,12 +133,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     Rows repeated in `docs` stay repeated.
     """
     prints = stored(with_fingerprints(docs.select("doc_id", "text"), shingle).drop("text"), "document-fingerprints")
-    found = components(fingerprint_links(prints, radius))
-    grouped = prints.join(found.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "doc_id", "fingerprint", F.coalesce("component", "fingerprint").alias("component"))
-    grouped = stored(grouped, "fingerprint-groups")
-    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(smallest, "component").select("doc_id", "fingerprint", "component_id")
+    # Components are settled over distinct fingerprints. Stored, they meet the documents in a join that Spark can split where copies abound.
+    found = components(fingerprint_links(prints, radius)).withColumnRenamed("node", "fingerprint")
+    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")).join(found, "fingerprint", "left")
+    first = stored(first.select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")), "fingerprint-components")
+    smallest = stored(first.groupBy("component").agg(F.min("first_id").alias("component_id")), "component-ids")
+    groups = stored(first.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint-groups")
+    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
