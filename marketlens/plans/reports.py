@@ -14,9 +14,19 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import scratch_path, shared_dir
-from ..sources.ingest import ingest_dataset
-from ..sources.raw import RawTables
-from ..sources.store import ModelStore
+from ..sources.csv import read_raw_csv
+from ..sources.ingest import (
+    MULTI_LINE_TABLES,
+    MissingRawFiles,
+    checked_identifier,
+    export_path,
+    ingest_dataset,
+    missing_exports,
+    read_catalog_table,
+    write_catalog_table,
+)
+from ..sources.raw import RAW_TABLES, RawTables
+from ..sources.store import MODEL_ORDER, ModelStore, NamedModelStore
 from . import categories as cat
 from . import quality as dq
 from . import repurchase as rep
@@ -139,6 +149,26 @@ def refresh_all(spark: SparkSession, exports_dir: str, work_dir: str) -> DataFra
     return out
 
 
+def publish_named_tables(spark: SparkSession, exports_dir: str, raw_schema: str = "raw", analysis_schema: str = "analysis") -> DataFrame:
+    """Load the eight exports into named tables, build the six models from those into named tables, and list all 14.
+
+    Unsafe schema names and missing files are refused before anything is written.
+    Each table replaces its earlier version whole; other tables in the schemas stay.
+    """
+    for schema in (raw_schema, analysis_schema):
+        checked_identifier(schema)
+    missing = missing_exports(spark, exports_dir)
+    if missing:
+        raise MissingRawFiles("missing raw export files: " + ", ".join(missing))
+    for name in RAW_TABLES:
+        write_catalog_table(read_raw_csv(spark, export_path(exports_dir, name), multi_line=name in MULTI_LINE_TABLES), raw_schema, name)
+    raw = RawTables.from_frames(spark, **{t: read_catalog_table(spark, raw_schema, t) for t in RAW_TABLES})
+    NamedModelStore(spark, analysis_schema).materialize(raw)
+    held = [(schema, t, read_catalog_table(spark, schema, t)) for schema, names in ((raw_schema, RAW_TABLES), (analysis_schema, MODEL_ORDER)) for t in names]
+    return spark.createDataFrame([(schema, t, df.count(), len(df.columns)) for schema, t, df in held],
+                                 "schema_name string, table_name string, rows bigint, columns int")
+
+
 def _out_dir(spark: SparkSession, name: str) -> str:
     shared_dir(spark)
     return scratch_path(spark, name)

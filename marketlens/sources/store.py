@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..plans import orders as orders_mod
 from ..plans import users as users_mod
+from .ingest import read_catalog_table, write_catalog_table
 from .raw import RawTables
 
 MODEL_ORDER = (
@@ -57,3 +58,14 @@ class ModelStore:
         self.write("user_rfm", users_mod.user_rfm(metrics, checkpoint_input=False))
         counts = [(m, self.read(m).count()) for m in MODEL_ORDER]
         return self.spark.createDataFrame(counts, "model string, rows bigint")
+
+
+class NamedModelStore(ModelStore):
+    """The models as tables of a schema in the session catalog; `root` is the schema's name."""
+
+    def read(self, model: str, require_rows: bool = False) -> DataFrame:
+        return read_catalog_table(self.spark, self.root, model, require_rows)
+
+    def write(self, model: str, df: DataFrame) -> DataFrame:
+        write_catalog_table(df, self.root, model)
+        return self.read(model)
