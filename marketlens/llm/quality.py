@@ -1,7 +1,8 @@
 """Document quality: word statistics and character n-gram perplexity within bands of each language.
 
-Spark counts the byte n-grams of every document per language. From these counts a modified
-Kneser-Ney model is built and kept in sorted arrays of n-gram keys. A document
+Spark counts the byte n-grams of every document per language. From these counts it works out two
+modified Kneser-Ney models, one for each half of the texts. A document is scored by the half it
+is not in, since a model that has learned a text, noise too, finds it likely. A document
 is rejected if its perplexity lies outside the band of its language, too high
 (noise) or too low (boilerplate and repetition).
 """
@@ -9,18 +10,20 @@ is rejected if its perplexity lies outside the band of its language, too high
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .frames import add_columns, stored, table
 from .words import Words, slices, utf8, whole_windows, window_hashes
 
 ORDER = 5
+HALVES = (0, 1)
 SYMBOLS = b"#*$%&|<>"
 _BITS = np.uint64(8 * ORDER)
 
@@ -65,106 +68,136 @@ def _add(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarra
     keys, at = np.unique(np.concatenate([left[0], right[0]]), return_inverse=True)
     return keys, np.bincount(at, np.concatenate([left[1], right[1]]), len(keys)).astype(np.int64)
 
+def halved(docs: DataFrame) -> DataFrame:
+    """Add `half`, 0 or 1 by the text, so that copies of a text lie in the same half."""
+    return docs.withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)))
+
+
 def count_grams(docs: DataFrame, languages: list[str], held: int = 1_000_000) -> DataFrame:
-    """(gram, uses) over all texts but those with over one symbol in a hundred bytes, which teach no language. A task adds up to `held` n-grams before it passes them on."""
+    """(gram, uses_0, uses_1): uses in each half of the texts. A task adds up to `held` n-grams before it passes them on.
+
+    Texts with over one symbol in a hundred bytes teach no language: their n-grams are listed, but add no uses.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         empty = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         sums = empty
 
         def out() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(sums[0].view(np.int64)), pa.array(sums[1])], names=["gram", "uses"])
+            grams, half = (sums[0] >> np.uint64(1)).view(np.int64), (sums[0] & np.uint64(1)).view(np.int64)
+            return pa.RecordBatch.from_arrays([pa.array(grams), pa.array(sums[1] * (1 - half)), pa.array(sums[1] * half)], names=["gram", "uses_0", "uses_1"])
 
         for batch in batches:
             for part in slices(batch):
-                plain = pa.array(_symbol_share(part.column("text")) <= 0.01)
-                keys, _ = _grams(part.column("text").filter(plain), _numbers(part.column("lang").filter(plain), languages))
-                sums = _add(sums, np.unique(keys, return_counts=True))
+                keys, owner = _grams(part.column("text"), _numbers(part.column("lang"), languages))
+                keys = keys << np.uint64(1) | part.column("half").to_numpy().astype(np.uint64)[owner]
+                plain = (_symbol_share(part.column("text")) <= 0.01)[owner]
+                listed = np.unique(keys[~plain])
+                sums = _add(_add(sums, np.unique(keys[plain], return_counts=True)), (listed, np.zeros(len(listed), np.int64)))
                 if len(sums[0]) > held:
                     yield out()
                     sums = empty
         yield out()
 
-    return docs.select("text", "lang").mapInArrow(count, "gram bigint, uses bigint").groupBy("gram").agg(F.sum("uses").alias("uses"))
+    counted = halved(docs.select("text", "lang")).mapInArrow(count, "gram bigint, uses_0 bigint, uses_1 bigint")
+    return counted.groupBy("gram").agg(*(F.sum(f"uses_{h}").alias(f"uses_{h}") for h in HALVES))
 
 def _numbers(column: pa.Array, languages: list[str]) -> np.ndarray:
     """Number of each language; others and null share the last."""
     found = pc.index_in(column, pa.array(languages, pa.string()))
     return pc.fill_null(found, len(languages)).to_numpy(zero_copy_only=False)
 
-@dataclass
-class Level:
-    """N-grams of one length: sorted keys with log probabilities, and sorted contexts with log back-off weights."""
-
-    keys: np.ndarray
-    chance: np.ndarray
-    contexts: np.ndarray
-    backoff: np.ndarray
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
-    return at, (keys[at] == wanted) if len(keys) else np.zeros(len(wanted), bool)
-
-def _shorter(keys: np.ndarray, size: int) -> np.ndarray:
-    """Keys without their first byte, for n-grams of `size` bytes."""
-    language = keys >> _BITS << _BITS
-    return language | (keys & np.uint64((1 << 8 * (size - 1)) - 1))
-
-def _context(keys: np.ndarray) -> np.ndarray:
-    """Keys without their last byte."""
-    return (keys >> _BITS << _BITS) | ((keys & np.uint64((1 << 8 * ORDER) - 1)) >> np.uint64(8))
-
-class KneserNey:
-    """Interpolated modified Kneser-Ney model of byte n-grams of up to `ORDER`, for several languages."""
-
-    def __init__(self, keys: np.ndarray, uses: np.ndarray):
-        order = np.argsort(keys)
-        counts = [(keys[order], uses[order])]
-        for size in range(ORDER, 1, -1):  # below the longest: in how many different places an n-gram occurs
-            counts.append(np.unique(_shorter(counts[-1][0], size), return_counts=True))
-        self.levels: list[Level] = []
-        for keys, uses in reversed(counts):
-            self.levels.append(self._level(keys, uses, len(self.levels) + 1))
-
-    def _level(self, keys: np.ndarray, uses: np.ndarray, size: int) -> Level:
-        n = [max(int((uses == i).sum()), 1) for i in range(1, 5)]
+def _fewer(counts: DataFrame, size: int) -> DataFrame:
+    """From n-grams of `size` bytes to those one byte shorter: in how many different places each half of the texts has them."""
+    return counts.groupBy(_shorter(size).alias("gram")).agg(*(F.count_if(F.col(f"uses_{h}") > 0).alias(f"uses_{h}") for h in HALVES))
+
+
+def _shorter(size: int) -> Column:
+    """The n-gram without its first byte, for n-grams of `size` bytes."""
+    return F.expr(f"shiftleft(shiftright(gram, {8 * ORDER}), {8 * ORDER}) | (gram & {(1 << 8 * (size - 1)) - 1}L)")
+
+
+def _discounts(counts: DataFrame) -> dict[int, list[float]]:
+    """For each half, what an n-gram with one, two, and three or more uses gives up to unseen ones."""
+    seen = counts.agg(*(F.count_if(F.col(f"uses_{h}") == i).alias(f"n{h}{i}") for h in HALVES for i in range(1, 5))).first()
+    out = {}
+    for h in HALVES:
+        n = [max(seen[f"n{h}{i}"], 1) for i in range(1, 5)]
         y = n[0] / (n[0] + 2 * n[1])
-        discount = np.clip([0, *(i - (i + 1) * y * n[i] / n[i - 1] for i in (1, 2, 3))], 0, [0, 0.95, 1.95, 2.95])
-        taken = discount[np.minimum(uses, 3)]
-        contexts, of = np.unique(_context(keys), return_inverse=True)
-        total = np.bincount(of, uses, len(contexts))
-        backoff = np.maximum(np.bincount(of, taken, len(contexts)) / np.maximum(total, 1), 1e-9)
-        lower = self._lower(_shorter(keys, size)) if size > 1 else np.full(len(keys), 1 / 256)
-        return Level(keys, np.log((uses - taken) / total[of] + backoff[of] * lower), contexts, np.log(backoff))
-
-    def _lower(self, keys: np.ndarray) -> np.ndarray:
-        return np.exp(self.log_chance(keys))
-
-    def log_chance(self, keys: np.ndarray) -> np.ndarray:
-        """Log probability of the last byte of each key after the bytes before it."""
+        out[h] = [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0), i - 0.05) for i in (1, 2, 3)]
+    return out
+
+
+def chances(counts: DataFrame) -> DataFrame:
+    """(gram, chance_0, chance_1): log probability of the last byte of every n-gram after the bytes before it.
+
+    `counts` has the uses of each n-gram in either half of the texts, and each half has an interpolated
+    modified Kneser-Ney model of its own. An n-gram that only the other half holds gets its
+    probability from the shorter ones. At most 256 n-grams share a context or an ending, so no key gathers many rows.
+    """
+    levels = [counts]
+    for size in range(ORDER, 1, -1):
+        levels.append(stored(_fewer(levels[-1], size), "shorter-grams"))
+    lower = None
+    for size, level in enumerate(reversed(levels), 1):
+        taken = _discounts(level)
+        context = Window.partitionBy(F.expr(f"shiftright(gram, {8 * ORDER})"), F.expr(f"shiftright(gram & {(1 << 8 * ORDER) - 1}L, 8)"))
+        for h in HALVES:
+            uses = F.col(f"uses_{h}")
+            level = level.withColumn(f"taken_{h}", F.when(uses == 0, 0.0).when(uses == 1, taken[h][0]).when(uses == 2, taken[h][1]).otherwise(taken[h][2]))
+        level = level.select("*", *(F.sum(f"{name}_{h}").over(context).alias(f"all_{name}_{h}") for h in HALVES for name in ("uses", "taken")))
+        if lower is None:
+            level = level.select("*", *(F.lit(1 / 256).alias(f"lower_{h}") for h in HALVES))
+        else:
+            level = level.withColumn("ending", _shorter(size)).join(lower, "ending")
+        level = level.select("gram", *(F.expr(
+            f"if(all_uses_{h} = 0, lower_{h}, (uses_{h} - taken_{h} + greatest(all_taken_{h}, 1e-9 * all_uses_{h}) * lower_{h}) / all_uses_{h})").alias(f"lower_{h}") for h in HALVES))
+        lower = level.withColumnRenamed("gram", "ending")
+    return lower.select(F.col("ending").alias("gram"), *(F.log(f"lower_{h}").cast("float").alias(f"chance_{h}") for h in HALVES))
+
+
+@dataclass
+class Model:
+    """All n-grams with their log probabilities, in sorted parts of bounded size. `firsts` has the lowest n-gram of each part but the first."""
+
+    firsts: np.ndarray
+    parts: list[Broadcast]
+    held: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
+
+    def _part(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        """A part as sorted n-grams and their log probabilities. Few are in memory at once; the others are read again from the local disk."""
+        if number not in self.held:
+            while len(self.held) >= 4:
+                self.held.pop(next(iter(self.held)))
+            part = self.parts[number]
+            self.held[number] = part.load_from_path(part._path) if hasattr(part, "_path") else part.value
+        return self.held[number]
+
+    def log_chance(self, keys: np.ndarray, half: np.ndarray) -> np.ndarray:
+        """Log probability of n-grams of the corpus by the model of `half`."""
         out = np.zeros(len(keys))
-        left = np.arange(len(keys))
-        for size in range(len(self.levels), 0, -1):
-            level = self.levels[size - 1]
-            at, hit = _find(level.keys, keys)
-            out[left[hit]] += level.chance[at[hit]]
-            left, keys = left[~hit], keys[~hit]
-            at, known = _find(level.contexts, _context(keys))
-            out[left[known]] += level.backoff[at[known]]
-            keys = _shorter(keys, size)
-        out[left] += np.log(1 / 256)
+        of = np.searchsorted(self.firsts, keys, side="right")
+        for number in np.unique(of):
+            here = np.flatnonzero(of == number)
+            grams, chance = self._part(int(number))
+            out[here] = chance[np.searchsorted(grams, keys[here]), half[here]]
         return out
 
-def train(docs: DataFrame, languages: list[str], least_share: float = 5e-7) -> KneserNey:
-    """Model of all texts in `docs` (text, lang).
 
-    N-grams that make up less than `least_share` of all are left to the shorter ones. So the
-    model has at most 1 / least_share n-grams, however large the corpus is.
-    """
-    counts = stored(count_grams(docs, languages), "gram-counts")
-    total = counts.agg(F.sum("uses")).first()[0] or 0
-    kept = counts.where(F.col("uses") >= least_share * total).toPandas()
-    return KneserNey(kept["gram"].to_numpy(np.int64).view(np.uint64), kept["uses"].to_numpy(np.int64))
+def train(docs: DataFrame, languages: list[str], part_grams: int = 4_000_000) -> Model:
+    """Model of all texts in `docs` (text, lang), in parts of about `part_grams` n-grams."""
+    grams = chances(stored(count_grams(docs, languages), "gram-counts"))
+    grams = stored(grams.repartitionByRange("gram").sortWithinPartitions("gram"), "gram-chances")
+    parts = max(1, -(-grams.count() // part_grams))
+    firsts = grams.agg(F.percentile_approx("gram", [i / parts for i in range(1, parts)], 100 * parts)).first()[0] if parts > 1 else []
+    firsts, shared = sorted(set(firsts or [])), []
+    for low, high in zip([None, *firsts], [*firsts, None]):
+        part = grams if low is None else grams.where(F.col("gram") >= low)
+        rows = (part if high is None else part.where(F.col("gram") < high)).toPandas().sort_values("gram")
+        shared.append(docs.sparkSession.sparkContext.broadcast(
+            (rows["gram"].to_numpy(np.int64).view(np.uint64), rows[["chance_0", "chance_1"]].to_numpy(np.float32))))
+    return Model(np.array(firsts, np.uint64), shared)
+
 
 STATISTICS = "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint"
 
@@ -203,7 +236,7 @@ def statistics(texts: pa.Array, window: int = 5) -> dict[str, np.ndarray]:
             "n_symbols": _per_text(_marks(data), words.text_at), "n_dup_lines": all_lines - new,
             "n_repeat_words": _per_text(repeated, words.first)}
 
-def judge(docs: DataFrame, below: float = 15, above: float = 40, least_share: float = 5e-7) -> DataFrame:
+def judge(docs: DataFrame, below: float = 15, above: float = 40, part_grams: int = 4_000_000) -> DataFrame:
     """Word statistics, `perplexity`, `base_failed` and `kept` for each row (doc_id, text, lang).
 
     `base_failed`: fewer than ten words, or over a fifth of them in repeated five-word windows. The
@@ -212,17 +245,18 @@ def judge(docs: DataFrame, below: float = 15, above: float = 40, least_share: fl
     whose perplexity varies more. A null text has no words; rows without a language share one band.
     """
     docs = docs.select("doc_id", "text", "lang")
-    languages = [r[0] for r in docs.where("lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect()]
-    shared = docs.sparkSession.sparkContext.broadcast(train(docs, languages, least_share))
+    languages = [r[0] for r in docs.where("lang is not null").select("lang").distinct().orderBy("lang").collect()]
+    model = train(docs, languages, part_grams)
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         out = statistics(batch.column("text"))
         keys, owner = _grams(batch.column("text"), _numbers(batch.column("lang"), languages))
         size = np.bincount(owner, minlength=batch.num_rows)
-        out["log_perplexity"] = -np.bincount(owner, shared.value.log_chance(keys), batch.num_rows) / np.maximum(size, 1)
+        other = 1 - batch.column("half").to_numpy()
+        out["log_perplexity"] = -np.bincount(owner, model.log_chance(keys, other[owner]), batch.num_rows) / np.maximum(size, 1)
         return {name: pa.array(values) for name, values in out.items()}
 
-    scored = add_columns(docs, compute, STATISTICS + ", log_perplexity double").drop("text").withColumn(
+    scored = add_columns(halved(docs), compute, STATISTICS + ", log_perplexity double").drop("text", "half").withColumn(
         "base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"))
     scored = stored(scored.withColumn("band", F.coalesce("lang", F.lit(""))), "document-perplexity")
     passed = scored.where("not base_failed")

@@ -21,6 +21,8 @@ from xxhash import xxh64_intdigest
 from marketlens.llm import chat, fingerprints, language, packing, quality, repeats, simhash, tokens, toxicity, warc
 from marketlens.llm.components import components
 
+from kneser_ney import KneserNey
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, Text2 string, score double"
 PASSAGE = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen"
@@ -106,12 +108,27 @@ def test_quality_bands_keep_clean_documents(spark, none, sf_dir):
 
 def test_probabilities_after_a_context_sum_to_one():
     keys, _ = quality._grams(pa.array(["banana bandana cabana ban"] * 3), np.zeros(3, np.int64))
-    model = quality.KneserNey(*np.unique(keys, return_counts=True))
+    model = KneserNey(*np.unique(keys, return_counts=True))
     for context in (b"bana", b" ban", b"zzzz"):
         start = np.uint64(int.from_bytes(context, "big") << 8)
         assert np.exp(model.log_chance(start + np.arange(256, dtype=np.uint64))).sum() == pytest.approx(1, abs=0.01)
 
 
+def test_every_n_gram_of_every_language_has_the_probability_of_the_other_half(spark):
+    names = [f"l{i:03}" for i in range(230)]
+    rows = [(text.replace("an", name[-2:]), name) for name in names for text in ("banana bandana", "cabana ban", "band and banner")]
+    texts = spark.createDataFrame(rows + [("no language", None)], "text string, lang string")
+    counts = quality.count_grams(texts, names).toPandas()
+    grams = counts["gram"].to_numpy(np.int64).view(np.uint64)
+    assert len(np.unique(grams >> np.uint64(40))) == 231
+    model = quality.train(texts, names, part_grams=1000)
+    assert len(model.parts) > 4
+    for half in quality.HALVES:
+        uses = counts[f"uses_{half}"].to_numpy(np.int64)
+        expected = KneserNey(grams[uses > 0], uses[uses > 0]).log_chance(grams)
+        assert model.log_chance(grams, np.full(len(grams), half)) == pytest.approx(expected, abs=1e-4)
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     body = "<p>same</p>" * 20
     rows = [(1, "http://a/ü b", body), (2, None, body), (3, "http://c", None), (4, "http://d", "tiny"), (5, "http://e", "tiny"), (0, "http://f", "é" * 90_000)]
