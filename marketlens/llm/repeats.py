@@ -6,7 +6,8 @@ wherever they stand, and neighbouring windows mostly share one.
 
 1. Find anchors that more than one document holds. Only these can lie in a repeat.
 2. Cut the text around each such anchor out of its documents and send it to
-   the shard of that anchor.
+   the shard of that anchor. Around an anchor that very many passages hold, cut
+   single windows and send each to the shard of all its words.
 3. In a shard, confirm the phrases that several documents hold, compile them
    into an Aho-Corasick automaton and stream the cut texts through it to locate
    every occurrence.
@@ -86,13 +87,31 @@ def shared_anchors(docs: DataFrame, window: int, anchor: int) -> DataFrame:
             .where("others or at % 2 = 1").groupBy("doc_id").agg(F.collect_list(F.expr("cast(at div 2 as int)")).alias("starts")))
 
 
-def cut_passages(marked: DataFrame, window: int, anchor: int) -> DataFrame:
+def common_anchors(docs: DataFrame, window: int, anchor: int, many: int = 4096, one_of: int = 16) -> np.ndarray:
+    """Sorted hashes of the anchors with about `many` passages or more, judged by one of `one_of` documents."""
+
+    def find(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        keys, uses = np.unique(anchor_runs(Words.of(batch.column("text")), window, anchor)[0], return_counts=True)
+        return {"place": pa.array(keys.view(np.int64)), "uses": pa.array(uses)}
+
+    some = docs.where(F.col("doc_id").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(one_of)) == 0))
+    found = emit_rows(some, find, "place bigint, uses bigint").groupBy("place").agg(F.sum("uses").alias("uses"))
+    places = found.where(F.col("uses") * one_of >= many).select("place").toArrow()["place"].to_numpy()
+    return np.sort(places.view(np.uint64))
+
+
+def cut_passages(marked: DataFrame, window: int, anchor: int, common: np.ndarray) -> DataFrame:
     """The words around each start in `marked` (doc_id, text, starts), placed by their anchor.
 
+    Around a `common` anchor each window is a passage of its own, placed by all its words. So only
+    equal windows meet there, however many different texts hold the anchor.
+
     `passage` is null where a copy in the same slice has a smaller id: then all
     `length` words from word `at` on are repeats.
     """
 
+    shared = marked.sparkSession.sparkContext.broadcast(common)
+
     def cut(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         words = Words.of(batch.column("text"))
         keys, starts, lasts = anchor_runs(words, window, anchor)
@@ -100,7 +119,14 @@ def cut_passages(marked: DataFrame, window: int, anchor: int) -> DataFrame:
         held = batch.column("starts")
         wanted = np.repeat(words.first[:-1], np.diff(held.offsets.to_numpy())) + held.flatten().to_numpy()
         kept = np.isin(starts, wanted)
-        keys, starts, lasts, owner = keys[kept], starts[kept], lasts[kept], owner[kept]
+        keys, starts, lasts = keys[kept], starts[kept], lasts[kept]
+        single = np.isin(keys, shared.value)
+        if single.any():
+            sizes = (lasts - starts + 1)[single]
+            each = np.repeat(starts[single] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            keys = np.concatenate([keys[~single], window_hashes(words.hashes(), window)[each]])
+            starts, lasts = np.concatenate([starts[~single], each]), np.concatenate([lasts[~single], each])
+        owner = words.owner()[starts]
         ids, at = batch.column("doc_id").to_numpy()[owner], starts - words.first[owner]
         joined, _ = words.joined()
         lengths = np.concatenate([[0], np.cumsum(words.ends - words.starts + 1)])
@@ -185,7 +211,7 @@ def _distinct(rows: list[tuple]) -> list[tuple]:
     return list(kept.values())
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, anchor: int = 4) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 13, anchor: int = 4, many: int = 4096) -> DataFrame:
     """(doc_id, n_words, n_removed, kept): each text without the words that lie in a window
     which also starts in a document with a smaller doc_id. Kept words are joined by one space.
 
@@ -195,7 +221,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, anchor: int = 4) -> DataFr
     """
     docs = docs.select("doc_id", "text")
     marked = docs.join(shared_anchors(docs, window, anchor), "doc_id", "left")
-    located = locate_repeats(cut_passages(marked, window, anchor), window)
+    located = locate_repeats(cut_passages(marked, window, anchor, common_anchors(docs, window, anchor, many)), window)
     ranges = stored(located, "repeats").groupBy("doc_id").agg(F.collect_list("at").alias("at"), F.collect_list("end").alias("end"))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

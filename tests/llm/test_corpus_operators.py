@@ -173,6 +173,17 @@ def test_repeated_passages_are_cut(docs, none):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_different_passages_around_a_common_anchor_do_not_gather(spark):
+    texts = [(i, f"{PASSAGE} tail{i} " + " ".join(f"w{i % 50}x{k}" for k in range(14))) for i in range(400)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(8)
+    common = repeats.common_anchors(docs, 13, 4, many=64)
+    marked = docs.join(repeats.shared_anchors(docs, 13, 4), "doc_id")
+    placed = repeats.cut_passages(marked, 13, 4, common).where("passage is not null")
+    assert placed.groupBy("place").agg(F.count_distinct("passage").alias("n")).agg(F.max("n")).first()[0] < 64
+    found = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in repeats.remove_repeats(docs, many=64).collect()}
+    assert found == _without_repeats(texts)
+
+
 def test_repeats_across_automata():
     pass_on = [(1, i, PASSAGE + f" {i % 3}") for i in range(9)]
     found = list(repeats._repeats(pass_on, 13))
