@@ -193,9 +193,9 @@ def train(docs: DataFrame, languages: list[str], part_grams: int = 4_000_000) ->
     firsts, shared = sorted(set(firsts or [])), []
     for low, high in zip([None, *firsts], [*firsts, None]):
         part = grams if low is None else grams.where(F.col("gram") >= low)
-        rows = (part if high is None else part.where(F.col("gram") < high)).toPandas().sort_values("gram")
+        rows = (part if high is None else part.where(F.col("gram") < high)).toArrow().sort_by("gram")
         shared.append(docs.sparkSession.sparkContext.broadcast(
-            (rows["gram"].to_numpy(np.int64).view(np.uint64), rows[["chance_0", "chance_1"]].to_numpy(np.float32))))
+            (rows["gram"].to_numpy().view(np.uint64), np.stack([rows[f"chance_{h}"].to_numpy() for h in HALVES], axis=1))))
     return Model(np.array(firsts, np.uint64), shared)
 
 
@@ -236,13 +236,13 @@ def statistics(texts: pa.Array, window: int = 5) -> dict[str, np.ndarray]:
             "n_symbols": _per_text(_marks(data), words.text_at), "n_dup_lines": all_lines - new,
             "n_repeat_words": _per_text(repeated, words.first)}
 
-def judge(docs: DataFrame, below: float = 15, above: float = 40, part_grams: int = 4_000_000) -> DataFrame:
+def judge(docs: DataFrame, below: float = 2, above: float = 1, part_grams: int = 4_000_000) -> DataFrame:
     """Word statistics, `perplexity`, `base_failed` and `kept` for each row (doc_id, text, lang).
 
-    `base_failed`: fewer than ten words, or over a fifth of them in repeated five-word windows. The
-    band of a language lies around the median log perplexity of its documents that pass this. It reaches
-    `below` and `above` median deviations to either side, and further for texts shorter than the median,
-    whose perplexity varies more. A null text has no words; rows without a language share one band.
+    `base_failed`: fewer than ten words, or over a fifth of them in repeated five-word windows.
+    Limits are set for each language and length class (powers of two of characters) from the log perplexity of
+    all its documents: `below` times the distance from the median to the lowest tenth under that tenth, and `above` times the
+    distance to the highest tenth over that one. A null text has no words; rows without a language share their limits.
     """
     docs = docs.select("doc_id", "text", "lang")
     languages = [r[0] for r in docs.where("lang is not null").select("lang").distinct().orderBy("lang").collect()]
@@ -258,17 +258,13 @@ def judge(docs: DataFrame, below: float = 15, above: float = 40, part_grams: int
 
     scored = add_columns(halved(docs), compute, STATISTICS + ", log_perplexity double").drop("text", "half").withColumn(
         "base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"))
-    scored = stored(scored.withColumn("band", F.coalesce("lang", F.lit(""))), "document-perplexity")
-    passed = scored.where("not base_failed")
-    middle = passed.groupBy("band").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("middle"),
-                                         F.percentile_approx("word_chars", 0.5, 10_000).alias("size"))
-    spread = (passed.join(F.broadcast(middle), "band").groupBy("band", "middle", "size")
-              .agg(F.percentile_approx(F.expr("abs(log_perplexity - middle)"), 0.5, 10_000).alias("spread")))
-    joined = scored.join(F.broadcast(spread), "band", "left")
-    unit = "(spread + 0.002) * sqrt(1 + size / greatest(word_chars, 1))"
-    inside = F.expr(f"log_perplexity between middle - {below} * {unit} and middle + {above} * {unit}")
+    scored = scored.withColumn("band", F.coalesce("lang", F.lit(""))).withColumn("size", F.expr("cast(log2(greatest(word_chars, 1)) as int)"))
+    scored = stored(scored, "document-perplexity")
+    limits = scored.groupBy("band", "size").agg(F.percentile_approx("log_perplexity", [0.1, 0.5, 0.9], 10_000).alias("q"))
+    joined = scored.join(F.broadcast(limits), ["band", "size"])
+    inside = F.expr(f"log_perplexity between q[0] - {below} * (q[1] - q[0]) and q[2] + {above} * (q[2] - q[1])")
     return joined.select("doc_id", "lang", *(c.split()[0] for c in STATISTICS.split(", ")), F.exp("log_perplexity").alias("perplexity"),
-                         "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(False))).alias("kept"))
+                         "base_failed", (~F.col("base_failed") & inside).alias("kept"))
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Word statistics and the quality verdict of every document."""

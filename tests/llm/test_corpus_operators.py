@@ -129,6 +129,17 @@ def test_every_n_gram_of_every_language_has_the_probability_of_the_other_half(sp
         assert model.log_chance(grams, np.full(len(grams), half)) == pytest.approx(expected, abs=1e-4)
 
 
+def test_noise_is_rejected_in_a_language_of_two_unlike_sources(spark):
+    # Made up for the test: two kinds of prose with words of their own, and random letters as noise.
+    rng = np.random.default_rng(3)
+    letters = np.array(list("abcdefghijklmnopqrstuvwxyz"))
+    plain, rich = (["".join(rng.choice(letters, 6)) for _ in range(n)] for n in (60, 3000))
+    rows = [(i, " ".join(rng.choice(rich if i % 3 == 0 else plain, 60)), "xx") for i in range(600)]
+    rows += [(600 + i, " ".join("".join(map(chr, rng.integers(0x4E00, 0x9FFF, 6))) for _ in range(60)), "xx") for i in range(12)]
+    found = quality.judge(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).toPandas().set_index("doc_id")["kept"]
+    assert found[found.index < 600].mean() > 0.97 and not found[found.index >= 600].any()
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     body = "<p>same</p>" * 20
     rows = [(1, "http://a/ü b", body), (2, None, body), (3, "http://c", None), (4, "http://d", "tiny"), (5, "http://e", "tiny"), (0, "http://f", "é" * 90_000)]
