@@ -76,18 +76,14 @@ def dataset_end_date(obt: DataFrame) -> DataFrame:
     return obt.agg(F.max(F.to_date("purchase_ts")).alias("end_date"))
 
 
-def user_metrics(obt: DataFrame, window_days: int = 90, horizons: tuple[int, int] = (90, 365)) -> DataFrame:
-    """Per buyer: dates, frequency, spend, delay, severe-late share, primary
-    state, censored 90-day repurchase and 90-day, 365-day and lifetime value.
+def buyer_history(obt: DataFrame, window_days: int = 90, horizons: tuple[int, int] = (90, 365)) -> DataFrame:
+    """Per buyer: what follows from their own orders alone, whatever others buy later.
 
     Order summary, primary state, repurchase and windowed value all come from
     one pass: the buyer-by-day rollup, one shuffle on user_id, a window for
-    the first date inside it, and one aggregate.
-
-    A buyer is eligible when the dataset end is at least first date + 90 days;
-    a repurchase is a later *date* within (first, first + 90]; ineligible
-    buyers get NULL.  The NULL buyer never matches anything, so it gets no
-    state, no repurchase and zero windowed value.
+    the first date inside it, and one aggregate. `returned` tells whether a later
+    date lies within the window after the first. The NULL buyer never matches anything, so
+    it gets no state, no repurchase and zero windowed value.
     """
     h_short, h_long = horizons
     days = user_day_summary(obt)
@@ -108,11 +104,9 @@ def user_metrics(obt: DataFrame, window_days: int = 90, horizons: tuple[int, int
         F.sum(F.when(F.col("d") <= F.date_add(first_d, h_short), F.col("gmv")).otherwise(F.lit(0))).alias("_m_short"),
         F.sum(F.when(F.col("d") <= F.date_add(first_d, h_long), F.col("gmv")).otherwise(F.lit(0))).alias("_m_long"),
     )
-    end = dataset_end_date(obt)
     known = F.col("user_id").isNotNull()
-    eligible = F.col("end_date") >= F.date_add(F.col("first_order_date"), window_days)
     zero = F.lit(0).cast("decimal(38,2)")
-    return agg.crossJoin(F.broadcast(end)).select(
+    return agg.select(
         "user_id",
         "first_order_date",
         "last_order_date",
@@ -121,14 +115,33 @@ def user_metrics(obt: DataFrame, window_days: int = 90, horizons: tuple[int, int
         F.col("avg_delay_days").cast("double").alias("avg_delay_days"),
         "severe_late_rate",
         F.when(known, F.col("latest_state.customer_state")).alias("primary_state"),
-        F.when(eligible, 1).otherwise(0).alias("eligible_repurchase_90d"),
-        F.when(eligible, F.when(known, F.col("_rep")).otherwise(0)).cast("int").alias("repurchase_within_90d"),
+        F.when(known, F.col("_rep")).otherwise(0).cast("int").alias("returned"),
         F.when(known, F.col("_m_short")).otherwise(zero).cast("decimal(38,2)").alias("monetary_90d"),
         F.when(known, F.col("_m_long")).otherwise(zero).cast("decimal(38,2)").alias("monetary_365d"),
         F.coalesce(F.col("monetary"), zero).cast("decimal(38,2)").alias("monetary_long"),
     )
 
 
+def metrics_at(history: DataFrame, end: DataFrame, window_days: int = 90) -> DataFrame:
+    """The buyer metrics as seen on the date in `end` (one row, end_date).
+
+    A buyer is eligible when that date is at least first date + 90 days;
+    a repurchase is a later *date* within (first, first + 90]; ineligible
+    buyers get NULL.
+    """
+    eligible = F.col("end_date") >= F.date_add(F.col("first_order_date"), window_days)
+    return history.crossJoin(F.broadcast(end)).withColumns({
+        "eligible_repurchase_90d": F.when(eligible, 1).otherwise(0),
+        "repurchase_within_90d": F.when(eligible, F.col("returned")),
+    }).select(*METRICS_COLUMNS)
+
+
+def user_metrics(obt: DataFrame, window_days: int = 90, horizons: tuple[int, int] = (90, 365)) -> DataFrame:
+    """Per buyer: dates, frequency, spend, delay, severe-late share, primary
+    state, censored 90-day repurchase and 90-day, 365-day and lifetime value."""
+    return metrics_at(buyer_history(obt, window_days, horizons), dataset_end_date(obt), window_days)
+
+
 def recency_frequency_scores(metrics: DataFrame) -> DataFrame:
     """recency_days against the latest last-order date, R score by 30/90/180/365
     day cut-offs, F score = frequency capped at 5."""

@@ -10,6 +10,7 @@ from ..plans import orders as orders_mod
 from ..plans import users as users_mod
 from .ingest import read_catalog_table, write_catalog_table
 from .raw import RawTables
+from .versions import TableVersions, version_changes
 
 MODEL_ORDER = (
     "orders_obt",
@@ -69,3 +70,40 @@ class NamedModelStore(ModelStore):
     def write(self, model: str, df: DataFrame) -> DataFrame:
         write_catalog_table(df, self.root, model)
         return self.read(model)
+
+
+class VersionedModelStore(ModelStore):
+    """The models as versions below a folder: each build adds one, and earlier ones stay readable.
+
+    Tables written since the last `publish` are read by this store alone.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.tables = TableVersions(spark, root)
+        self._written: dict[str, dict] = {}
+
+    def read(self, model: str, require_rows: bool = False, version: int | None = None) -> DataFrame:
+        df = self.tables.read(model, self._written.get(model) if version is None else None, version)
+        if require_rows and df.isEmpty():
+            raise ValueError(f"model {model} is empty")
+        return df
+
+    def write(self, model: str, df: DataFrame) -> DataFrame:
+        self._written[model] = self.tables.replace(model, df)
+        return self.read(model)
+
+    def publish(self) -> int:
+        """Make all tables written so far the current version."""
+        number = self.tables.publish(self._written)
+        self._written = {}
+        return number
+
+    def materialize(self, raw: RawTables) -> DataFrame:
+        counts = super().materialize(raw)
+        self.publish()
+        return counts
+
+    def changes(self, before: int, after: int) -> DataFrame:
+        """Per model: rows of both versions, and how many are unchanged, removed and added."""
+        return version_changes(self.tables, MODEL_ORDER, before, after)

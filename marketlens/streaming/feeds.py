@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.columns import to_int, to_ts
-from ..plans.incremental import OBT_SOURCES, RAW_COLUMNS, ObtStore
+from ..plans.incremental import OBT_SOURCES, RAW_COLUMNS, OrderTable
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -138,11 +138,11 @@ def stream_obt_refresh(spark: SparkSession, source_dirs: dict[str, str], work_di
 
     The five sources are merged into one stream, each row with the name of its
     table, so that a single query applies batches one after another; each batch is
-    landed and the orders it touches are built anew (``ObtStore``).
+    landed and the orders it touches are built anew (``OrderTable``).
     A child row arriving before its order is landed and picked up when the
     order arrives; one arriving long after rebuilds its order then.
     """
-    store = ObtStore(spark, os.path.join(work_dir, "store"), buckets)
+    store = OrderTable(spark, os.path.join(work_dir, "store"), buckets)
     parts = []
     for table in OBT_SOURCES:
         cols = RAW_COLUMNS[table]

@@ -9,13 +9,15 @@ import tempfile
 
 import pytest
 
-from marketlens.plans.incremental import ObtStore
+from marketlens.plans.catalog import Models
+from marketlens.plans.incremental import ModelTables, OrderTable
 from marketlens.plans.orders import orders_obt
 from marketlens.sources.csv import read_raw_csv
 from marketlens.sources.ingest import (MissingRawFiles, ingest_dataset, read_catalog_table,
                                        write_catalog_table)
 from marketlens.sources.raw import RAW_TABLES, RawTables
-from marketlens.sources.store import MODEL_ORDER, ModelStore
+from marketlens.sources.store import MODEL_ORDER, ModelStore, VersionedModelStore
+from marketlens.sources.versions import TableVersions, row_changes
 from marketlens.streaming import feeds
 
 from compare import assert_rows_equal, spark_rows
@@ -123,7 +125,7 @@ def test_incremental_upsert_equals_full_build_and_is_idempotent(spark, workdir):
              "order_payments": frame(spark, "order_payments", [payment("o1", "11.00"), payment("o2", "6.00"),
                                                                 payment("o3", "8.00")]),
              "order_reviews": frame(spark, "order_reviews", [review("o1", 5), review("o2", 1, "r2")])}
-    store = ObtStore(spark, os.path.join(workdir, "obt"), buckets=4)
+    store = OrderTable(spark, os.path.join(workdir, "obt"), buckets=4)
     store.apply(base, "b0")
     assert store.table().count() == 1
     store.apply(batch, "b1")
@@ -131,14 +133,98 @@ def test_incremental_upsert_equals_full_build_and_is_idempotent(spark, workdir):
     store.apply(batch, "b1")
     assert_rows_equal(spark_rows(store.table())[1], expected)
     store.compact()
-    assert len(store.versions()) == 1
+    assert len(store.tables.entries()["orders_obt"]["parts"]) == 1
     assert_rows_equal(spark_rows(store.table())[1], expected)
     # A later batch holds the one order it touches and leaves the stored files alone.
-    version = store.apply({"order_reviews": frame(spark, "order_reviews", [review("o3", 2, "r3")])}, "b2")
-    assert [r.order_id for r in spark.read.parquet(os.path.join(store.obt_path, version)).collect()] == ["o3"]
+    store.apply({"order_reviews": frame(spark, "order_reviews", [review("o3", 2, "r3")])}, "b2")
+    entry = store.tables.entries()["orders_obt"]
+    assert [r.order_id for r in store.tables.read("orders_obt", entry | {"parts": entry["parts"][1:]}).collect()] == ["o3"]
     assert {r.order_id: r.review_score for r in store.table().collect()} == {"o1": 5, "o2": 1, "o3": 2}
 
 
+MODEL_ATTRIBUTES = {"orders_obt": "obt", "items_atomic": "items", "user_first_order": "first_order",
+                    "user_first_order_categories": "first_categories", "user_metrics": "metrics", "user_rfm": "rfm"}
+
+
+def _assert_full_build(spark, tables: ModelTables, **held):
+    """All six stored models equal a build from the raw rows given."""
+    full = Models(raw(spark, **held))
+    for model, attribute in MODEL_ATTRIBUTES.items():
+        assert_rows_equal(spark_rows(tables.table(model))[1], spark_rows(getattr(full, attribute))[1])
+
+
+def test_models_follow_batches_like_full_builds(spark, workdir):
+    products = [{"product_id": "p1", "product_category_name": "cama"}]
+    names = [{"product_category_name": "cama", "product_category_name_english": "bed"}]
+    tables = ModelTables(spark, os.path.join(workdir, "models"), frame(spark, "products", products), frame(spark, "category_names", names), 4, most_parts=3)
+    held = {"products": products, "category_names": names}
+    first = {"shop_orders": [order("o1", "c1", "2022-01-01 10:00:00"), order("o2", "c2", "2022-01-05 10:00:00"), order("o9", "c9", "2022-01-06 10:00:00")],
+             "shop_customers": [customer("c1", "u1"), customer("c2", "u2")],
+             "order_lines": [line("o1", 1, "10.00"), line("o2", 1, "5.00", product="p2")], "order_payments": [payment("o1", "11.00")]}
+    # The second batch makes u1 and u2 eligible; only u1 is named by it.
+    second = {"shop_orders": [order("o3", "c3", "2022-03-01 10:00:00"), order("o4", "c4", "2022-06-01 10:00:00")],
+              "shop_customers": [customer("c3", "u1"), customer("c4", "u3")], "order_reviews": [review("o3", 2)]}
+    # Its corrected form cancels o4 and no longer has o3. A batch of buyer records then gives o2 to another buyer.
+    corrected = {"shop_orders": [order("o4", "c4", "2022-06-01 10:00:00", status="canceled"), order("o5", "c4", "2022-07-01 10:00:00")],
+                 "shop_customers": [customer("c4", "u3")], "order_reviews": [review("o1", 4)]}
+    moved = {"shop_customers": [customer("c2", "u3", "RJ"), customer("c9", None)]}
+
+    def apply(batch, name):
+        tables.apply({t: frame(spark, t, rows) for t, rows in batch.items()}, name)
+
+    def together(*batches):
+        return held | {t: [r for b in batches for r in b.get(t, [])] for t in ("shop_orders", "shop_customers", "order_lines", "order_payments", "order_reviews")}
+
+    apply(first, "first")
+    apply(second, "second")
+    _assert_full_build(spark, tables, **together(first, second))
+    version = tables.tables.versions()[-1]
+    files = {t: e["parts"][0] for t, e in tables.tables.entries().items()}
+    apply(corrected, "second")
+    apply(corrected, "second")
+    _assert_full_build(spark, tables, **together(first, corrected))
+    apply(moved, "moved")
+    _assert_full_build(spark, tables, **together(first, corrected, moved))
+    assert {r["order_id"] for r in tables.table(version=version).collect()} == {"o1", "o2", "o3", "o4", "o9"}
+    after = tables.tables.entries()
+    assert all(after[t]["parts"][0] == files[t] for t in ("orders_obt", "items_atomic")) and len(after["orders_obt"]["parts"]) <= 3
+
+
+def test_stopped_batch_changes_nothing(spark, workdir, monkeypatch):
+    store = OrderTable(spark, os.path.join(workdir, "obt"), buckets=2)
+    store.apply({"shop_orders": frame(spark, "shop_orders", [order("o1", "c1", "2022-01-01 10:00:00")])}, "b0")
+    later = {"shop_orders": frame(spark, "shop_orders", [order("o1", "c1", "2022-01-01 10:00:00", status="canceled"), order("o2", "c1", "2022-01-02 10:00:00")])}
+    with monkeypatch.context() as patched:
+        patched.setattr(TableVersions, "publish", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.apply(later, "b0")
+    assert [r.order_id for r in store.table().collect()] == ["o1"]
+    store.apply(later, "b0")
+    assert [r.order_id for r in store.table().collect()] == ["o2"]
+
+
+def test_every_build_of_the_models_stays_readable(spark, workdir):
+    store = VersionedModelStore(spark, os.path.join(workdir, "models"))
+    small = _small_raw(spark)
+    store.materialize(small)
+    first = store.read("orders_obt")
+    more = RawTables.from_frames(spark, **{t: small.table(t) for t in RAW_TABLES} | {"order_reviews": frame(spark, "order_reviews", [review("o1", 1), review("o2", 1, "r2")])})
+    store.materialize(more)
+    assert {r.order_id: r.review_score for r in first.collect()} == {"o1": 5, "o2": 1, "o3": None}
+    assert {r.order_id: r.review_score for r in store.read("orders_obt").collect()} == {"o1": 1, "o2": 1, "o3": None}
+    found = {r.model: tuple(r)[1:] for r in store.changes(1, 2).collect()}
+    assert found["orders_obt"] == (3, 3, 2, 1, 1) and found["user_metrics"] == (2, 2, 2, 0, 0)
+    # A build that stops before its end leaves the last complete version current.
+    store.write("orders_obt", first.limit(0))
+    assert VersionedModelStore(spark, store.root).read("orders_obt").count() == 3
+
+
+def test_row_changes_count_repeated_rows(spark):
+    before = spark.createDataFrame([("a", 0.1), ("a", 0.1), ("b", None), ("c", 1.0)], "k string, v double")
+    after = spark.createDataFrame([("a", 0.1 + 1e-12), ("b", None), ("b", None), ("c", 2.0)], "k string, v double")
+    assert tuple(row_changes(before, after).first()) == (4, 4, 2, 2, 2)
+
+
 def _stage(spark, table, rows, folder, parts):
     df = frame(spark, table, rows)
     df.repartition(parts).write.mode("overwrite").parquet(folder)
