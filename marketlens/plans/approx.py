@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .catalog import models_for
+from .catalog import lazy_models
 
 # Rank error 1/ACCURACY: 1e-4 of the rows, well inside a 1% budget.
 ACCURACY = 10000
@@ -59,15 +59,15 @@ def approx_category_buyers(items: DataFrame, obt: DataFrame, log_entries: int =
 
 def run_approx_delay_quantiles(spark, data_dir: str) -> DataFrame:
     """Approximate delay quantiles per delivery status."""
-    return approx_delay_quantiles(models_for(spark, data_dir, stored=False).obt)
+    return approx_delay_quantiles(lazy_models(spark, data_dir).obt)
 
 
 def run_approx_category_price_quantiles(spark, data_dir: str) -> DataFrame:
     """Approximate price median and p90 per category."""
-    return approx_category_price_quantiles(models_for(spark, data_dir, stored=False).items)
+    return approx_category_price_quantiles(lazy_models(spark, data_dir).items)
 
 
 def run_approx_category_buyers(spark, data_dir: str) -> DataFrame:
     """Approximate distinct buyers per category."""
-    m = models_for(spark, data_dir)
+    m = lazy_models(spark, data_dir)
     return approx_category_buyers(m.items, m.obt)

@@ -1,63 +1,41 @@
 """The six analysis models over one set of raw tables.
 
-A model is either a lazy DataFrame over the raw scans (``stored=False``: one
-Catalyst plan, best when a job reads the model once) or is written once as
-Parquet below the shared checkpoint folder and scanned from there
-(``stored=True``).  Jobs that read a model in several branches (quality
-reports, ranks, model fits) use stored models: Spark only reuses an exchange
+A model is either a lazy DataFrame over the raw scans, or is written once as
+Parquet below the shared folder and scanned from there. One Catalyst plan is best
+when a job reads a model once: it then reads only the raw tables and columns that the
+job needs. Jobs that read a model in several branches (quality
+reports, ranks, model fits) store it: Spark only reuses an exchange
 when two branches are identical, and each branch prunes different columns,
 so without storing, every branch would rebuild the wide table from raw rows.
-``ModelStore`` (``sources.store``) keeps the models as named tables instead.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from functools import cached_property
+from hashlib import sha256
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import scratch_path, shared_dir
 from ..sources.raw import RawTables
+from ..sources.store import MODEL_ORDER, ModelStore, VersionedModelStore
 from . import orders as orders_mod
 from . import users as users_mod
 
 
 class Models:
-    """Lazily built models over ``raw``."""
+    """Lazily built models over ``raw``. Those in ``kept`` are written to ``store`` when they are first used."""
 
-    def __init__(self, raw: RawTables, num_partitions: int | None = None, store_dir: str | None = None):
+    def __init__(self, raw: RawTables, num_partitions: int | None = None, store: ModelStore | None = None, kept: Sequence[str] = MODEL_ORDER):
         self.raw = raw
         self.num_partitions = num_partitions
-        self.store_dir = store_dir
-        self._kept: list[DataFrame] = []
+        self.store = store
+        self.kept = kept if store else ()
 
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
-        if self.store_dir is None:
-            return df
-        if self.store_dir == CACHE:
-            kept = df.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-            self._kept.append(kept)
-            _CACHED.append(kept)
-            return kept
-        path = os.path.join(self.store_dir, name)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def _store(self, name: str, df: DataFrame) -> DataFrame:
-        """Like ``_keep``, but for results that no other model reads: these are never cached."""
-        return df if self.store_dir == CACHE else self._keep(name, df)
-
-    def release(self) -> None:
-        """Drop cached models (cached mode only)."""
-        for df in self._kept:
-            df.unpersist()
-        self._kept.clear()
-
-    @classmethod
-    def from_dir(cls, spark: SparkSession, data_dir: str) -> "Models":
-        return cls(RawTables(spark, data_dir))
+        return self.store.write(name, df) if name in self.kept else df
 
     @property
     def spark(self) -> SparkSession:
@@ -79,7 +57,7 @@ class Models:
 
     @cached_property
     def first_categories(self) -> DataFrame:
-        return self._store("user_first_order_categories", users_mod.first_order_categories(self.first_order, self.items))
+        return self._keep("user_first_order_categories", users_mod.first_order_categories(self.first_order, self.items))
 
     @cached_property
     def metrics(self) -> DataFrame:
@@ -94,79 +72,66 @@ class Models:
 
     @cached_property
     def rfm(self) -> DataFrame:
-        return self._store("user_rfm", users_mod.user_rfm(self.metrics, self.num_partitions, checkpoint_input=self.store_dir is None))
+        return self._keep("user_rfm", users_mod.user_rfm(self.metrics, self.num_partitions, checkpoint_input="user_metrics" not in self.kept))
 
 
-# ``store_dir`` value that keeps models in Spark's block cache instead of files.
-CACHE = ":cache:"
+def lazy_models(spark: SparkSession, data_dir: str) -> Models:
+    """Models for a job that reads each of them once."""
+    return Models(RawTables(spark, data_dir))
 
-# Models cached by the latest cached job.  Spark checks every plan against
-# every cached entry while planning, so cached models are released when the
-# next cached job starts instead of piling up for the session's lifetime.
-_CACHED: list[DataFrame] = []
 
+def kept_models(spark: SparkSession, data_dir: str, *names: str) -> Models:
+    """Models for a job that reads the named ones, or by default all it uses, in several branches.
 
-def release_cached_models() -> None:
-    """Unpersist the models cached by earlier jobs (their DataFrames stay
-    valid and recompute when used again)."""
-    while _CACHED:
-        _CACHED.pop().unpersist(blocking=False)
-
-
-def models_for(spark: SparkSession, data_dir: str, stored: bool = True) -> Models:
-    """Models over the raw tables of ``data_dir``.
-
-    ``stored`` keeps each model that is used computed once, in Spark's cache
-    (memory, spilling to executor disk; a lost block is recomputed from its
-    lineage).  Jobs that must survive without recomputation, or share models
-    across runs, use ``Models(raw, store_dir=folder)`` or ``ModelStore``.
+    These are written once to a new place in the shared folder. Each branch then scans only the columns it needs.
     """
-    if stored:
-        release_cached_models()
-    return Models(RawTables(spark, data_dir), store_dir=CACHE if stored else None)
+    return Models(RawTables(spark, data_dir), store=ModelStore(spark, scratch_path(spark, "models")), kept=names or MODEL_ORDER)
 
 
-def stored_models(spark: SparkSession, data_dir: str) -> Models:
-    """Models that are written to the shared folder when they are built. Each replaces its earlier version."""
-    return Models(RawTables(spark, data_dir), store_dir=os.path.join(shared_dir(spark), "models"))
+def model_store(spark: SparkSession, data_dir: str) -> VersionedModelStore:
+    """The stored models of one data set, in a folder of the shared folder that no other data set uses."""
+    return VersionedModelStore(spark, os.path.join(shared_dir(spark), "models", sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]))
 
 
-def kept_models(spark: SparkSession, data_dir: str) -> Models:
-    """Models written once to a new place in the shared folder, for a job that reads them in several branches.
-
-    Each branch then scans only the columns it needs.
-    """
-    return Models(RawTables(spark, data_dir), store_dir=scratch_path(spark, "models"))
+def _built(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    """A model built anew and stored as a new version of the data set's models, which leaves the others as they are."""
+    store = model_store(spark, data_dir)
+    lazy = lazy_models(spark, data_dir)
+    df = {"orders_obt": lambda: lazy.obt, "items_atomic": lambda: lazy.items, "user_first_order": lambda: lazy.first_order,
+          "user_first_order_categories": lambda: lazy.first_categories, "user_metrics": lambda: lazy.metrics, "user_rfm": lambda: lazy.rfm}[model]()
+    stored = store.write(model, df)
+    store.publish()
+    return stored
 
 
 def run_build_orders_obt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order wide table of delivered orders."""
-    return stored_models(spark, data_dir).obt
+    return _built(spark, data_dir, "orders_obt")
 
 
 def run_build_items_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line table of delivered orders with category, review and delay."""
-    return stored_models(spark, data_dir).items
+    return _built(spark, data_dir, "items_atomic")
 
 
 def run_build_user_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's first delivered order."""
-    return stored_models(spark, data_dir).first_order
+    return _built(spark, data_dir, "user_first_order")
 
 
 def run_build_first_order_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories in each buyer's first delivered order."""
-    return stored_models(spark, data_dir).first_categories
+    return _built(spark, data_dir, "user_first_order_categories")
 
 
 def run_build_user_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-buyer metrics with censored 90-day repurchase and value windows."""
-    return stored_models(spark, data_dir).metrics
+    return _built(spark, data_dir, "user_metrics")
 
 
 def run_build_user_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency-frequency-monetary table."""
-    return stored_models(spark, data_dir).rfm
+    return _built(spark, data_dir, "user_rfm")
 
 
 def run_order_item_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .catalog import kept_models, models_for
+from .catalog import kept_models, lazy_models
 from .repurchase import repurchase_rate
 
 
@@ -101,8 +101,8 @@ def run_second_order_categories(spark, data_dir: str) -> DataFrame:
 
 
 def _pool(spark, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    m = models_for(spark, data_dir)
-    return first_order_pool(m.first_categories, m.buyer_rows), m.buyer_rows
+    m = kept_models(spark, data_dir, "user_metrics")
+    return first_order_pool(m.first_categories, m.metrics), m.metrics
 
 
 def run_first_order_pool(spark, data_dir: str) -> DataFrame:
@@ -128,5 +128,5 @@ def run_hook_category_screen(spark, data_dir: str, min_users: int = 500, k: int
 
 def run_entry_category_ltv(spark, data_dir: str) -> DataFrame:
     """Value and repurchase by first-order category."""
-    m = models_for(spark, data_dir)
-    return entry_category_ltv(m.first_categories, m.buyer_rows)
+    m = lazy_models(spark, data_dir)
+    return entry_category_ltv(m.first_categories, m.metrics)

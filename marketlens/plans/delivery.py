@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import span_days, to_money, to_ts
 from ..sources.raw import RawTables
-from .catalog import models_for
+from .catalog import lazy_models
 from .reviews import BAD_REVIEW_MAX_SCORE
 
 CLOSED_STATUSES = ("delivered", "canceled", "unavailable")
@@ -59,5 +59,5 @@ def run_overdue_order_watchlist(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_late_cause_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late delivery after late and after punctual hand-off."""
-    models = models_for(spark, data_dir, stored=False)
+    models = lazy_models(spark, data_dir)
     return late_cause_split(models.obt, models.raw.lines)

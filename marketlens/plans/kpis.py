@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import LATE_SEVERE, ON_TIME, span_days, to_ts
 from ..operators.quantiles import exact_quantiles
-from .catalog import models_for
+from .catalog import kept_models, lazy_models
 
 
 def _share(cond) -> F.Column:
@@ -143,46 +143,46 @@ def review_lag_profile(reviews: DataFrame, obt: DataFrame) -> DataFrame:
 
 def run_monthly_order_kpis(spark, data_dir: str) -> DataFrame:
     """Monthly delivered-order indicators."""
-    return monthly_order_kpis(models_for(spark, data_dir, stored=False).obt)
+    return monthly_order_kpis(lazy_models(spark, data_dir).obt)
 
 
 def run_state_delivery_kpis(spark, data_dir: str) -> DataFrame:
     """Delivery and satisfaction per buyer state."""
-    return state_delivery_kpis(models_for(spark, data_dir, stored=False).obt)
+    return state_delivery_kpis(lazy_models(spark, data_dir).obt)
 
 
 def run_category_performance(spark, data_dir: str) -> DataFrame:
     """Per category of delivered lines."""
-    return category_performance(models_for(spark, data_dir, stored=False).items)
+    return category_performance(lazy_models(spark, data_dir).items)
 
 
 def run_seller_review_profile(spark, data_dir: str) -> DataFrame:
     """Per seller of delivered lines."""
-    return seller_review_profile(models_for(spark, data_dir, stored=False).items)
+    return seller_review_profile(lazy_models(spark, data_dir).items)
 
 
 def run_cohort_repurchase_by_month(spark, data_dir: str) -> DataFrame:
     """Repurchase and early value per acquisition month."""
-    return cohort_repurchase_by_month(models_for(spark, data_dir).buyer_rows)
+    return cohort_repurchase_by_month(lazy_models(spark, data_dir).metrics)
 
 
 def run_rfm_segment_matrix(spark, data_dir: str) -> DataFrame:
     """Buyers and spend per R and F score."""
-    return rfm_segment_matrix(models_for(spark, data_dir).buyer_rows)
+    return rfm_segment_matrix(kept_models(spark, data_dir, "user_metrics").buyer_rows)
 
 
 def run_payment_method_mix(spark, data_dir: str) -> DataFrame:
     """Orders, GMV and bad reviews per payment mix."""
-    return payment_method_mix(models_for(spark, data_dir, stored=False).obt)
+    return payment_method_mix(lazy_models(spark, data_dir).obt)
 
 
 def run_route_delivery_kpis(spark, data_dir: str) -> DataFrame:
     """Delivery and shipping-limit performance per (seller state, buyer state)."""
-    m = models_for(spark, data_dir, stored=False)
+    m = lazy_models(spark, data_dir)
     return route_delivery_kpis(m.raw.lines, m.obt, m.raw.sellers)
 
 
 def run_review_lag_profile(spark, data_dir: str) -> DataFrame:
     """Days from delivery to review per delivery status."""
-    m = models_for(spark, data_dir)
+    m = lazy_models(spark, data_dir)
     return review_lag_profile(m.raw.reviews, m.obt)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import LATE_SEVERE, LATE_SMALL, ON_TIME
 from ..sources.raw import RAW_TABLES, RawTables
-from .catalog import kept_models, Models, models_for
+from .catalog import Models, kept_models, lazy_models
 from .orders import delivered_filter
 
 DQ_OBT_COLUMNS = (
@@ -245,25 +245,25 @@ def _reports(models: Models) -> tuple[DataFrame, DataFrame]:
 
 def run_dq_obt_report(spark, data_dir: str) -> DataFrame:
     """One-row quality report on the order wide table."""
-    m = models_for(spark, data_dir)
+    m = kept_models(spark, data_dir)
     return dq_obt_report(m.obt, m.raw.orders, m.raw.payments)
 
 
 def run_dq_first_order_report(spark, data_dir: str) -> DataFrame:
     """One-row quality report on the first-order models."""
-    m = models_for(spark, data_dir)
+    m = kept_models(spark, data_dir)
     return dq_first_order_report(m.obt, m.first_order, m.first_categories)
 
 
 def run_dq_user_metrics_rows(spark, data_dir: str) -> DataFrame:
     """Buyer metrics rows against wide-table buyers."""
-    m = models_for(spark, data_dir)
+    m = lazy_models(spark, data_dir)
     return dq_user_metrics_rows(m.obt, m.metrics)
 
 
 def run_dq_gate(spark, data_dir: str, near_zero: float = 0, gmv_tolerance: float = 0) -> DataFrame:
     """Pass/fail verdicts for both quality reports."""
-    obt_report, first_report = _reports(models_for(spark, data_dir))
+    obt_report, first_report = _reports(kept_models(spark, data_dir))
     return dq_gate(obt_report, first_report, near_zero, gmv_tolerance)
 
 

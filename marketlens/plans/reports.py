@@ -32,6 +32,7 @@ from . import quality as dq
 from . import repurchase as rep
 from . import reviews as rev
 from . import sellers as sel
+from .catalog import model_store
 
 
 class ReportWriter:
@@ -175,9 +176,9 @@ def _out_dir(spark: SparkSession, name: str) -> str:
 
 
 def run_materialize_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild and store the six models, by default in the shared folder, where each
-    replaces its earlier version; one row per model with its rows."""
-    store = ModelStore(spark, out_dir or os.path.join(shared_dir(spark), "models"))
+    """Rebuild and store the six models, by default as a new version of the data set's
+    models in the shared folder; one row per model with its rows."""
+    store = ModelStore(spark, out_dir) if out_dir else model_store(spark, data_dir)
     return store.materialize(RawTables(spark, data_dir))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.stats import student_t_two_sided_p
-from .catalog import models_for
+from .catalog import kept_models, lazy_models
 
 # Ranges of the hash by which a sample is cut.
 HASH_RANGE_BITS = 12
@@ -194,39 +194,39 @@ def repurchase_time_curve(obt: DataFrame) -> DataFrame:
 
 def run_repurchase_time_curve(spark, data_dir: str) -> DataFrame:
     """Share of buyers who have bought again by each day after their first order."""
-    return repurchase_time_curve(models_for(spark, data_dir, stored=False).obt)
+    return repurchase_time_curve(lazy_models(spark, data_dir).obt)
 
 
 def run_repurchase_rate(spark, data_dir: str) -> DataFrame:
     """90-day repurchase and churn rate over eligible buyers."""
-    return repurchase_rate(models_for(spark, data_dir).buyer_rows)
+    return repurchase_rate(lazy_models(spark, data_dir).metrics)
 
 
 def run_ltv_comparison(spark, data_dir: str) -> DataFrame:
     """Mean 90-day and lifetime value per buyer."""
-    return ltv_comparison(models_for(spark, data_dir).buyer_rows)
+    return ltv_comparison(lazy_models(spark, data_dir).metrics)
 
 
 def run_ltv_sample(spark, data_dir: str, n: int = 20000, seed: int = 42) -> DataFrame:
     """Seeded sample of buyers' 90-day and lifetime value."""
-    return ltv_sample(models_for(spark, data_dir).buyer_rows, n, seed)
+    return ltv_sample(kept_models(spark, data_dir, "user_metrics").metrics, n, seed)
 
 
 def run_welch_delay_test(spark, data_dir: str) -> DataFrame:
     """Welch test of delay, churned versus repurchased."""
-    return welch_delay_test(models_for(spark, data_dir).buyer_rows)
+    return welch_delay_test(lazy_models(spark, data_dir).metrics)
 
 
 def run_welch_delay_test_by_state(spark, data_dir: str) -> DataFrame:
     """Welch test of delay within each primary state."""
-    return welch_delay_test_by_state(models_for(spark, data_dir).buyer_rows)
+    return welch_delay_test_by_state(lazy_models(spark, data_dir).metrics)
 
 
 def run_top_states_by_eligible_users(spark, data_dir: str, k: int = 3) -> DataFrame:
     """States with the most eligible buyers."""
-    return top_states(models_for(spark, data_dir).buyer_rows, k)
+    return top_states(lazy_models(spark, data_dir).metrics, k)
 
 
 def run_state_delay_bootstrap_ci(spark, data_dir: str) -> DataFrame:
     """Bootstrap intervals of mean delay for the top states."""
-    return state_delay_bootstrap_ci(models_for(spark, data_dir).buyer_rows)
+    return state_delay_bootstrap_ci(kept_models(spark, data_dir, "user_metrics").metrics)

@@ -10,6 +10,7 @@ so only coefficients and their covariance reach the Spark driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 
 from ..functions.stats import normal_two_sided_p
 from ..operators.quantiles import describe_numeric
-from ..operators.ranking import mid_ranks, running_total
-from .catalog import models_for
+from ..operators.ranking import materialized, mid_ranks, running_total
+from .catalog import kept_models, lazy_models
 
 ORDER_NUMERIC_COLUMNS = (
     "approve_hours", "handling_days", "shipping_days", "total_fulfill_days", "delay_days",
@@ -88,7 +89,7 @@ def spearman(pairs: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     distinct partner, not one per pair.  The correlation is then a weighted
     Pearson on ranks centred at their known mean (N + 1) / 2.
     """
-    cells = pairs.groupBy(x, y).agg(F.count(F.lit(1)).alias("_w"))
+    cells = materialized(pairs.groupBy(x, y).agg(F.count(F.lit(1)).alias("_w")))
     rx = mid_ranks(cells.groupBy(x).agg(F.sum("_w").alias("_c")), x, "_c", "_rx").drop("_c")
     ry = mid_ranks(cells.groupBy(y).agg(F.sum("_w").alias("_c")), y, "_c", "_ry").drop("_c")
     ranked = cells.join(rx, x).join(ry, y)
@@ -126,8 +127,8 @@ def describe_user_metrics(rfm: DataFrame) -> DataFrame:
 
 # --- bad-review model -------------------------------------------------------
 
-def bad_review_dataset(obt: DataFrame, max_bad: int = BAD_REVIEW_MAX_SCORE) -> DataFrame:
-    """Reviewed orders with complete features; label 1 when score <= max_bad."""
+def bad_review_dataset(obt: DataFrame, max_bad: int = BAD_REVIEW_MAX_SCORE, extra: Sequence[str] = ()) -> DataFrame:
+    """Reviewed orders with complete features; label 1 when score <= max_bad. Columns named in `extra` follow."""
     return obt.filter(
         (F.col("has_review") == 1)
         & F.col("delay_days").isNotNull() & F.col("gmv").isNotNull() & F.col("items_cnt").isNotNull()
@@ -140,20 +141,23 @@ def bad_review_dataset(obt: DataFrame, max_bad: int = BAD_REVIEW_MAX_SCORE) -> D
         F.col("freight_value").cast("double").alias("freight_value"),
         "payment_method",
         F.when(F.col("review_score") <= max_bad, 1).otherwise(0).alias("bad_review"),
+        *extra,
     )
 
 
-def standardize(df: DataFrame, cols) -> DataFrame:
-    """Replace each column by its z-score, (value - mean) / sample std over all
-    rows.  A column without spread becomes 0.  The means and deviations are one
-    aggregate row, broadcast."""
-    cols = list(cols)
-    moments = df.agg(*[
-        e for c in cols for e in (F.avg(c).alias(f"_{c}_mean"), F.stddev_samp(c).alias(f"_{c}_std"))
-    ])
-    z = {c: F.when(F.col(c).isNotNull(), F.coalesce(F.try_divide(F.col(c) - F.col(f"_{c}_mean"), F.col(f"_{c}_std")), F.lit(0.0))) for c in cols}
-    return df.crossJoin(F.broadcast(moments)).withColumns(z).drop(
-        *[f"_{c}_{k}" for c in cols for k in ("mean", "std")])
+def column_moments(df: DataFrame, cols) -> dict[str, tuple[float | None, float | None]]:
+    """Mean and sample standard deviation of each column."""
+    found = df.agg(*[e for c in cols for e in (F.avg(c).cast("double"), F.stddev_samp(c))]).first()
+    return {c: (found[2 * i], found[2 * i + 1]) for i, c in enumerate(cols)}
+
+
+def standardize(df: DataFrame, cols, moments: dict[str, tuple[float | None, float | None]] | None = None) -> DataFrame:
+    """Replace each column by its z-score, (value - mean) / sample std, with the
+    `moments` of other rows or by default of these.  A column without spread becomes 0."""
+    moments = moments or column_moments(df, list(cols))
+    return df.withColumns({
+        c: F.when(F.col(c).isNotNull(), F.coalesce(F.try_divide(F.col(c) - F.lit(mean), F.lit(std).cast("double")), F.lit(0.0)))
+        for c, (mean, std) in moments.items()})
 
 
 def category_levels(df: DataFrame, col: str) -> list[str]:
@@ -176,10 +180,26 @@ def one_hot(df: DataFrame, col: str, levels: list[str] | None = None, prefix: st
     return df.withColumns(cols), names
 
 
-def bad_review_design_matrix(dataset: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Scale:
+    """What the design matrix takes over from the rows a model is fitted on: moments of the numbers, and payment levels."""
+
+    moments: dict[str, tuple[float | None, float | None]]
+    levels: list[str]
+
+    @classmethod
+    def of(cls, dataset: DataFrame) -> Scale:
+        return cls(column_moments(dataset, NUMERIC_FEATURES), category_levels(dataset, "payment_method"))
+
+
+def bad_review_design_matrix(dataset: DataFrame, scale: Scale | None = None) -> DataFrame:
     """Intercept, z-scored numeric features (sample std), and one 0/1 column per
-    payment level except the smallest, as one feature array per row."""
-    encoded, indicators = one_hot(standardize(dataset, NUMERIC_FEATURES), "payment_method")
+    payment level except the smallest, as one feature array per row.
+
+    `scale` is that of the rows a model was fitted on, by default of these rows. A
+    payment method that it does not have sets no indicator."""
+    scale = scale or Scale.of(dataset)
+    encoded, indicators = one_hot(standardize(dataset, NUMERIC_FEATURES, scale.moments), "payment_method", scale.levels)
     names = ["const", *NUMERIC_FEATURES, *indicators]
     return encoded.select(
         "order_id",
@@ -352,6 +372,26 @@ def score_bad_review(design: DataFrame, fit: DataFrame, threshold: float = 0.5)
         "predicted", F.when(F.col("probability") > F.lit(threshold), 1).otherwise(0))
 
 
+def bad_review_forward_test(obt: DataFrame, test_days: int = 90) -> DataFrame:
+    """How well a model fitted on earlier orders ranks the bad reviews of the last `test_days` days.
+
+    One row per part, train and test: orders, bad_reviews, mean_probability and auc. Scale, levels and coefficients
+    come from the train part alone. No rows if it yields no model.
+    """
+    end = obt.agg(F.max(F.to_date("purchase_ts"))).first()[0]
+    late = F.coalesce(F.to_date("purchase_ts") >= F.date_sub(F.lit(end).cast("date"), test_days), F.lit(False))
+    dataset = materialized(bad_review_dataset(obt, extra=["purchase_ts"]).withColumn("late", late).drop("purchase_ts"))
+    train = dataset.where("not late")
+    scale = Scale.of(train)
+    fit = materialized(fit_bad_review_logit(bad_review_design_matrix(train, scale)))
+    results = []
+    for part, rows in (("train", train), ("test", dataset.where("late"))):
+        scored = materialized(score_bad_review(bad_review_design_matrix(rows, scale), fit))
+        sums = scored.agg(F.count("*").alias("orders"), F.count_if(F.col("bad_review") == 1).alias("bad_reviews"), F.avg("probability").alias("mean_probability"))
+        results.append(sums.crossJoin(bad_review_roc_auc(scored).select("auc")).select(F.lit(part).alias("part"), "*"))
+    return results[0].unionByName(results[1]).where(F.lit(not fit.isEmpty()))
+
+
 def _score_counts(scored: DataFrame) -> DataFrame:
     return scored.groupBy("probability").agg(
         F.count_if(F.col("bad_review") == 1).cast("double").alias("pos"),
@@ -433,49 +473,47 @@ def bad_review_classification_report(scored: DataFrame) -> DataFrame:
 
 def run_review_coverage(spark, data_dir: str) -> DataFrame:
     """Share of delivered orders with a review."""
-    return review_coverage(models_for(spark, data_dir, stored=False).obt)
+    return review_coverage(lazy_models(spark, data_dir).obt)
 
 
 def run_review_by_delivery_status(spark, data_dir: str) -> DataFrame:
     """Review count, mean and median per delivery status."""
-    return review_by_delivery_status(models_for(spark, data_dir, stored=False).obt)
+    return review_by_delivery_status(lazy_models(spark, data_dir).obt)
 
 
 def run_delay_review_pearson(spark, data_dir: str) -> DataFrame:
     """Pearson correlation of floored delay and score."""
-    return delay_review_pearson(models_for(spark, data_dir, stored=False).obt)
+    return delay_review_pearson(lazy_models(spark, data_dir).obt)
 
 
 def run_delay_review_spearman(spark, data_dir: str) -> DataFrame:
     """Spearman correlation of floored delay and score."""
-    return delay_review_spearman(models_for(spark, data_dir).obt)
+    return delay_review_spearman(lazy_models(spark, data_dir).obt)
 
 
 def run_describe_order_metrics(spark, data_dir: str) -> DataFrame:
     """Numeric summary of the order wide table."""
-    return describe_order_metrics(models_for(spark, data_dir).obt)
+    return describe_order_metrics(kept_models(spark, data_dir).obt)
 
 
 def run_describe_user_metrics(spark, data_dir: str) -> DataFrame:
     """Numeric summary of the RFM table."""
-    return describe_user_metrics(models_for(spark, data_dir).rfm)
+    return describe_user_metrics(kept_models(spark, data_dir, "user_metrics", "user_rfm").rfm)
 
 
 def run_bad_review_dataset(spark, data_dir: str) -> DataFrame:
     """Modelling rows for bad-review risk."""
-    return bad_review_dataset(models_for(spark, data_dir, stored=False).obt)
+    return bad_review_dataset(lazy_models(spark, data_dir).obt)
 
 
 def _design(spark, data_dir: str) -> DataFrame:
-    from ..session import shared_dir
-    shared_dir(spark)
-    # The design matrix feeds an iterative fit and scoring: checkpoint it once.
-    return bad_review_design_matrix(bad_review_dataset(models_for(spark, data_dir).obt)).checkpoint(eager=True)
+    # The modelling rows give the scale, then feed an iterative fit and scoring.
+    return bad_review_design_matrix(materialized(bad_review_dataset(lazy_models(spark, data_dir).obt)))
 
 
 def run_bad_review_design_matrix(spark, data_dir: str) -> DataFrame:
     """Standardised features with payment indicators and an intercept."""
-    return bad_review_design_matrix(bad_review_dataset(models_for(spark, data_dir).obt))
+    return _design(spark, data_dir)
 
 
 def run_fit_bad_review_logit(spark, data_dir: str) -> DataFrame:
@@ -499,6 +537,11 @@ def run_score_bad_review(spark, data_dir: str) -> DataFrame:
     return _scored(spark, data_dir)
 
 
+def run_bad_review_forward_test(spark, data_dir: str) -> DataFrame:
+    """The bad-review model on later orders than it was fitted on."""
+    return bad_review_forward_test(lazy_models(spark, data_dir).obt)
+
+
 def run_bad_review_roc_auc(spark, data_dir: str) -> DataFrame:
     """Exact ROC AUC of the in-sample probabilities."""
     return bad_review_roc_auc(_scored(spark, data_dir))

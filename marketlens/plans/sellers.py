@@ -8,13 +8,16 @@ one task.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import to_money, to_ts
 from ..operators.quantiles import exact_quantiles
+from ..session import shared_dir
 from ..sources.raw import RawTables, read_raw_table
-from .catalog import kept_models, models_for
+from .catalog import kept_models, lazy_models
 
 # Recovery rates and margins of the profit-sensitivity grid.
 RECOVERY_RATES = (0.05, 0.10, 0.15, 0.20, 0.25, 0.30)
@@ -193,10 +196,10 @@ def governance_followup(audit: DataFrame, sellers: DataFrame, segments: DataFram
 
 
 class SellerChain:
-    """The seller steps over one set of raw tables."""
+    """The seller steps over one set of raw tables. What they share, one row a seller, is worked out once."""
 
-    def __init__(self, spark, data_dir: str, min_orders: int = 30, gap: float = 0.05, stored: bool = True):
-        self.models = models_for(spark, data_dir, stored)
+    def __init__(self, spark, data_dir: str, min_orders: int = 30, gap: float = 0.05):
+        self.models = lazy_models(spark, data_dir)
         self.raw: RawTables = self.models.raw
         self.min_orders, self.gap = min_orders, gap
 
@@ -206,8 +209,13 @@ class SellerChain:
     def stats(self):
         return seller_stats(self.audit(), self.raw.sellers)
 
+    @cached_property
+    def kept_stats(self) -> DataFrame:
+        shared_dir(self.raw.spark)
+        return self.stats().checkpoint(eager=True)
+
     def gaps(self):
-        return seller_performance_gap(self.stats())
+        return seller_performance_gap(self.kept_stats)
 
     def segments(self):
         return seller_segments(self.gaps(), self.min_orders, self.gap)
@@ -215,12 +223,12 @@ class SellerChain:
 
 def run_sla_breach_items(spark, data_dir: str) -> DataFrame:
     """Shipping-limit breach flag per delivered line."""
-    return SellerChain(spark, data_dir, stored=False).audit()
+    return SellerChain(spark, data_dir).audit()
 
 
 def run_seller_stats(spark, data_dir: str) -> DataFrame:
     """Per-seller orders, price, breach rate and state."""
-    return SellerChain(spark, data_dir, stored=False).stats()
+    return SellerChain(spark, data_dir).stats()
 
 
 def run_seller_performance_gap(spark, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -205,3 +206,45 @@ def test_sample_has_the_size_asked_for_and_repeats(spark):
         assert one.user_id.nunique() == len(one) == min(n, 3000) and one.equals(two)
         assert (one.max_value.astype(float) == one.monetary_long.astype(float).max()).all()
     assert abs(frame.monetary_long.mean() - float(rep.ltv_sample(rows, 500).toPandas().monetary_long.astype(float).mean())) < 200
+
+
+def _forward_rows():
+    """Made-up orders: late ones are reviewed badly more often, and the last 90 days have a payment method of their own."""
+    rng = np.random.default_rng(12)
+    rows = []
+    for i in range(3000):
+        day = int(rng.integers(0, 400))
+        delay, gmv = float(rng.normal(0, 5)), float(rng.gamma(2, 50))
+        bad = rng.random() < 1 / (1 + np.exp(1 - 0.4 * delay))
+        method = "pix" if day >= 310 and i % 5 == 0 else ("boleto", "credit_card", "voucher")[i % 3]
+        rows.append((f"o{i}", dt.datetime(2022, 1, 1) + dt.timedelta(days=day, hours=i % 24), delay, gmv, 1 + i % 4, float(rng.gamma(2, 8)), method, 1 if bad else 5, 1))
+    return [*rows, ("end", dt.datetime(2022, 1, 1) + dt.timedelta(days=400), None, 1.0, 1, 1.0, "boleto", None, 0)]
+
+
+def test_forward_test_learns_from_earlier_orders_alone(spark):
+    schema = ("order_id string, purchase_ts timestamp_ntz, delay_days double, gmv double, items_cnt bigint, freight_value double, "
+              "payment_method string, review_score int, has_review int")
+    rows = _forward_rows()
+    found = {r["part"]: r for r in rev.bad_review_forward_test(spark.createDataFrame(rows, schema)).collect()}
+
+    cut = dt.datetime(2022, 1, 1) + dt.timedelta(days=310)
+    parts = {"train": [r for r in rows[:-1] if r[1] < cut], "test": [r for r in rows[:-1] if r[1] >= cut]}
+    numbers = {k: np.array([r[2:6] for r in part], float) for k, part in parts.items()}
+    mean, std = numbers["train"].mean(axis=0), numbers["train"].std(axis=0, ddof=1)
+    x = {k: np.column_stack([np.ones(len(v)), (v - mean) / std, *([float(r[6] == m) for r in parts[k]] for m in ("credit_card", "voucher"))]) for k, v in numbers.items()}
+    y = {k: np.array([r[7] <= 2 for r in part], float) for k, part in parts.items()}
+    beta, _, _ = _newton(x["train"][:, 1:], y["train"])
+    for part in parts:
+        p = 1 / (1 + np.exp(-x[part] @ beta))
+        wins = (p[y[part] == 1][:, None] > p[y[part] == 0]).mean() + (p[y[part] == 1][:, None] == p[y[part] == 0]).mean() / 2
+        r = found[part]
+        assert (r["orders"], r["bad_reviews"]) == (len(p), y[part].sum())
+        assert (r["mean_probability"], r["auc"]) == pytest.approx((p.mean(), wins), abs=1e-6)
+
+    # Other late orders change nothing about the train part; without any, the test part is empty.
+    other = [r if r[1] < cut else (*r[:2], r[2] and -9 * r[2], 5.0, *r[4:]) for r in rows]
+    again = {r["part"]: r for r in rev.bad_review_forward_test(spark.createDataFrame(other, schema)).collect()}
+    assert again["train"] == found["train"] and again["test"] != found["test"]
+    none = {r["part"]: tuple(r) for r in rev.bad_review_forward_test(spark.createDataFrame([r for r in rows if r[1] < cut or r[0] == "end"], schema)).collect()}
+    assert none["test"] == ("test", 0, 0, None, None) and none["train"] == tuple(found["train"])
+    assert rev.bad_review_forward_test(spark.createDataFrame(rows[:1], schema)).count() == 0
