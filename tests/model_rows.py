@@ -161,3 +161,14 @@ def first_order_report(models: dict[str, list[dict]]) -> dict[str, int]:
                     "first_order_null_required": sum(None in r.values() for r in first), "first_order_categories_null_required": sum(None in r.values() for r in pairs),
                     "first_order_categories_orphan_users": sum(r["user_id"] not in users for r in pairs),
                     "users_missing_first_order_categories": sum(r["user_id"] not in with_categories for r in first)}
+
+
+def order_report(folder: str, orders: list[dict]) -> dict[str, int | Decimal]:
+    """The report on the order wide table, for a table that follows its definition: no score, flag or status can be at odds with another."""
+    ids = {o["order_id"] for o in orders}
+    found = dict.fromkeys(("invalid_has_review", "has_review_mismatch", "ontime_but_positive_delay", "late_but_non_positive_delay"), 0)
+    return found | {"obt_rows": len(orders), "obt_gmv": sum((o["gmv"] for o in orders), Decimal(0)), "duplicate_orders": len(orders) - len(ids),
+                    "raw_rows": sum(o["order_status"] == "delivered" and bool(o["order_delivered_customer_date"]) for o in _read(folder, "shop_orders")),
+                    "raw_gmv": sum((Decimal(p["payment_value"]) for p in _read(folder, "order_payments") if p["order_id"] in ids), Decimal(0)),
+                    "null_users": sum(o["user_id"] is None for o in orders), "null_delays": sum(o["delay_days"] is None for o in orders),
+                    "invalid_review_score_domain": sum(o["review_score"] not in (None, 1, 2, 3, 4, 5) for o in orders)}

@@ -11,7 +11,7 @@ from marketlens.plans import models_sql as M
 from marketlens.plans import quality_sql as Q
 
 from compare import assert_same
-from model_rows import first_order_report, model_rows
+from model_rows import first_order_report, model_rows, order_report
 
 CASES = {
     "overdue_order_watchlist": (delivery.run_overdue_order_watchlist, A.OVERDUE_ORDER_WATCHLIST_SQL),
@@ -28,7 +28,6 @@ CASES = {
     "order_item_rollup": (catalog.run_order_item_rollup, M.ORDER_ITEM_ROLLUP_SQL),
     "order_payment_rollup": (catalog.run_order_payment_rollup, M.ORDER_PAYMENT_ROLLUP_SQL),
     "order_review_rollup": (catalog.run_order_review_rollup, M.ORDER_REVIEW_ROLLUP_SQL),
-    "dq_obt_report": (quality.run_dq_obt_report, Q.DQ_OBT_REPORT_SQL),
     "dq_user_metrics_rows": (quality.run_dq_user_metrics_rows, Q.DQ_USER_METRICS_ROWS_SQL),
     "raw_table_profile": (quality.run_raw_table_profile, Q.RAW_TABLE_PROFILE_SQL),
     "order_status_funnel": (quality.run_order_status_funnel, Q.ORDER_STATUS_FUNNEL_SQL),
@@ -76,7 +75,7 @@ def test_matches_reference_sql(spark, sf_dir, duck, name):
 
 
 ODD_CASES = ["orders_obt", "items_atomic", "user_first_order", "first_order_categories", "user_rfm",
-             "dq_obt_report", "raw_table_profile", "seller_segments",
+             "raw_table_profile", "seller_segments",
              "describe_order_metrics", "delay_review_spearman", "entry_category_ltv", "review_lag_profile",
              "route_delivery_kpis", "overdue_order_watchlist", "late_cause_split", "second_order_categories",
              "repurchase_time_curve", "seller_governance_followup"]
@@ -89,11 +88,14 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name):
 
 
 @pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
-def test_first_order_report_and_gate(spark, request, folder):
+def test_quality_reports_and_gate(spark, request, folder):
     folder = request.getfixturevalue(folder)
     first = quality.run_dq_first_order_report(spark, folder).first().asDict()
-    assert first == first_order_report(model_rows(folder))
-    counts = first | quality.run_dq_obt_report(spark, folder).first().asDict()
+    expected = model_rows(folder)
+    assert first == first_order_report(expected)
+    orders = quality.run_dq_obt_report(spark, folder).first().asDict()
+    assert orders == order_report(folder, expected["obt"])
+    counts = first | orders
     expected = {"obt_rows": "raw_rows", "obt_gmv": "raw_gmv", "first_order_rows": "obt_users", "first_order_users": "obt_users"}
     gate = {r["check"]: r for r in quality.run_dq_gate(spark, folder).collect()}
     assert set(gate) == set(counts) - {"raw_rows", "raw_gmv", "obt_users"}
