@@ -6,7 +6,7 @@ wherever they stand, and neighbouring windows mostly share one.
 
 1. Find anchors that more than one document holds. Only these can lie in a repeat.
 2. Cut the text around each such anchor out of its documents and send it to
-   the shard of that anchor. Around an anchor that very many passages hold, cut
+   the shard of that anchor. Around an anchor that occurs very often, by an exact count, cut
    single windows and send each to the shard of all its words.
 3. In a shard, confirm the phrases that several documents hold, compile them
    into an Aho-Corasick automaton and stream the cut texts through it to locate
@@ -50,82 +50,72 @@ def anchor_runs(words: Words, window: int, anchor: int) -> tuple[np.ndarray, np.
     return grams[at[begins]], windows[begins], windows[ends]
 
 
-def _firsts(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each key: index of its row with the smallest id, and whether it has rows of several ids."""
+def _firsts(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each key: index of its row with the smallest id."""
     order = np.lexsort((ids, keys))
-    begins = np.flatnonzero(np.r_[True, keys[order][1:] != keys[order][:-1]])
-    ends = np.r_[begins[1:], len(keys)] - 1
-    group = np.repeat(np.arange(len(begins)), np.diff(np.r_[begins, len(keys)]))
-    first, several = np.empty(len(keys), np.int64), np.empty(len(keys), bool)
-    first[order] = order[begins][group]
-    several[order] = (ids[order[begins]] < ids[order[ends]])[group]
-    return first, several
+    heads = np.diff(keys[order], prepend=-1) != 0
+    first = np.empty(len(keys), np.int64)
+    first[order] = order[np.flatnonzero(heads)[np.cumsum(heads) - 1]]
+    return first
 
 
 def _spread(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
     return mix(ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + at.astype(np.uint64))
 
 
-def shared_anchors(docs: DataFrame, window: int, anchor: int) -> DataFrame:
-    """(doc_id, starts): per document, the first window of each anchor run whose anchor another document holds too."""
+def shared_anchors(docs: DataFrame, window: int, anchor: int, many: int) -> DataFrame:
+    """(doc_id, starts): per document, the anchor runs whose anchor another document holds too.
+
+    A run is twice its first window, and one more if at least `many` runs of all documents have its anchor. Each
+    slice of documents sends one row for an anchor, so one that very many documents hold does not gather.
+    """
 
     def find(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         words = Words.of(batch.column("text"))
         keys, starts, _ = anchor_runs(words, window, anchor)
         owner = words.owner()[starts]
-        ids, at = batch.column("doc_id").to_numpy()[owner], starts - words.first[owner]
-        if len(keys):
-            first, several = _firsts(keys, ids)
-            settled = several & (first != np.arange(len(keys)))
-            keys = np.where(settled, _spread(ids, at), keys)
-        else:
-            several = np.zeros(0, bool)
-        return {"place": pa.array(keys.view(np.int64)), "doc_id": pa.array(ids), "at": pa.array(2 * at + several)}
-
-    found = emit_rows(docs.where("doc_id is not null"), find, "place bigint, doc_id bigint, at bigint")
-    return (found.withColumn("others", F.expr("min(doc_id) over (partition by place) < max(doc_id) over (partition by place)"))
-            .where("others or at % 2 = 1").groupBy("doc_id").agg(F.collect_list(F.expr("cast(at div 2 as int)")).alias("starts")))
-
-
-def common_anchors(docs: DataFrame, window: int, anchor: int, many: int = 4096, one_of: int = 16) -> np.ndarray:
-    """Sorted hashes of the anchors with about `many` passages or more, judged by one of `one_of` documents."""
-
-    def find(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        keys, uses = np.unique(anchor_runs(Words.of(batch.column("text")), window, anchor)[0], return_counts=True)
-        return {"place": pa.array(keys.view(np.int64)), "uses": pa.array(uses)}
-
-    some = docs.where(F.col("doc_id").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(one_of)) == 0))
-    found = emit_rows(some, find, "place bigint, uses bigint").groupBy("place").agg(F.sum("uses").alias("uses"))
-    places = found.where(F.col("uses") * one_of >= many).select("place").toArrow()["place"].to_numpy()
-    return np.sort(places.view(np.uint64))
-
-
-def cut_passages(marked: DataFrame, window: int, anchor: int, common: np.ndarray) -> DataFrame:
-    """The words around each start in `marked` (doc_id, text, starts), placed by their anchor.
-
-    Around a `common` anchor each window is a passage of its own, placed by all its words. So only
+        ids, at = batch.column("doc_id").to_numpy()[owner], (starts - words.first[owner]).astype(np.int32)
+        order = np.lexsort((ids, keys))
+        keys, ids, at = keys[order], ids[order], at[order]
+        heads = np.diff(keys, prepend=~keys[:1]) != 0
+        begins = np.flatnonzero(heads)
+        others = np.diff(begins, append=len(keys)) - 1
+        rest = pa.StructArray.from_arrays([pa.array(ids[~heads]), pa.array(at[~heads])], ["doc_id", "at"])
+        ends = np.concatenate([[0], np.cumsum(others)]).astype(np.int32)
+        return {"place": pa.array(keys[begins].view(np.int64)), "doc_id": pa.array(ids[begins]), "at": pa.array(at[begins]),
+                "last_id": pa.array(ids[begins + others]), "rest": pa.ListArray.from_arrays(pa.array(ends), rest, mask=pa.array(others == 0))}
+
+    found = emit_rows(docs.where("doc_id is not null"), find, "place bigint, doc_id bigint, at int, last_id bigint, rest array<struct<doc_id:bigint,at:int>>")
+    runs = F.explode(F.concat(F.array(F.struct("doc_id", "at")), F.coalesce("rest", F.expr("cast(array() as array<struct<doc_id:bigint,at:int>>)"))))
+    return (found.selectExpr("*", "min(doc_id) over (partition by place) < max(last_id) over (partition by place) as shared",
+                             "sum(1 + coalesce(size(rest), 0)) over (partition by place) as runs")
+            .where("shared").select(runs.alias("run"), (F.col("runs") >= many).cast("int").alias("common"))
+            .groupBy("run.doc_id").agg(F.collect_list(2 * F.col("run.at") + F.col("common")).alias("starts")))
+
+
+def cut_passages(marked: DataFrame, window: int, anchor: int) -> DataFrame:
+    """The words around each run in `marked` (doc_id, row, text, starts), placed by their anchor.
+
+    Around a common anchor each window is a passage of its own, placed by all its words. So only
     equal windows meet there, however many different texts hold the anchor.
 
     `passage` is null where a copy in the same slice has a smaller id: then all
     `length` words from word `at` on are repeats.
     """
 
-    shared = marked.sparkSession.sparkContext.broadcast(common)
-
     def cut(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         words = Words.of(batch.column("text"))
         keys, starts, lasts = anchor_runs(words, window, anchor)
-        owner = words.owner()[starts]
         held = batch.column("starts")
-        wanted = np.repeat(words.first[:-1], np.diff(held.offsets.to_numpy())) + held.flatten().to_numpy()
-        kept = np.isin(starts, wanted)
-        keys, starts, lasts = keys[kept], starts[kept], lasts[kept]
-        single = np.isin(keys, shared.value)
-        if single.any():
-            sizes = (lasts - starts + 1)[single]
-            each = np.repeat(starts[single] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-            keys = np.concatenate([keys[~single], window_hashes(words.hashes(), window)[each]])
-            starts, lasts = np.concatenate([starts[~single], each]), np.concatenate([lasts[~single], each])
+        text, runs = np.repeat(np.arange(batch.num_rows), np.diff(held.offsets.to_numpy())), held.flatten().to_numpy()
+        # Rows that share an id have the runs of all of them. What lies beyond a text is not its own.
+        own = runs >> 1 < words.counts[text]
+        wanted, common = words.first[text[own]] + (runs[own] >> 1), runs[own] & 1 == 1
+        whole, single = np.isin(starts, wanted[~common]), np.isin(starts, wanted[common])
+        sizes = (lasts - starts + 1)[single]
+        each = np.repeat(starts[single] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        keys = np.concatenate([keys[whole], window_hashes(words.hashes(), window)[each]])
+        starts, lasts = np.concatenate([starts[whole], each]), np.concatenate([lasts[whole], each])
         owner = words.owner()[starts]
         ids, at = batch.column("doc_id").to_numpy()[owner], starts - words.first[owner]
         joined, _ = words.joined()
@@ -133,16 +123,15 @@ def cut_passages(marked: DataFrame, window: int, anchor: int, common: np.ndarray
         passages = [joined[a : b - 1] for a, b in zip(lengths[starts].tolist(), lengths[lasts + window].tolist())]
         if passages:
             texts = pa.array(passages, pa.binary()).dictionary_encode().indices.to_numpy()
-            first, several = _firsts(texts, ids)
-            settled = several & (ids > ids[first])
+            settled = ids > ids[_firsts(texts, ids)]
             keys = np.where(settled, _spread(ids, at), keys)
         else:
             settled = np.zeros(0, bool)
-        return {"place": pa.array(keys.view(np.int64)), "doc_id": pa.array(ids), "at": pa.array(at.astype(np.int32)),
-                "length": pa.array((lasts - starts + window).astype(np.int32)),
+        return {"place": pa.array(keys.view(np.int64)), "doc_id": pa.array(ids), "row": pa.array(batch.column("row").to_numpy()[owner]),
+                "at": pa.array(at.astype(np.int32)), "length": pa.array((lasts - starts + window).astype(np.int32)),
                 "passage": pa.array(passages, pa.binary(), mask=settled).cast(pa.string())}
 
-    return emit_rows(marked.where("starts is not null"), cut, "place bigint, doc_id bigint, at int, length int, passage string")
+    return emit_rows(marked, cut, "place bigint, doc_id bigint, row bigint, at int, length int, passage string")
 
 
 def _repeats(rows: list[tuple], window: int) -> Iterator[tuple[int, int, int]]:
@@ -167,10 +156,11 @@ def _repeats(rows: list[tuple], window: int) -> Iterator[tuple[int, int, int]]:
 
 
 def locate_repeats(passages: DataFrame, window: int, shard_rows: int = 8192) -> DataFrame:
-    """(doc_id, at, end): word ranges of each document that a document with a smaller id holds too.
+    """(doc_id, row, at, end): word ranges of each text that a document with a smaller id holds too.
 
     An automaton covers `shard_rows` passages. Where a place goes on, its distinct
-    phrases so far are carried into the next automaton.
+    passages so far are carried into the next automaton. A place has fewer different ones than make
+    an anchor common, so an automaton never runs out of symbols for their words.
     """
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,8 +168,8 @@ def locate_repeats(passages: DataFrame, window: int, shard_rows: int = 8192) ->
         for whole in batches:
             for at in range(0, whole.num_rows, shard_rows):
                 batch = whole.slice(at, shard_rows)
-                place, doc, start, length, passage = (c.to_pylist() for c in batch.columns)
-                out = [(d, s, s + n) for d, s, n, p in zip(doc, start, length, passage) if p is None]
+                place, doc, text, start, length, passage = (c.to_pylist() for c in batch.columns)
+                out = [(d, t, s, s + n) for d, t, s, n, p in zip(doc, text, start, length, passage) if p is None]
                 open_rows = [i for i, p in enumerate(passage) if p is not None]
                 rows = carried + [(place[i], doc[i], passage[i]) for i in open_rows]
                 skip, last = len(carried), None
@@ -191,16 +181,16 @@ def locate_repeats(passages: DataFrame, window: int, shard_rows: int = 8192) ->
                         last[2] = start[i] + b
                     else:
                         if last:
-                            out.append((doc[last[0]], last[1], last[2]))
+                            out.append((doc[last[0]], text[last[0]], last[1], last[2]))
                         last = [i, start[i] + a, start[i] + b]
                 if last:
-                    out.append((doc[last[0]], last[1], last[2]))
+                    out.append((doc[last[0]], text[last[0]], last[1], last[2]))
                 carried = _distinct([r for r in rows if r[0] == rows[-1][0]]) if rows else []
-                columns = zip(*out) if out else [[]] * 3
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32()))],
-                                                 names=["doc_id", "at", "end"])
+                columns = zip(*out) if out else [[]] * 4
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
+                                                 names=["doc_id", "row", "at", "end"])
 
-    return passages.repartition("place").sortWithinPartitions("place", "doc_id").mapInArrow(locate, "doc_id bigint, at int, end int")
+    return passages.repartition("place").sortWithinPartitions("place", "doc_id").mapInArrow(locate, "doc_id bigint, row bigint, at int, end int")
 
 
 def _distinct(rows: list[tuple]) -> list[tuple]:
@@ -211,18 +201,18 @@ def _distinct(rows: list[tuple]) -> list[tuple]:
     return list(kept.values())
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, anchor: int = 4, many: int = 4096) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 13, anchor: int = 8, many: int = 4096) -> DataFrame:
     """(doc_id, n_words, n_removed, kept): each text without the words that lie in a window
     which also starts in a document with a smaller doc_id. Kept words are joined by one space.
 
     Windows are judged on the input. A null or empty text has no words. A row
     without doc_id is kept whole and compared with none. Rows that share
-    a doc_id are taken as one document repeated.
+    a doc_id are texts of one document: none is a repeat of another.
     """
-    docs = docs.select("doc_id", "text")
-    marked = docs.join(shared_anchors(docs, window, anchor), "doc_id", "left")
-    located = locate_repeats(cut_passages(marked, window, anchor, common_anchors(docs, window, anchor, many)), window)
-    ranges = stored(located, "repeats").groupBy("doc_id").agg(F.collect_list("at").alias("at"), F.collect_list("end").alias("end"))
+    docs = docs.select("doc_id", F.xxhash64("text").alias("row"), "text")
+    marked = docs.join(shared_anchors(docs, window, anchor, many), "doc_id")
+    located = locate_repeats(cut_passages(marked, window, anchor), window)
+    ranges = stored(located, "repeats").groupBy("doc_id", "row").agg(F.collect_list("at").alias("at"), F.collect_list("end").alias("end"))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -242,7 +232,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, anchor: int = 4, many: int
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(words.counts), pa.array(removed), pa.array(kept, pa.string())],
                                                  names=["doc_id", "n_words", "n_removed", "kept"])
 
-    return docs.join(ranges, "doc_id", "left").mapInArrow(strip, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
+    return docs.join(ranges, ["doc_id", "row"], "left").mapInArrow(strip, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

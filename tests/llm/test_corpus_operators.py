@@ -187,14 +187,34 @@ def test_repeated_passages_are_cut(docs, none):
 def test_different_passages_around_a_common_anchor_do_not_gather(spark):
     texts = [(i, f"{PASSAGE} tail{i} " + " ".join(f"w{i % 50}x{k}" for k in range(14))) for i in range(400)]
     docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(8)
-    common = repeats.common_anchors(docs, 13, 4, many=64)
-    marked = docs.join(repeats.shared_anchors(docs, 13, 4), "doc_id")
-    placed = repeats.cut_passages(marked, 13, 4, common).where("passage is not null")
+    marked = docs.withColumn("row", F.lit(0).cast("bigint")).join(repeats.shared_anchors(docs, 13, 8, many=64), "doc_id")
+    placed = repeats.cut_passages(marked, 13, 8).where("passage is not null")
     assert placed.groupBy("place").agg(F.count_distinct("passage").alias("n")).agg(F.max("n")).first()[0] < 64
     found = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in repeats.remove_repeats(docs, many=64).collect()}
     assert found == _without_repeats(texts)
 
 
+def test_one_text_with_a_phrase_among_ever_new_words(spark):
+    # More different words than an automaton has symbols for, if all of them met in one.
+    phrase = "here it comes again for once "
+    rows = [(1, phrase + PASSAGE), (2, "".join(f"{phrase}a{i} b{i} c{i} d{i} e{i} f{i} g{i} h{i} i{i} j{i} k{i} l{i} m{i} n{i} o{i} p{i} " for i in range(66_000)) + PASSAGE)]
+    found = {r["doc_id"]: (r["n_words"], r["n_removed"]) for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {i: v[:2] for i, v in _without_repeats(rows).items()} and found[2][1] == 15
+
+
+def test_texts_that_share_an_id_are_cut_each_by_its_own_words(spark):
+    rows = [(1, f"x {PASSAGE}"), (5, f"short {PASSAGE}"), (5, "none of them here"), (5, f"much longer than the others {PASSAGE} and {PASSAGE.replace('one', '1')}"),
+            (5, f"short {PASSAGE}"), (7, f"and {PASSAGE.replace('one', '1')}"), (None, PASSAGE)]
+    windows = [(i, text, [tuple(_words(text)[k : k + 13]) for k in range(len(_words(text)) - 12)]) for i, text in rows]
+    expected = []
+    for i, text, own in windows:
+        earlier = {w for j, _, held in windows if None not in (i, j) and j < i for w in held}
+        gone = {k + n for k, w in enumerate(own) if w in earlier for n in range(13)}
+        expected.append((i or 0, " ".join(w for k, w in enumerate(_words(text)) if k not in gone)))
+    found = [(r["doc_id"] or 0, r["kept"]) for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)).collect()]
+    assert sorted(found) == sorted(expected)
+
+
 def test_repeats_across_automata():
     pass_on = [(1, i, PASSAGE + f" {i % 3}") for i in range(9)]
     found = list(repeats._repeats(pass_on, 13))
