@@ -30,7 +30,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .frames import emit_rows, stored, table
+from .frames import emit_rows, table
 from .words import Words, mix, slices, whole_windows, window_hashes
 
 # First code point after the surrogates: words of a shard are numbered from here.
@@ -83,11 +83,11 @@ def shared_anchors(docs: DataFrame, window: int, anchor: int, many: int) -> Data
         rest = pa.StructArray.from_arrays([pa.array(ids[~heads]), pa.array(at[~heads])], ["doc_id", "at"])
         ends = np.concatenate([[0], np.cumsum(others)]).astype(np.int32)
         return {"place": pa.array(keys[begins].view(np.int64)), "doc_id": pa.array(ids[begins]), "at": pa.array(at[begins]),
-                "last_id": pa.array(ids[begins + others]), "rest": pa.ListArray.from_arrays(pa.array(ends), rest, mask=pa.array(others == 0))}
+                "last_id": pa.array(ids[begins + others], mask=others == 0), "rest": pa.ListArray.from_arrays(pa.array(ends), rest, mask=pa.array(others == 0))}
 
     found = emit_rows(docs.where("doc_id is not null"), find, "place bigint, doc_id bigint, at int, last_id bigint, rest array<struct<doc_id:bigint,at:int>>")
     runs = F.explode(F.concat(F.array(F.struct("doc_id", "at")), F.coalesce("rest", F.expr("cast(array() as array<struct<doc_id:bigint,at:int>>)"))))
-    return (found.selectExpr("*", "min(doc_id) over (partition by place) < max(last_id) over (partition by place) as shared",
+    return (found.selectExpr("*", "min(doc_id) over (partition by place) < max(coalesce(last_id, doc_id)) over (partition by place) as shared",
                              "sum(1 + coalesce(size(rest), 0)) over (partition by place) as runs")
             .where("shared").select(runs.alias("run"), (F.col("runs") >= many).cast("int").alias("common"))
             .groupBy("run.doc_id").agg(F.collect_list(2 * F.col("run.at") + F.col("common")).alias("starts")))
@@ -201,7 +201,7 @@ def _distinct(rows: list[tuple]) -> list[tuple]:
     return list(kept.values())
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, anchor: int = 8, many: int = 4096) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 13, anchor: int = 4, many: int = 4096) -> DataFrame:
     """(doc_id, n_words, n_removed, kept): each text without the words that lie in a window
     which also starts in a document with a smaller doc_id. Kept words are joined by one space.
 
@@ -210,19 +210,21 @@ def remove_repeats(docs: DataFrame, window: int = 13, anchor: int = 8, many: int
     a doc_id are texts of one document: none is a repeat of another.
     """
     docs = docs.select("doc_id", F.xxhash64("text").alias("row"), "text")
-    marked = docs.join(shared_anchors(docs, window, anchor, many), "doc_id")
-    located = locate_repeats(cut_passages(marked, window, anchor), window)
-    ranges = stored(located, "repeats").groupBy("doc_id", "row").agg(F.collect_list("at").alias("at"), F.collect_list("end").alias("end"))
+    named = docs.where("doc_id is not null")
+    located = locate_repeats(cut_passages(named.join(shared_anchors(docs.select("doc_id", "text"), window, anchor, many), "doc_id"), window, anchor), window)
+    ranges = located.groupBy("doc_id").agg(F.collect_list(F.struct("row", "at", "end")).alias("ranges"))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole):
                 words = Words.of(batch.column("text"))
+                held = batch.column("ranges")
+                text = np.repeat(np.arange(batch.num_rows), pc.fill_null(pc.list_value_length(held), 0).to_numpy(zero_copy_only=False))
+                row, at, end = (c.to_numpy() for c in held.flatten().flatten())
+                own = row == batch.column("row").to_numpy()[text]
                 change = np.zeros(len(words.starts) + 1, np.int64)
-                for name, step in (("at", 1), ("end", -1)):
-                    held = batch.column(name)
-                    counts = pc.fill_null(pc.list_value_length(held), 0).to_numpy(zero_copy_only=False)
-                    np.add.at(change, np.repeat(words.first[:-1], counts) + held.flatten().to_numpy(), step)
+                np.add.at(change, words.first[text[own]] + at[own], 1)
+                np.add.at(change, words.first[text[own]] + end[own], -1)
                 gone = np.cumsum(change[:-1]) > 0
                 removed = np.diff(np.concatenate([[0], np.cumsum(gone)])[words.first])
                 left = Words(words.data, words.text_at, words.starts[~gone], words.ends[~gone],
@@ -232,7 +234,9 @@ def remove_repeats(docs: DataFrame, window: int = 13, anchor: int = 8, many: int
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(words.counts), pa.array(removed), pa.array(kept, pa.string())],
                                                  names=["doc_id", "n_words", "n_removed", "kept"])
 
-    return docs.join(ranges, ["doc_id", "row"], "left").mapInArrow(strip, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
+    # Both joins read the texts in the same order, so Spark moves them only once.
+    unnamed = docs.where("doc_id is null").withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
+    return named.join(ranges, "doc_id", "left").unionByName(unnamed).mapInArrow(strip, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
