@@ -83,13 +83,15 @@ def shared_anchors(docs: DataFrame, window: int, anchor: int, many: int) -> Data
         rest = pa.StructArray.from_arrays([pa.array(ids[~heads]), pa.array(at[~heads])], ["doc_id", "at"])
         ends = np.concatenate([[0], np.cumsum(others)]).astype(np.int32)
         return {"place": pa.array(keys[begins].view(np.int64)), "doc_id": pa.array(ids[begins]), "at": pa.array(at[begins]),
-                "last_id": pa.array(ids[begins + others], mask=others == 0), "rest": pa.ListArray.from_arrays(pa.array(ends), rest, mask=pa.array(others == 0))}
+                "last_id": pa.array(ids[begins + others], mask=others == 0), "more": pa.array(others, mask=others == 0), "rest": pa.ListArray.from_arrays(pa.array(ends), rest, mask=pa.array(others == 0))}
 
-    found = emit_rows(docs.where("doc_id is not null"), find, "place bigint, doc_id bigint, at int, last_id bigint, rest array<struct<doc_id:bigint,at:int>>")
+    found = emit_rows(docs.where("doc_id is not null"), find, "place bigint, doc_id bigint, at int, last_id bigint, more bigint, rest array<struct<doc_id:bigint,at:int>>")
     runs = F.explode(F.concat(F.array(F.struct("doc_id", "at")), F.coalesce("rest", F.expr("cast(array() as array<struct<doc_id:bigint,at:int>>)"))))
-    return (found.selectExpr("*", "min(doc_id) over (partition by place) < max(coalesce(last_id, doc_id)) over (partition by place) as shared",
-                             "sum(1 + coalesce(size(rest), 0)) over (partition by place) as runs")
-            .where("shared").select(runs.alias("run"), (F.col("runs") >= many).cast("int").alias("common"))
+    # Only plain columns in the window: Spark would move the values of expressions along with the rows.
+    totals = (f"{f} over (partition by place)" for f in ("min(doc_id)", "max(doc_id)", "max(last_id)", "count(*)", "sum(more)"))
+    return (found.select("doc_id", "at", "rest", *(F.expr(t).alias(n) for t, n in zip(totals, ("low", "high", "last", "slices", "others"))))
+            .where("low < greatest(high, last)")
+            .select(runs.alias("run"), (F.col("slices") + F.coalesce("others", F.lit(0)) >= many).cast("int").alias("common"))
             .groupBy("run.doc_id").agg(F.collect_list(2 * F.col("run.at") + F.col("common")).alias("starts")))
 
 
