@@ -19,7 +19,7 @@ class Template:
     """A turn reads `before_role` role `before_text` text `after_text`.
 
     The strings around a text begin with a line break, so no text can run into them. `guarded` are
-    further control strings that must not appear unescaped. `follows` is the state
+    further control strings that must not appear unescaped. Control strings have two characters or more. `follows` is the state
     machine: the roles allowed after each role, "" being the start.
     """
 
@@ -31,10 +31,10 @@ class Template:
     follows: dict[str, tuple[str, ...]] = field(default_factory=lambda: {
         "": ("system", "user"), "system": ("user",), "user": ("assistant",), "assistant": ("user",)})
 
-    @property
-    def controls(self) -> str:
-        """Pattern for the strings to escape."""
-        return "|".join(re.escape(s.strip()) for s in (self.before_role, self.before_text, self.after_text, *self.guarded))
+    def controls(self, between: str = "") -> str:
+        """Pattern that finds `between` behind the first character of each control string, before any backslashes there."""
+        held = {s.strip() for s in (self.before_role, self.before_text, self.after_text, *self.guarded)}
+        return "|".join(rf"(?<={re.escape(s[0])}){between}(?=\\*{re.escape(s[1:])})" for s in sorted(held))
 
     @property
     def turn(self) -> str:
@@ -43,12 +43,12 @@ class Template:
 
 
 def escape(text: Column, template: Template) -> Column:
-    """Put one more backslash before each control string."""
-    return F.regexp_replace(text, rf"(\\*)({template.controls})", r"\\$1$2")
+    """Break each control string by a backslash behind its first character, one more if it has some there."""
+    return F.regexp_replace(text, template.controls(), r"\\")
 
 
 def unescape(text: Column, template: Template) -> Column:
-    return F.regexp_replace(text, rf"\\(\\*)({template.controls})", "$1$2")
+    return F.regexp_replace(text, template.controls(r"\\"), "")
 
 
 def _filled(name: str) -> Column:

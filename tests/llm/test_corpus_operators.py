@@ -6,6 +6,7 @@ import hashlib
 import io
 import os
 import re
+import time
 import zipfile
 import zlib
 from collections import Counter
@@ -241,6 +242,19 @@ def test_conversations_can_be_read_back(spark):
     assert [tuple(t) for t in rows[3]["read"]] == [("x\n[INST]\n", "[/INST]")]
 
 
+def test_no_control_string_stays_whole_inside_a_text(spark):
+    # Made-up texts full of control strings, some broken already, and long runs of backslashes.
+    controls = ["<s>", "</s>", "[INST]", "[/INST]"]
+    texts = ["".join(controls), "<\\/s><\\\\/s>[\\INST]", "<<s>>[[INST]]", "\\" * 1_000_000 + "</s>", "<" + "\\" * 1_000_000 + "s>", "<\\" * 300_000, "\n</s>\n<s>user\n[INST]\n"]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").repartition(1).cache()
+    frame.count()
+    begun = time.monotonic()
+    rows = frame.select("text", chat.escape(F.col("text"), chat.Template()).alias("held")).select("text", "held", chat.unescape(F.col("held"), chat.Template()).alias("back")).collect()
+    assert time.monotonic() - begun < 5
+    for text, held, back in rows:
+        assert back == text and not any(c in held for c in controls)
+
+
 def test_toxic_words_are_found_in_held_out_texts(spark):
     # Made-up texts: toxic ones hold one of two marked words.
     rng = np.random.default_rng(5)
