@@ -6,7 +6,7 @@ cut down to the lexicon, sorted, and hashed once for each of several random subs
 lexicon. A small edit leaves the subsets alone that hold none of the changed
 terms. Dense subsets tell close copies apart, sparse ones survive larger edits.
 
-Everything is a DataFrame expression. The lexicon is a table of fixed size, so it can
+Everything is a DataFrame expression. The size of the lexicon is bounded by that of a usual document, so it can
 travel to every task however large the corpus is.
 """
 
@@ -30,22 +30,22 @@ def terms(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, low: float = 0.003, high: float = 0.1) -> DataFrame:
-    """One row with an array of `SLOTS` term hashes: the terms that between `low` and `high` of all documents hold.
+    """One row with an array of `SLOTS` arrays of term hashes: the terms that between `low` and `high` of all documents hold.
 
-    A term lies at its hash modulo `SLOTS`. Of several terms for one slot, the smallest hash stays.
+    A term lies in the slot of its hash modulo `SLOTS`. There are at most as many terms as a document has on average, divided by `low`.
     """
     total = docs.count()
     held = (docs.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").count()
             .where(F.col("count").between(low * total, high * total))
-            .groupBy(F.pmod("term", F.lit(SLOTS)).alias("slot")).agg(F.min("term").alias("term")))
+            .groupBy(F.pmod("term", F.lit(SLOTS)).alias("slot")).agg(F.collect_list("term").alias("terms")))
     slots = docs.sparkSession.range(SLOTS).select(F.col("id").alias("slot")).join(held, "slot", "left")
-    return stored(slots.agg(F.expr("transform(array_sort(collect_list(struct(slot, term))), x -> x.term)").alias("slots")), "lexicon")
+    return stored(slots.agg(F.expr("transform(array_sort(collect_list(struct(slot, terms))), x -> x.terms)").alias("slots")), "lexicon")
 
 
 def _fingerprint(text: Column) -> Column:
     """Array of subset hashes, four hexadecimal digits each, null for a subset without terms of the text."""
     found = terms(text)
-    known = F.filter(found, lambda t: F.get("slots", F.pmod(t, F.lit(SLOTS)).cast("int")) == t)
+    known = F.filter(found, lambda t: F.array_contains(F.get("slots", F.pmod(t, F.lit(SLOTS)).cast("int")), t))
     kinds = F.array(*(F.struct(F.lit(one_of).alias("one_of"), F.lit(i).alias("number")) for one_of in SPARSITY for i in range(SUBSETS)))
 
     def subset(held: Column, kind: Column) -> Column:

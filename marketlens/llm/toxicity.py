@@ -51,38 +51,63 @@ class Field:
     def marginals(self, odds: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probability of the toxic tag for each word, and expected numbers of each tag pair.
 
-        `odds` is the weight of each word for the toxic tag. Forward and backward
-        passes run over all rows of `chains` at once.
+        `odds` is the weight of each word for the toxic tag. A text begins as if after a clean word.
+        Forward and backward passes run over all rows of `chains` at once, for either tag before and after the
+        row. Then the rows of each text are joined in order, so a text is one chain however long it is.
         """
         if not len(odds):
             return np.zeros(0), np.zeros((2, 2))
         row, column = chains(counts)
-        size = row[-1] + 1
+        size, steps = row[-1] + 1, np.exp(self.steps)
         force = np.ones((CHAIN, size, 2))
-        held = np.zeros((CHAIN, size), bool)
         force[column, row, 1] = np.exp(np.clip(odds, -30, 30))
+        held = np.zeros((CHAIN, size), bool)
         held[column, row] = True
-        steps = np.exp(self.steps)
-        ahead, behind = np.empty_like(force), np.ones_like(force)
-        state = np.array([[1.0, 0.0]])
+        # ahead[t, row, a, b]: weight of all tags up to word t, which is b, if the word before the row is a. Each is known up to a factor.
+        # behind[t, row, a, b]: weight of all tags after word t, which is a, if the last word of the row is b.
+        ahead, behind = np.empty((CHAIN, size, 2, 2)), np.empty((CHAIN, size, 2, 2))
+        state = np.broadcast_to(np.eye(2), (size, 2, 2))
         for t in range(CHAIN):
-            state = (state @ steps) * force[t]
-            state /= state.sum(axis=1, keepdims=True)
+            state = _scaled((state @ steps) * force[t][:, None, :])
             ahead[t] = state
+        state = behind[-1] = np.broadcast_to(np.eye(2), (size, 2, 2))
         for t in range(CHAIN - 2, -1, -1):
-            state = (force[t + 1] * behind[t + 1]) @ steps.T
-            behind[t] = np.where(held[t + 1][:, None], state / state.sum(axis=1, keepdims=True), 1)
-        both = ahead * behind
-        toxic = both[..., 1] / both.sum(axis=2)
-        pairs = ahead[:-1, :, :, None] * steps * (force[1:] * behind[1:])[:, :, None, :]
-        pairs = (pairs / pairs.sum(axis=(2, 3), keepdims=True))[held[1:]].sum(axis=0)
-        return toxic[column, row], pairs
+            state = np.where(held[t + 1][:, None, None], _scaled(steps @ (force[t + 1][:, :, None] * state)), state)
+            behind[t] = state
+        before, after = np.tile([1.0, 0.0], (size, 1)), np.ones((size, 2))
+        rows = -(-counts // CHAIN)
+        longest = np.argsort(-rows, kind="stable")
+        starts, waiting = (np.cumsum(rows) - rows)[longest], np.sort(rows)
+        ends = starts + rows[longest] - 1
+        for k in range(1, int(rows.max())):
+            texts = len(rows) - np.searchsorted(waiting, k, side="right")
+            at = starts[:texts] + k
+            before[at] = _scaled(np.einsum("na,nab->nb", before[at - 1], ahead[-1, at - 1]))
+            at = ends[:texts] - k + 1
+            after[at - 1] = _scaled((force[0, at] * np.einsum("nab,nb->na", behind[0, at], after[at])) @ steps.T)
+        left = _scaled(np.einsum("na,nab->nb", before[row], ahead[column, row]))
+        right = np.einsum("nab,nb->na", behind[column, row], after[row])
+        both = _scaled(left * right)
+        first = np.cumsum(counts) - counts
+        first = first[counts > 0]
+        inner = np.ones(len(odds), bool)
+        inner[first] = False
+        inner = np.flatnonzero(inner)
+        pairs = left[inner - 1][:, :, None] * steps * (force[column[inner], row[inner]] * right[inner])[:, None, :]
+        pairs = _scaled(pairs).sum(axis=0)
+        pairs[0] += both[first].sum(axis=0)
+        return both[:, 1], pairs
 
     def scores(self, marginals: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Probability that each document is toxic, from the marginals of its words."""
         return 1 / (1 + np.exp(-np.clip(_summary(marginals, counts) @ self.document, -30, 30)))
 
 
+def _scaled(weights: np.ndarray) -> np.ndarray:
+    """Each entry of the first axis divided by its sum."""
+    return weights / weights.sum(axis=tuple(range(1, weights.ndim)), keepdims=True)
+
+
 def _summary(marginals: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Per document: one, expected toxic words, their share, and the surest word."""
     owner = np.repeat(np.arange(len(counts)), counts)
@@ -142,7 +167,7 @@ def _fit_rows(rows: DataFrame, buckets: int, rounds: int) -> Field:
     tags = _word_labels(words, sizes, toxic[~kept], buckets).astype(float)
     telling = np.zeros(buckets, bool)
     telling[words[tags > 0]] = True
-    # Rows without any feature of a labelled word would only repeat that clean words are common.
+    # The field learns from passages of one row each. Those without any feature of a labelled word would only repeat that clean words are common.
     row = chains(sizes)[0]
     useful = np.isin(row, row[telling[words].any(axis=1)])
     _learn(field, words[useful], np.unique(row[useful], return_counts=True)[1], tags[useful], rounds)
@@ -158,25 +183,29 @@ def _blocks(counts: np.ndarray, size: int):
         yield i, ends[i], ends[min(i + size, len(counts))]
 
 
+def gradient(field: Field, found: np.ndarray, counts: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slope of the log likelihood of the `tags` by the weights of the features and by those of the tag pairs."""
+    weights, steps = np.zeros(len(field.weights)), np.zeros((2, 2))
+    before = np.concatenate([[0], tags[:-1]]).astype(int)
+    before[(np.cumsum(counts) - counts)[counts > 0]] = 0
+    np.add.at(steps, (before, tags.astype(int)), 1)
+    for i, a, b in _blocks(counts, 4096):
+        marginals, pairs = field.marginals(field.weights[found[a:b]].sum(axis=1), counts[i : i + 4096])
+        steps -= pairs
+        for column in found[a:b].T:
+            weights += np.bincount(column, tags[a:b] - marginals, len(weights))
+    return weights, steps
+
+
 def _learn(field: Field, found: np.ndarray, counts: np.ndarray, tags: np.ndarray, rounds: int, rate: float = 0.5, decay: float = 1e-3) -> None:
     """Maximise the likelihood of the tags by gradient steps scaled per weight (AdaGrad)."""
-    pairs = np.zeros((2, 2))
-    first = np.zeros(len(tags), bool)
-    first[np.cumsum(counts) - counts] = True
-    tag = tags.astype(int)
-    np.add.at(pairs, (tag[:-1][~first[1:]], tag[1:][~first[1:]]), 1)
-    field.weights[:] = 0
-    field.steps = np.log((pairs + 1) / (pairs + 1).sum(axis=1, keepdims=True))
-    square = np.full(len(field.weights), 1e-6)
+    held = field.weights, field.steps
+    squares = [np.full(w.shape, 1e-6) for w in held]
     for _ in range(rounds):
-        slope = -decay * field.weights
-        for i, a, b in _blocks(counts, 4096):
-            marginals, _ = field.marginals(field.weights[found[a:b]].sum(axis=1), counts[i : i + 4096])
-            gap = tags[a:b] - marginals
-            for column in found[a:b].T:
-                slope += np.bincount(column, gap, len(slope))
-        square += slope**2
-        field.weights += rate * slope / np.sqrt(square)
+        for weight, slope, square in zip(held, gradient(field, found, counts, tags), squares):
+            slope -= decay * weight
+            square += slope**2
+            weight += rate * slope / np.sqrt(square)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, rounds: int = 25, penalty: float = 0.05) -> np.ndarray:

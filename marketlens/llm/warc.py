@@ -151,11 +151,11 @@ def parse(raw: bytes) -> dict:
 PARSED = "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, payload binary"
 
 
-def read_packages(paths: DataFrame, range_bytes: int = 4_000_000) -> DataFrame:
+def read_packages(paths: DataFrame, range_bytes: int = 4_000_000, task_ranges: int = 4) -> DataFrame:
     """All records of the packages in column `path`, with the columns of `PARSED`.
 
     First the directories and indexes are read. Then ranges of neighbouring records, about
-    `range_bytes` each, are spread over all tasks and read. A damaged record stops the job.
+    `range_bytes` each, are read, about `task_ranges` of them by a task. A damaged record stops the job.
     """
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -180,8 +180,8 @@ def read_packages(paths: DataFrame, range_bytes: int = 4_000_000) -> DataFrame:
                     rows = [parse(file.read(size)) for size in sizes]
                 yield pd.DataFrame(rows).astype({"refers_to": "Int64"})
 
-    ranges = paths.select("path").mapInPandas(locate, "path string, start bigint, sizes array<bigint>")
-    return ranges.repartition("path", "start").mapInPandas(fetch, PARSED)
+    ranges = stored(paths.select("path").mapInPandas(locate, "path string, start bigint, sizes array<bigint>"), "record-ranges")
+    return ranges.repartition(max(1, ranges.count() // task_ranges), "path", "start").mapInPandas(fetch, PARSED)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

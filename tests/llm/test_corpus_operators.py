@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import itertools
 import os
 import re
 import time
@@ -86,6 +87,18 @@ def test_fingerprints_tell_edits_from_other_texts(spark, docs, none, sf_dir):
     assert fingerprints.add_fingerprints(none, fingerprints.lexicon(none), print="text").count() == 0
 
 
+def test_every_term_of_the_band_counts(spark, monkeypatch):
+    # Two slots for twenty terms.
+    monkeypatch.setattr(fingerprints, "SLOTS", 2)
+    given = spark.createDataFrame([(i, " ".join(f"t{(i + k) % 20}" for k in range(2))) for i in range(40)], "doc_id bigint, text string")
+    row = fingerprints.lexicon(given, 0.01, 0.2)
+    assert sum(len(slot or []) for slot in row.first()["slots"]) == 20
+    one = spark.createDataFrame([(i, f"t0 t{i}") for i in range(1, 20)], "doc_id bigint, text string")
+    prints = [r[0] for r in fingerprints.add_fingerprints(one, row, print="text").select(fingerprints.text_form(F.col("print"))).collect()]
+    # A term can be in no subset by chance.
+    assert len(set(prints)) >= 16
+
+
 def test_word_statistics(docs):
     found = quality.statistics(pa.array(TEXTS, pa.string()))
     for i, text in enumerate(TEXTS):
@@ -267,6 +280,56 @@ def test_toxic_words_are_found_in_held_out_texts(spark):
         assert [r["text"][a:b] for a, b in r["toxic_at"]] == (["Grumble"] if r["toxic"] else [])
 
 
+def _log_weight(field, odds, tags):
+    """Weight of one way to tag a text, and 0 as the tag before it."""
+    return sum(field.steps[a, b] + o * b for a, b, o in zip([0, *tags], tags, odds))
+
+
+def test_marginals_of_a_text_do_not_depend_on_its_rows(monkeypatch):
+    # Rows of three words, so that short texts cross several; all ways to tag them are added up.
+    monkeypatch.setattr(toxicity, "CHAIN", 3)
+    rng = np.random.default_rng(3)
+    field = toxicity.Field(np.zeros(1), rng.normal(0, 1, (2, 2)), np.zeros(4))
+    counts, odds = np.array([8, 0, 1, 3, 4, 10]), rng.normal(0, 2, 26)
+    expected, pairs, at = [], np.zeros((2, 2)), 0
+    for n in counts:
+        own, ways = odds[at : at + n], list(itertools.product((0, 1), repeat=int(n)))
+        weight = np.exp([_log_weight(field, own, tags) for tags in ways])
+        weight /= weight.sum()
+        expected += list(weight @ np.array(ways).reshape(len(ways), n))
+        for w, tags in zip(weight, ways):
+            np.add.at(pairs, ([0, *tags][:n], list(tags)), w)
+        at += n
+    found, held = field.marginals(odds, counts)
+    assert found == pytest.approx(expected) and held == pytest.approx(pairs)
+
+
+def test_both_kinds_of_weight_are_learned_by_their_slope():
+    rng = np.random.default_rng(1)
+    counts, found = np.array([100, 3, 0, 65]), rng.integers(0, 5, (168, 2))
+    tags = (rng.random(168) < 0.4).astype(float)
+    field = toxicity.Field(rng.normal(0, 0.5, 5), rng.normal(0, 0.5, (2, 2)), np.zeros(4))
+
+    def likelihood():
+        total, at = 0.0, 0
+        for n in counts:
+            odds = field.weights[found[at : at + n]].sum(axis=1)
+            state = np.array([0.0, -np.inf])
+            for o in odds:
+                state = np.logaddexp(state[0] + field.steps[0], state[1] + field.steps[1]) + [0, o]
+            total += _log_weight(field, odds, tags[at : at + n].astype(int)) - (np.logaddexp(*state) if n else 0)
+            at += n
+        return total
+
+    for slope, weight in zip(toxicity.gradient(field, found, counts, tags), (field.weights, field.steps)):
+        for i in np.ndindex(weight.shape):
+            weight[i] += 1e-5
+            above = likelihood()
+            weight[i] -= 2e-5
+            assert slope[i] == pytest.approx((above - likelihood()) / 2e-5, abs=1e-4)
+            weight[i] += 1e-5
+
+
 def test_near_copies_match_brute_force(docs, none, spark):
     def value(text):
         words = _words((text or "").translate({c: c + 32 for c in range(65, 91)}))
