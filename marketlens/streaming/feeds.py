@@ -2,8 +2,8 @@
 
 Every job reads a folder of Parquet files as a stream (files are the unit of
 arrival), keeps its progress in a checkpoint folder, and writes through
-``foreachBatch`` into partitions named after the micro-batch id.  Rewriting
-a batch's own partition makes a retried batch idempotent, and the checkpoint
+``foreachBatch`` the current rows of the keys that a batch changed. A retried
+batch writes the same rows again, and the checkpoint
 makes a restart resume exactly after the last committed batch: nothing is
 lost and nothing is counted twice.  No watermark is set, because late rows
 (reviews months after delivery, orders at the end of an export) must still
@@ -20,7 +20,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.columns import to_int, to_ts
 from ..plans.incremental import OBT_SOURCES, RAW_COLUMNS, OrderTable
+from ..sources.versions import TableVersions
 
+# Name of the table that a job maintains.
+TABLE = "current"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 
@@ -43,14 +46,22 @@ def raw_stream(spark: SparkSession, source_dir: str, columns, files_per_batch: i
     return reader.parquet(source_dir)
 
 
-def _write_changes(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
+def _keep_latest(spark: SparkSession, work_dir: str, key: str):
+    """Writer of a table that has the latest row of each key, whatever the number of batches so far."""
+    tables = _tables(spark, work_dir)
+
+    def write(batch: DataFrame, _: int) -> None:
+        batch = batch.persist()
+        if not batch.isEmpty():
+            tables.publish({TABLE: tables.change(TABLE, batch, batch.select(key))})
+        batch.unpersist()
     return write
 
 
+def _tables(spark: SparkSession, work_dir: str) -> TableVersions:
+    return TableVersions(spark, os.path.join(work_dir, "tables"))
+
+
 def _run(query_builder, checkpoint: str, available_now: bool = True, timeout_s: float | None = None):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
@@ -60,15 +71,6 @@ def _run(query_builder, checkpoint: str, available_now: bool = True, timeout_s:
     return query
 
 
-def latest_per_key(path: str, spark: SparkSession, keys: list[str]) -> DataFrame:
-    """Current table from an update-mode change log: per key, the row of the
-    latest batch (one row per key per batch, so max_by is exact)."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
 # --- daily order counts ----------------------------------------------------
 
 ORDER_COLUMNS = RAW_COLUMNS["shop_orders"]
@@ -89,17 +91,15 @@ def stream_daily_orders(spark: SparkSession, source_dir: str, work_dir: str,
                         files_per_batch: int | None = None, available_now: bool = True):
     """Maintain daily counts as order files arrive.  Per-date counts live in
     the streaming state store (one entry per calendar day) and every batch
-    appends the dates it changed to a change log."""
+    replaces the rows of the dates it changed."""
     use_rocksdb_state(spark)
     counts = daily_order_counts(raw_stream(spark, source_dir, ORDER_COLUMNS, files_per_batch))
-    log = os.path.join(work_dir, "changes")
-    builder = counts.writeStream.outputMode("update").foreachBatch(_write_changes(log))
+    builder = counts.writeStream.outputMode("update").foreachBatch(_keep_latest(spark, work_dir, "purchase_date"))
     return _run(builder, os.path.join(work_dir, "checkpoint"), available_now)
 
 
 def daily_orders_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    return latest_per_key(os.path.join(work_dir, "changes"), spark, ["purchase_date"]).select(
-        "purchase_date", "orders", "delivered_orders", "late_orders")
+    return _tables(spark, work_dir).read(TABLE)
 
 
 # --- review rollup ----------------------------------------------------------
@@ -120,14 +120,12 @@ def stream_review_rollup(spark: SparkSession, source_dir: str, work_dir: str,
     state is one entry per order in the RocksDB state store."""
     use_rocksdb_state(spark)
     rolled = review_rollup(raw_stream(spark, source_dir, REVIEW_COLUMNS, files_per_batch))
-    log = os.path.join(work_dir, "changes")
-    builder = rolled.writeStream.outputMode("update").foreachBatch(_write_changes(log))
+    builder = rolled.writeStream.outputMode("update").foreachBatch(_keep_latest(spark, work_dir, "order_id"))
     return _run(builder, os.path.join(work_dir, "checkpoint"), available_now)
 
 
 def review_rollup_table(spark: SparkSession, work_dir: str) -> DataFrame:
-    return latest_per_key(os.path.join(work_dir, "changes"), spark, ["order_id"]).select(
-        "order_id", "review_score", "reviews")
+    return _tables(spark, work_dir).read(TABLE)
 
 
 # --- order wide table -------------------------------------------------------

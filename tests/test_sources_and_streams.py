@@ -244,6 +244,16 @@ def test_review_stream_restarts_without_double_counting(spark, workdir):
     assert got == [("o1", 2, 3), ("o2", 5, 1), ("o3", 3, 1)]
 
 
+def test_parts_stay_few_however_many_batches(spark, workdir):
+    tables = TableVersions(spark, os.path.join(workdir, "tables"), most_parts=3)
+    for n in range(9):
+        rows = spark.createDataFrame([(k, n) for k in (None, "a", f"k{n}")], "k string, n int")
+        tables.publish({"t": tables.change("t", rows, rows.select("k"))})
+    assert len(tables.entries()["t"]["parts"]) <= 3
+    assert sorted((r.k or "", r.n) for r in tables.read("t").collect()) == sorted([("", 8), ("a", 8), *((f"k{n}", n) for n in range(9))])
+    assert tables.read("t", version=1).count() == 3
+
+
 def test_daily_order_stream_counts_late_arrivals(spark, workdir):
     src = os.path.join(workdir, "orders")
     job = os.path.join(workdir, "job")
