@@ -214,16 +214,16 @@ def remove_repeats(docs: DataFrame, window: int = 13, anchor: int = 4, many: int
     docs = docs.select("doc_id", F.xxhash64("text").alias("row"), "text")
     named = docs.where("doc_id is not null")
     located = locate_repeats(cut_passages(named.join(shared_anchors(docs.select("doc_id", "text"), window, anchor, many), "doc_id"), window, anchor), window)
-    ranges = located.groupBy("doc_id").agg(F.collect_list(F.struct("row", "at", "end")).alias("ranges"))
+    ranges = located.groupBy("doc_id").agg(F.collect_list("row").alias("rows"), F.collect_list(F.expr("shiftleft(cast(at as bigint), 32) + end")).alias("spans"))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole):
                 words = Words.of(batch.column("text"))
-                held = batch.column("ranges")
-                text = np.repeat(np.arange(batch.num_rows), pc.fill_null(pc.list_value_length(held), 0).to_numpy(zero_copy_only=False))
-                row, at, end = (c.to_numpy() for c in held.flatten().flatten())
-                own = row == batch.column("row").to_numpy()[text]
+                rows, spans = batch.column("rows"), batch.column("spans").flatten().to_numpy()
+                text = np.repeat(np.arange(batch.num_rows), pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False))
+                own = rows.flatten().to_numpy() == batch.column("row").to_numpy()[text]
+                at, end = spans >> 32, spans & 0xFFFFFFFF
                 change = np.zeros(len(words.starts) + 1, np.int64)
                 np.add.at(change, words.first[text[own]] + at[own], 1)
                 np.add.at(change, words.first[text[own]] + end[own], -1)
@@ -237,7 +237,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, anchor: int = 4, many: int
                                                  names=["doc_id", "n_words", "n_removed", "kept"])
 
     # Both joins read the texts in the same order, so Spark moves them only once.
-    unnamed = docs.where("doc_id is null").withColumn("ranges", F.lit(None).cast(ranges.schema["ranges"].dataType))
+    unnamed = docs.where("doc_id is null").selectExpr("*", "cast(null as array<bigint>) as rows", "cast(null as array<bigint>) as spans")
     return named.join(ranges, "doc_id", "left").unionByName(unnamed).mapInArrow(strip, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
 
 
