@@ -130,10 +130,10 @@ def cut_passages(marked: DataFrame, window: int, anchor: int) -> DataFrame:
         else:
             settled = np.zeros(0, bool)
         return {"place": pa.array(keys.view(np.int64)), "doc_id": pa.array(ids), "row": pa.array(batch.column("row").to_numpy()[owner]),
-                "at": pa.array(at.astype(np.int32)), "length": pa.array((lasts - starts + window).astype(np.int32)),
+                "at": pa.array(at.astype(np.int32)), "length": pa.array((lasts - starts + window).astype(np.int32), mask=~settled),
                 "passage": pa.array(passages, pa.binary(), mask=settled).cast(pa.string())}
 
-    return emit_rows(marked, cut, "place bigint, doc_id bigint, row bigint, at int, length int, passage string")
+    return emit_rows(marked, cut, "place bigint, doc_id bigint, row int, at int, length int, passage string")
 
 
 def _repeats(rows: list[tuple], window: int) -> Iterator[tuple[int, int, int]]:
@@ -189,10 +189,10 @@ def locate_repeats(passages: DataFrame, window: int, shard_rows: int = 8192) ->
                     out.append((doc[last[0]], text[last[0]], last[1], last[2]))
                 carried = _distinct([r for r in rows if r[0] == rows[-1][0]]) if rows else []
                 columns = zip(*out) if out else [[]] * 4
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int32()))],
                                                  names=["doc_id", "row", "at", "end"])
 
-    return passages.repartition("place").sortWithinPartitions("place", "doc_id").mapInArrow(locate, "doc_id bigint, row bigint, at int, end int")
+    return passages.repartition("place").sortWithinPartitions("place", "doc_id").mapInArrow(locate, "doc_id bigint, row int, at int, end int")
 
 
 def _distinct(rows: list[tuple]) -> list[tuple]:
@@ -211,7 +211,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, anchor: int = 4, many: int
     without doc_id is kept whole and compared with none. Rows that share
     a doc_id are texts of one document: none is a repeat of another.
     """
-    docs = docs.select("doc_id", F.xxhash64("text").alias("row"), "text")
+    docs = docs.select("doc_id", F.hash("text").alias("row"), "text")
     named = docs.where("doc_id is not null")
     located = locate_repeats(cut_passages(named.join(shared_anchors(docs.select("doc_id", "text"), window, anchor, many), "doc_id"), window, anchor), window)
     ranges = located.groupBy("doc_id").agg(F.collect_list("row").alias("rows"), F.collect_list(F.expr("shiftleft(cast(at as bigint), 32) + end")).alias("spans"))
@@ -237,7 +237,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, anchor: int = 4, many: int
                                                  names=["doc_id", "n_words", "n_removed", "kept"])
 
     # Both joins read the texts in the same order, so Spark moves them only once.
-    unnamed = docs.where("doc_id is null").selectExpr("*", "cast(null as array<bigint>) as rows", "cast(null as array<bigint>) as spans")
+    unnamed = docs.where("doc_id is null").selectExpr("*", "cast(null as array<int>) as rows", "cast(null as array<bigint>) as spans")
     return named.join(ranges, "doc_id", "left").unionByName(unnamed).mapInArrow(strip, "doc_id bigint, n_words bigint, n_removed bigint, kept string")
 
 

@@ -201,7 +201,7 @@ def test_repeated_passages_are_cut(docs, none):
 def test_different_passages_around_a_common_anchor_do_not_gather(spark):
     texts = [(i, f"{PASSAGE} tail{i} " + " ".join(f"w{i % 50}x{k}" for k in range(14))) for i in range(400)]
     docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(8)
-    marked = docs.withColumn("row", F.lit(0).cast("bigint")).join(repeats.shared_anchors(docs, 13, 4, many=64), "doc_id")
+    marked = docs.withColumn("row", F.lit(0)).join(repeats.shared_anchors(docs, 13, 4, many=64), "doc_id")
     placed = repeats.cut_passages(marked, 13, 4).where("passage is not null")
     assert placed.groupBy("place").agg(F.count_distinct("passage").alias("n")).agg(F.max("n")).first()[0] < 64
     found = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept"]) for r in repeats.remove_repeats(docs, many=64).collect()}
