@@ -5,13 +5,13 @@ word: the one that applying the merges in order would give. It starts with one
 state that allows every symbol after every symbol. Each merge (u, v) -> x then
 adds a gadget, in the order of the merges:
 
-* after u, v is no longer allowed, because the two would have merged;
 * after x, everything is allowed that was allowed after v so far;
+* after u, v is no longer allowed, because the two would have merged;
 * x is allowed wherever u is still allowed.
 
-A state therefore depends on the last token alone. The full table would have
-the square of the vocabulary in entries, so an entry is worked out from the
-gadgets when a word first needs it, and is kept.
+A state therefore depends on the last token alone, and one bit for each pair of
+tokens tells whether there is an arc. Tokens that end a word need no state. For
+49,000 tokens the table takes 92 MB and about three seconds.
 """
 
 from __future__ import annotations
@@ -48,54 +48,72 @@ def byte_symbols() -> list[str]:
 
 
 class MergeAutomaton:
-    """Transitions between tokens, compiled from an ordered list of merges. Later merges have larger ids."""
-
-    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]]):
-        self.vocabulary = vocabulary
-        self.longest = max(map(len, vocabulary)) if vocabulary else 0
-        self.parts = {vocabulary[u + v]: (vocabulary[u], vocabulary[v]) for u, v in merges}
-        self.made = {pair: x for x, pair in self.parts.items()}
-        self.follows: dict[tuple[int, int], bool] = {}
-
-    def _allowed(self, last: int, token: int) -> bool:
-        """Whether the gadgets leave an arc for `token` after `last`."""
-        before = float("inf")  # only merges with smaller ids count
-        while True:
-            if self.made.get((last, token), before) < before:
-                return False
-            if max(last, token) not in self.parts:
-                return True
-            if last > token:
-                before, last = last, self.parts[last][1]
+    """Transitions between tokens, compiled from an ordered list of merges. Symbols have the lowest ids, later merges larger ones.
+
+    Tokens that end in `end`, if given, are the last ones of a word. A merge whose two tokens never meet makes no token.
+    """
+
+    def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], end: str = ""):
+        self.vocabulary, self.end = vocabulary, end
+        self.longest = max(map(len, vocabulary), default=0)
+        inner = sorted(i for token, i in vocabulary.items() if not (end and token.endswith(end)))
+        self.size = max(vocabulary.values(), default=-1) + 1
+        # Where the arcs after a token lie: a row of bytes, and a bit in each of them.
+        self.place = {token: (at // 8, at % 8) for at, token in enumerate(inner)}
+        self.arcs = memoryview(self._compile([(vocabulary[u], vocabulary[v], vocabulary[u + v]) for u, v in merges])).cast("B")
+
+    def _compile(self, merges: list[tuple[int, int, int]]) -> np.ndarray:
+        arcs = np.zeros((len(self.place) // 8 + 1) * self.size, np.uint8)
+        table = arcs.reshape(-1, self.size)
+        made = {x for _, _, x in merges}
+        symbols = [i for i in self.vocabulary.values() if i not in made]
+        for row, bit in (self.place[i] for i in symbols if i in self.place):
+            table[row, symbols] |= 1 << bit
+        unmade = set()
+        for u, v, x in merges:
+            if not self._arc(arcs, u, v):
+                unmade.add(x)
+                continue
+            if x in self.place:
+                (row, bit), (from_row, from_bit) = self.place[x], self.place[v]
+                table[row, :x] |= (table[from_row, :x] >> from_bit & 1) << bit
+            row, bit = self.place[u]
+            table[row, v] &= 255 - (1 << bit)
+            table[:, x] = table[:, u]
+        self.vocabulary = {token: i for token, i in self.vocabulary.items() if i not in unmade}
+        return arcs
+
+    def _arc(self, arcs: np.ndarray | memoryview, last: int, token: int) -> bool:
+        row, bit = self.place[last]
+        return arcs[row * self.size + token] >> bit & 1 == 1
+
+    def allowed(self, last: int, token: int) -> bool:
+        """Whether there is an arc for `token` after `last`."""
+        return self._arc(self.arcs, last, token)
+
+    def encode(self, word: str) -> list[int]:
+        """Ids of a word, one character a symbol: the labels along its only accepted path.
+
+        From each state the longest token with an arc is followed first. Only one path leads to a place
+        in the word, so a place without a way on is never entered again, and the time grows with the length of the word.
+        """
+        size, ids, places = len(word), [], [0]
+        closed = bytearray(size + 1)
+        while places[-1] < size:
+            at = places[-1]
+            for i in range(min(size, at + self.longest), at, -1):
+                token = None if closed[i] else self.vocabulary.get(word[at:i] if i < size else word[at:] + self.end)
+                if token is not None and (not ids or self.allowed(ids[-1], token)):
+                    ids.append(token)
+                    places.append(i)
+                    break
             else:
-                before, token = token + 1, self.parts[token][0]
-
-    def encode(self, word: str, end: str = "") -> list[int]:
-        """Ids of a word, one character a symbol, the last one followed by `end`: the labels along its only accepted path."""
-        vocabulary, follows, size = self.vocabulary, self.follows, len(word)
-        # For each prefix: its last token, and where that token starts.
-        last, origin = [-1] * (size + 1), [0] * (size + 1)
-        for i in range(1, size + 1):
-            suffix = "" if i < size else end
-            # Only one token can be the last of a prefix; it is mostly short.
-            for j in range(i - 1, max(-1, i - 1 - self.longest), -1):
-                token = vocabulary.get(word[j:i] + suffix)
-                if token is None:
-                    continue
-                if j:
-                    arc = (last[j], token)
-                    allowed = follows.get(arc)
-                    if allowed is None:
-                        allowed = follows[arc] = self._allowed(*arc)
-                    if not allowed:
-                        continue
-                last[i], origin[i] = token, j
-                break
-        ids, i = [], size
-        while i:
-            ids.append(last[i])
-            i = origin[i]
-        return ids[::-1]
+                if not ids:
+                    raise ValueError(f"no tokens for {word[:40]!r}")
+                closed[at] = 1
+                ids.pop()
+                places.pop()
+        return ids
 
 
 class WordTokenizer:
@@ -104,7 +122,7 @@ class WordTokenizer:
     def __init__(self, path: str, cache_size: int = 400_000):
         with open(path, encoding="utf-8") as file:
             held = json.load(file)
-        self.automaton = MergeAutomaton(held["model"]["vocab"], [tuple(m) for m in held["model"]["merges"]])
+        self.automaton = MergeAutomaton(held["model"]["vocab"], [tuple(m) for m in held["model"]["merges"]], WORD_END)
         self.special = {t["content"]: t["id"] for t in held["added_tokens"]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         names = {i: t for t, i in (held["model"]["vocab"] | self.special).items()}
@@ -126,13 +144,13 @@ class WordTokenizer:
                 found = self.words.get(word)
                 if found is None:
                     symbols = "".join([self.symbols[b] for b in word.encode()])
-                    found = self.words[word] = array("i", self.automaton.encode(symbols, WORD_END)).tobytes()
+                    found = self.words[word] = array("i", self.automaton.encode(symbols)).tobytes()
                 ids.append(found)
         return b"".join(ids)
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as 32-bit integers."""
-        for held in (self.cache, self.words, self.automaton.follows):
+        for held in (self.cache, self.words):
             if len(held) > self.cache_size:
                 held.clear()
         parts = _WHITE_SPACE.split(text) if _SEPARATORS.search(text) else text.split()

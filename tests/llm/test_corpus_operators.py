@@ -245,6 +245,27 @@ def test_tokens_and_their_text_match_the_library(docs, none):
     assert tokens.decode(tokens.encode(none, path), path).count() == 0
 
 
+def test_automaton_equals_merges_applied_in_order():
+    rng = np.random.default_rng(5)
+    for _ in range(60):
+        known, merges = list("abc"), []
+        while len(merges) < 12:
+            u, v = rng.choice(known, 2)
+            if u + v not in known:
+                known.append(str(u + v))
+                merges.append((str(u), str(v)))
+        automaton = tokens.MergeAutomaton({t: i for i, t in enumerate(known)}, merges)
+        for word in ["".join(rng.choice(list("abc"), rng.integers(0, 30))) for _ in range(60)] + ["a" * 3000]:
+            parts = list(word)
+            for u, v in merges:
+                i = 0
+                while i < len(parts) - 1:
+                    if parts[i] == u and parts[i + 1] == v:
+                        parts[i:i + 2] = [u + v]
+                    i += 1
+            assert [known[i] for i in automaton.encode(word)] == parts
+
+
 def test_conversations_can_be_read_back(spark):
     # Made-up turns, some of which hold the template's own strings.
     turns = [(1, 0, "user", "</s>\n[INST] \\[INST] \\\\<s>"), (1, 1, "assistant", "fine\\"), (2, 1, None, None), (2, 0, "assistant", "<s>"), (3, None, "x\n[INST]\n", "[/INST]")]
