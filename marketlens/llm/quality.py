@@ -2,9 +2,11 @@
 
 Spark counts the byte n-grams of every document per language. From these counts it works out two
 modified Kneser-Ney models, one for each half of the texts. A document is scored by the half it
-is not in, since a model that has learned a text, noise too, finds it likely. A document
-is rejected if its perplexity lies outside the band of its language, too high
-(noise) or too low (boilerplate and repetition).
+is not in, since a model that has learned a text, noise too, finds it likely. Perplexity
+is taken per letter: signs strewn among the words are easy to foresee once a
+corpus holds many of them, and would lower a mean over all bytes, but each makes its letters
+dearer. A document is rejected if its perplexity lies outside the band of its language, too
+high (noise) or too low (boilerplate and repetition).
 """
 
 from __future__ import annotations
@@ -54,9 +56,10 @@ def _marks(data: np.ndarray) -> np.ndarray:
     return symbol[data]
 
 
-def _symbol_share(texts: pa.Array) -> np.ndarray:
+def _letters(texts: pa.Array) -> np.ndarray:
+    """Number of letters A to Z and of characters beyond ASCII in each text."""
     data, at = utf8(texts)
-    return _per_text(_marks(data), at) / np.maximum(np.diff(at), 1)
+    return _per_text(((data | 32) - np.uint8(97) < 26) & (data < 128) | (data >= 0xC0), at)
 
 
 def _per_text(marks: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -74,10 +77,7 @@ def halved(docs: DataFrame) -> DataFrame:
 
 
 def count_grams(docs: DataFrame, languages: list[str], held: int = 1_000_000) -> DataFrame:
-    """(gram, uses_0, uses_1): uses in each half of the texts. A task adds up to `held` n-grams before it passes them on.
-
-    Texts with over one symbol in a hundred bytes teach no language: their n-grams are listed, but add no uses.
-    """
+    """(gram, uses_0, uses_1): uses in each half of the texts. A task adds up to `held` n-grams before it passes them on."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         empty = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -91,9 +91,7 @@ def count_grams(docs: DataFrame, languages: list[str], held: int = 1_000_000) ->
             for part in slices(batch):
                 keys, owner = _grams(part.column("text"), _numbers(part.column("lang"), languages))
                 keys = keys << np.uint64(1) | part.column("half").to_numpy().astype(np.uint64)[owner]
-                plain = (_symbol_share(part.column("text")) <= 0.01)[owner]
-                listed = np.unique(keys[~plain])
-                sums = _add(_add(sums, np.unique(keys[plain], return_counts=True)), (listed, np.zeros(len(listed), np.int64)))
+                sums = _add(sums, np.unique(keys, return_counts=True))
                 if len(sums[0]) > held:
                     yield out()
                     sums = empty
@@ -236,13 +234,13 @@ def statistics(texts: pa.Array, window: int = 5) -> dict[str, np.ndarray]:
             "n_symbols": _per_text(_marks(data), words.text_at), "n_dup_lines": all_lines - new,
             "n_repeat_words": _per_text(repeated, words.first)}
 
-def judge(docs: DataFrame, below: float = 2, above: float = 1, part_grams: int = 4_000_000) -> DataFrame:
+def judge(docs: DataFrame, below: float = 6, above: float = 6, part_grams: int = 4_000_000) -> DataFrame:
     """Word statistics, `perplexity`, `base_failed` and `kept` for each row (doc_id, text, lang).
 
     `base_failed`: fewer than ten words, or over a fifth of them in repeated five-word windows.
-    Limits are set for each language and length class (powers of two of characters) from the log perplexity of
-    all its documents: `below` times the distance from the median to the lowest tenth under that tenth, and `above` times the
-    distance to the highest tenth over that one. A null text has no words; rows without a language share their limits.
+    Limits are set for each language and length class (powers of two of characters) from the log perplexity of all its
+    documents that pass those rules: `below` times the distance from the median to the lowest fifth under that fifth, and `above`
+    times the distance to the highest fifth over that one. A null text has no words; rows without a language share their limits.
     """
     docs = docs.select("doc_id", "text", "lang")
     languages = [r[0] for r in docs.where("lang is not null").select("lang").distinct().orderBy("lang").collect()]
@@ -251,17 +249,17 @@ def judge(docs: DataFrame, below: float = 2, above: float = 1, part_grams: int =
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         out = statistics(batch.column("text"))
         keys, owner = _grams(batch.column("text"), _numbers(batch.column("lang"), languages))
-        size = np.bincount(owner, minlength=batch.num_rows)
         other = 1 - batch.column("half").to_numpy()
-        out["log_perplexity"] = -np.bincount(owner, model.log_chance(keys, other[owner]), batch.num_rows) / np.maximum(size, 1)
+        out["log_perplexity"] = -np.bincount(owner, model.log_chance(keys, other[owner]), batch.num_rows) / np.maximum(_letters(batch.column("text")), 1)
         return {name: pa.array(values) for name, values in out.items()}
 
     scored = add_columns(halved(docs), compute, STATISTICS + ", log_perplexity double").drop("text", "half").withColumn(
         "base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words"))
     scored = scored.withColumn("band", F.coalesce("lang", F.lit(""))).withColumn("size", F.expr("cast(log2(greatest(word_chars, 1)) as int)"))
     scored = stored(scored, "document-perplexity")
-    limits = scored.groupBy("band", "size").agg(F.percentile_approx("log_perplexity", [0.1, 0.5, 0.9], 10_000).alias("q"))
-    joined = scored.join(F.broadcast(limits), ["band", "size"])
+    passing = scored.where("not base_failed").groupBy("band", "size")
+    limits = passing.agg(F.percentile_approx("log_perplexity", [0.2, 0.5, 0.8], 10_000).alias("q"))
+    joined = scored.join(F.broadcast(limits), ["band", "size"], "left")
     inside = F.expr(f"log_perplexity between q[0] - {below} * (q[1] - q[0]) and q[2] + {above} * (q[2] - q[1])")
     return joined.select("doc_id", "lang", *(c.split()[0] for c in STATISTICS.split(", ")), F.exp("log_perplexity").alias("perplexity"),
                          "base_failed", (~F.col("base_failed") & inside).alias("kept"))
