@@ -27,9 +27,13 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies. A document without an id stays."""
+    """The document with the smallest id of each group of near copies, once if its row is repeated. Of documents without an id, one of each text stays."""
     copies = simhash.near_duplicates(docs.where("doc_id is not null")).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Ids are unique as a rule, so few texts are moved to be compared.
+    shared = left.groupBy(F.col("doc_id").alias("shared_id")).count().where("count > 1").select("shared_id")
+    same = F.col("doc_id").eqNullSafe(F.col("shared_id"))
+    return left.join(shared, same, "left_anti").unionByName(left.join(shared, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
