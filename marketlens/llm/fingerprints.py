@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from .frames import stored
 
 SLOTS = 1 << 15
-# One of so many lexicon terms is in a subset; `SUBSETS` subsets of each kind.
+# One of so many lexicon terms is in a subset, a power of two; `SUBSETS` subsets of each kind. A sparse subset is part of the dense one of its number.
 SPARSITY = (8, 64, 512)
 SUBSETS = 16
 
@@ -46,16 +46,26 @@ def _fingerprint(text: Column) -> Column:
     """Array of subset hashes, four hexadecimal digits each, null for a subset without terms of the text."""
     found = terms(text)
     known = F.filter(found, lambda t: F.array_contains(F.get("slots", F.pmod(t, F.lit(SLOTS)).cast("int")), t))
-    kinds = F.array(*(F.struct(F.lit(one_of).alias("one_of"), F.lit(i).alias("number")) for one_of in SPARSITY for i in range(SUBSETS)))
-
-    def subset(held: Column, kind: Column) -> Column:
-        chosen = F.filter(held, lambda t: F.pmod(F.xxhash64(t, kind["number"], kind["one_of"]), kind["one_of"]) == 0)
-        return F.transform(F.array(chosen), lambda c: F.when(F.size(c) > 0, F.lower(F.lpad(F.hex(F.pmod(F.xxhash64(c), F.lit(65_536))), 4, "0"))))[0]
-
     # An array of one binds the terms once for all subsets.
     held = F.transform(F.array(F.struct(found.alias("found"), known.alias("known"))),
                        lambda t: F.sort_array(F.when(F.size(t["known"]) > 0, t["known"]).otherwise(t["found"])))
-    return F.flatten(F.transform(held, lambda terms_held: F.transform(kinds, lambda kind: subset(terms_held, kind))))
+    return F.flatten(F.transform(held, lambda terms_held: _subset_hashes(F.array_repeat(terms_held, SUBSETS), SPARSITY)))
+
+
+def _subset_hashes(wider: Column, kinds: tuple[int, ...]) -> Column:
+    """Hashes of `SUBSETS` subsets of each kind. Each is chosen from the subset of its number in `wider`, so that few terms are looked at for the sparse ones."""
+
+    def chosen(held: Column, number: Column) -> Column:
+        return F.filter(held, lambda t: F.xxhash64(t, number).bitwiseAND(F.lit(kinds[0] - 1)) == 0)
+
+    def hashed(subset: Column) -> Column:
+        return F.when(F.size(subset) > 0, F.lower(F.lpad(F.hex(F.pmod(F.xxhash64(subset), F.lit(65_536))), 4, "0")))
+
+    def all_kinds(subsets: Column) -> Column:
+        here = F.transform(subsets, hashed)
+        return F.concat(here, _subset_hashes(subsets, kinds[1:])) if kinds[1:] else here
+
+    return F.flatten(F.transform(F.array(F.transform(wider, chosen)), all_kinds))
 
 
 def add_fingerprints(docs: DataFrame, lexicon_row: DataFrame, **texts: str) -> DataFrame:
