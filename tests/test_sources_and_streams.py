@@ -223,6 +223,8 @@ def test_row_changes_count_repeated_rows(spark):
     before = spark.createDataFrame([("a", 0.1), ("a", 0.1), ("b", None), ("c", 1.0)], "k string, v double")
     after = spark.createDataFrame([("a", 0.1 + 1e-12), ("b", None), ("b", None), ("c", 2.0)], "k string, v double")
     assert tuple(row_changes(before, after).first()) == (4, 4, 2, 2, 2)
+    left, right = (spark.createDataFrame([row], "a string, b string") for row in (("x", None), (None, "x")))
+    assert tuple(row_changes(left, right).first()) == (1, 1, 0, 1, 1)
 
 
 def _stage(spark, table, rows, folder, parts):
