@@ -254,6 +254,8 @@ def test_parts_stay_few_however_many_batches(spark, workdir):
     assert len(tables.entries()["t"]["parts"]) <= 3
     assert sorted((r.k or "", r.n) for r in tables.read("t").collect()) == sorted([("", 8), ("a", 8), *((f"k{n}", n) for n in range(9))])
     assert tables.read("t", version=1).count() == 3
+    # Merging leaves the rows of the last change in a part of their own.
+    assert sorted((r.k or "", r.n) for r in tables.last_part("t", tables.entries()["t"]).collect()) == [("", 8), ("a", 8), ("k8", 8)]
 
 
 def test_daily_order_stream_counts_late_arrivals(spark, workdir):
