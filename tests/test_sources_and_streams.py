@@ -60,6 +60,24 @@ def test_csv_reader_fails_on_short_or_long_record(spark, workdir):
         read_raw_csv(spark, long).collect()
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_large_csv_file_is_split_between_quoted_line_breaks(spark, workdir, ending):
+    # Made-up texts: breaks, commas and quotes inside quotes, a lone quote in a plain field, and one text longer than a part.
+    texts = ['"a\r\nb, ""c""\n"', "plain", '5" pipe', '"x\n\n,""\n,y"', '""', '"' + "long, line\n" * 300 + '"']
+    values = ["a\r\nb, \"c\"\n", "plain", '5" pipe', 'x\n\n,"\n,y', None, "long, line\n" * 300]
+    path = os.path.join(workdir, "texts.csv")
+    with open(path, "w", newline="") as f:
+        f.write("id,text,more" + ending + "".join(f"{i},{texts[i % 6]},z{ending}" for i in range(600)))
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("mapreduce.input.fileinputformat.split.maxsize", "1500")
+    try:
+        df = read_raw_csv(spark, path)
+        assert df.rdd.getNumPartitions() > 100
+        assert sorted(map(tuple, df.collect())) == sorted((str(i), values[i % 6], "z") for i in range(600))
+    finally:
+        hadoop.unset("mapreduce.input.fileinputformat.split.maxsize")
+
+
 def test_ingest_names_every_missing_file_and_writes_nothing(spark, workdir):
     src = os.path.join(workdir, "exports")
     os.makedirs(src)
