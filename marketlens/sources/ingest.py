@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .csv import read_raw_csv
 from .raw import RAW_TABLES, raw_table_path
 
-# Exports whose quoted fields hold line breaks. Such a file is read by one task; all others are split.
+# Exports whose quoted fields hold line breaks. These take a pass more to read.
 MULTI_LINE_TABLES = ("order_reviews",)
 
 WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
