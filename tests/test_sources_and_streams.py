@@ -8,6 +8,7 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.plans.catalog import Models
 from marketlens.plans.incremental import ModelTables, OrderTable
@@ -221,6 +222,32 @@ def test_stopped_batch_changes_nothing(spark, workdir, monkeypatch):
     assert [r.order_id for r in store.table().collect()] == ["o2"]
 
 
+def test_batch_applied_again_leaves_the_version_as_it_is(spark, workdir):
+    store = OrderTable(spark, os.path.join(workdir, "obt"), buckets=2)
+    orders = [order("o1", "c1", "2022-01-01 10:00:00"), order("o2", "c1", "2022-01-02 10:00:00")]
+    first = store.apply({"shop_orders": frame(spark, "shop_orders", orders), "order_reviews": frame(spark, "order_reviews", [review("o1", 4)])}, "b0")
+    assert store.apply({"shop_orders": frame(spark, "shop_orders", orders[::-1]), "order_reviews": frame(spark, "order_reviews", [review("o1", 4)])}, "b0") == first
+    # A row that comes twice is a change.
+    assert store.apply({"shop_orders": frame(spark, "shop_orders", orders + orders[:1])}, "b0") > first
+    assert sorted((r.order_id, r.review_score) for r in store.table().collect() if r.review_score) == [("o1", 4), ("o1", 4)]
+
+
+def test_rows_of_a_batch_are_read_once(spark, workdir):
+    store = OrderTable(spark, os.path.join(workdir, "obt"), buckets=2)
+    store.apply({"shop_orders": frame(spark, "shop_orders", [order("o1", "c1", "2022-01-01 10:00:00")])}, "b0")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(key):
+        read.add(1)
+        return key
+
+    reviews = frame(spark, "order_reviews", [review("o1", 3), review("o1", 5, "r2")])
+    keyed = reviews.withColumn("order_id", F.udf(counted)("order_id"))
+    store.apply({"order_reviews": keyed}, "b1")
+    assert read.value == 2
+    assert [r.review_score for r in store.table().collect()] == [3]
+
+
 def test_every_build_of_the_models_stays_readable(spark, workdir):
     store = VersionedModelStore(spark, os.path.join(workdir, "models"))
     small = _small_raw(spark)
