@@ -76,18 +76,13 @@ def dq_first_order_report(obt: DataFrame, first: DataFrame, cats: DataFrame) ->
     definition of the first-order models, checked against the wide table
     independently of how the first-order model is built.
 
-    The wide table is read once, rolled up to distinct (order, buyer,
-    purchase time) with their row counts; every definition check uses that
-    rollup.  The first-order and category tables are each aggregated once.
+    The wide table is moved twice: once by buyer, combined before it moves, for
+    the expected first orders, and once by order for the references.
     """
-    orders = obt.groupBy("order_id", "user_id", "purchase_ts").agg(F.count(F.lit(1)).alias("_rows"))
-    earliest = orders.groupBy("user_id").agg(F.min("purchase_ts").alias("min_ts"))
-    # Smallest order id among each buyer's earliest rows, found by joining the
-    # rollup back on (buyer, time) so a buyer's orders spread over many keys.
-    at_earliest = orders.join(earliest.withColumnRenamed("min_ts", "purchase_ts"),
-                              ["user_id", "purchase_ts"], "left_semi")
-    expected = at_earliest.groupBy("user_id").agg(F.min("order_id").alias("expected_order_id"))
-    per_user = earliest.filter(F.col("user_id").isNotNull()).join(expected, "user_id", "left")
+    # The earliest known time and the smallest known order id at that time; unknown ones count only where there is no other.
+    dated = F.when(F.col("purchase_ts").isNotNull(), F.struct("purchase_ts", F.col("order_id").isNull().alias("unknown"), "order_id"))
+    per_user = obt.filter(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.min(dated).alias("_first")).select(
+        "user_id", F.col("_first.purchase_ts").alias("min_ts"), F.col("_first.order_id").alias("expected_order_id"))
     obt_users = per_user.agg(F.count(F.lit(1)).cast("bigint").alias("obt_users"))
 
     c_users = cats.select("user_id").filter(F.col("user_id").isNotNull()).distinct().withColumn("_in_c", F.lit(True))
@@ -102,12 +97,12 @@ def dq_first_order_report(obt: DataFrame, first: DataFrame, cats: DataFrame) ->
         _count_if(F.col("first_order_id") != F.col("expected_order_id")).alias("first_order_tie_break_mismatch"),
         _count_if(F.col("_in_c").isNull()).alias("users_missing_first_order_categories"),
     )
-    o_keys = orders.select(F.col("order_id").alias("first_order_id"), F.col("user_id").alias("o_user"),
-                           F.col("purchase_ts").alias("o_ts"), "_rows")
+    o_keys = obt.select(F.col("order_id").alias("first_order_id"), F.col("user_id").alias("o_user"),
+                        F.col("purchase_ts").alias("o_ts"), F.lit(True).alias("_in_obt"))
     mismatch = (F.col("user_id") != F.col("o_user")) | (F.col("first_purchase_ts") != F.col("o_ts"))
     f_refs = first.join(o_keys, "first_order_id", "left").agg(
-        _count_if(F.col("_rows").isNull()).alias("first_order_missing_in_obt"),
-        F.coalesce(F.sum(F.when(mismatch, F.col("_rows"))), F.lit(0)).cast("bigint").alias("first_order_fk_mismatch"),
+        _count_if(F.col("_in_obt").isNull()).alias("first_order_missing_in_obt"),
+        _count_if(mismatch).alias("first_order_fk_mismatch"),
     )
     f_users = first.select("user_id").filter(F.col("user_id").isNotNull()).distinct().withColumn("_in_f", F.lit(True))
     c_side = cats.join(f_users, "user_id", "left").agg(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -326,3 +327,18 @@ def test_first_order_counters_fire_on_corrupted_first_orders(spark):
     # u3's order o2 belongs to u2 and has a different time: one mismatching pair.
     assert r["first_order_fk_mismatch"] == 1
     assert r["users_missing_first_order_categories"] == 0
+
+
+def test_first_order_report_moves_the_wide_table_by_buyer_and_by_order_alone(spark):
+    ts = dt.datetime(2022, 1, 1, 10)
+    obt = spark.createDataFrame(
+        [("u1", "o0", None), ("u1", None, ts), ("u1", "o2", ts), ("u1", "o1", ts), ("u2", "o3", None), (None, "o4", ts)],
+        "user_id string, order_id string, purchase_ts timestamp_ntz")
+    first = spark.createDataFrame([("u1", "o1", ts), ("u2", "o3", None), (None, "o4", ts)],
+                                  "user_id string, first_order_id string, first_purchase_ts timestamp_ntz")
+    report = dq.dq_first_order_report(obt, first, spark.createDataFrame([("u1", "bed")], "user_id string, category string"))
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", report._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any("purchase_ts" in k for k in keys)
+    # Orders without a time or an id are first only where a buyer has no other.
+    r = report.first()
+    assert (r["obt_users"], r["first_order_not_min_purchase_ts"], r["first_order_tie_break_mismatch"], r["first_order_fk_mismatch"]) == (2, 0, 0, 0)
